@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillsight.functions.segments import SEGMENT_RULES, rfm_code, segment_label
 from tillsight.operators.quantiles import (
@@ -20,6 +21,7 @@ from tillsight.operators.quantiles import (
     bin_by_edges,
     bin_edges,
     global_row_number,
+    lerp,
     rank_bin,
 )
 
@@ -53,3 +55,114 @@ def score_rfm(customers: DataFrame, key: str = "customer_id", bins: int = 5,
             .withColumn("segment", segment_label("rfm_code", rules))
             .select(key, "recency", "frequency", "monetary", "recency_score",
                     "frequency_score", "monetary_score", "rfm_code", "segment"))
+
+
+VALUE_TIERS = ("D", "C", "B", "A")
+
+
+def value_tiers(df: DataFrame, column: str, labels: Sequence[str] = VALUE_TIERS,
+                name: str = "segment") -> DataFrame:
+    """Equal-count tiers of ``column`` (lowest label first), right-closed, with
+    interpolated edges over the non-null values.  Null values get a null tier;
+    coinciding edges raise ``DuplicateEdgesError``."""
+    edges, _ = bin_edges(df, {column: len(labels)})
+    inner = edges[column][1:-1]
+    return df.withColumn(name, F.element_at(F.array(*[F.lit(x) for x in labels]),
+                                            bin_by_edges(column, inner)))
+
+
+# ---------------------------------------------------------------------------
+# Scores within groups (countries, snapshot dates)
+# ---------------------------------------------------------------------------
+
+def _rank_within_groups(df: DataFrame, group: str, order_cols: Sequence[str],
+                        name: str) -> DataFrame:
+    """1-based rank within each group plus the group size ``_gn``.
+
+    A global row number over (group, order...) is turned into a rank within
+    the group by subtracting the number of rows in earlier groups, taken from
+    the small table of group sizes (one row per group, broadcast).
+    """
+    ranked, _ = global_row_number(df, [group, *order_cols], "_grank")
+    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_gn"))
+    before = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.withColumn("_gstart", F.coalesce(F.sum("_gn").over(before), F.lit(0)))
+    return (ranked.join(F.broadcast(sizes), group)
+            .withColumn(name, F.col("_grank") - F.col("_gstart"))
+            .drop("_grank", "_gstart"))
+
+
+def _group_edges(df: DataFrame, group: str, value: str, key: str, bins: int) -> DataFrame:
+    """Per group: inner bin edges ``_e1.._e{bins-1}`` of ``value`` and ``_ok``
+    (at least two rows and strictly increasing edges)."""
+    from fractions import Fraction
+    import math as _m
+
+    ranked = _rank_within_groups(df, group, [value, key], "_r")
+    p = F.col("_r") - 1
+    n1 = F.col("_gn") - 1
+    wanted = F.lit(False)
+    for j in range(bins + 1):
+        wanted = wanted | (p == F.floor(F.lit(j) * n1 / bins)) | (p == F.ceil(F.lit(j) * n1 / bins))
+    picked = (ranked.where(wanted)
+              .groupBy(group).agg(F.first("_gn").alias("_gn"),
+                                  F.collect_list(F.struct(p.alias("p"), F.col(value).cast("double").alias("v")))
+                                  .alias("_pts"))
+              .collect())
+    rows = []
+    for r in picked:
+        n = int(r["_gn"])
+        at = {int(s["p"]): float(s["v"]) for s in r["_pts"]}
+        if n < 2:
+            rows.append((r[group], False, *([None] * (bins - 1))))
+            continue
+        edges = []
+        for j in range(bins + 1):
+            pos = Fraction(j * (n - 1), bins)
+            lo, hi = _m.floor(pos), _m.ceil(pos)
+            edges.append(at[lo] if lo == hi else lerp(at[lo], at[hi], float(pos - lo)))
+        ok = all(a < b for a, b in zip(edges, edges[1:]))
+        rows.append((r[group], ok, *edges[1:-1]))
+    schema = T.StructType([df.schema[group], T.StructField("_ok", T.BooleanType())]
+                          + [T.StructField(f"_e{j}", T.DoubleType()) for j in range(1, bins)])
+    return df.sparkSession.createDataFrame(rows, schema)
+
+
+def score_rfm_grouped(customers: DataFrame, group: str, key: str = "customer_id", bins: int = 5,
+                      rules: Sequence[tuple[str, str]] = SEGMENT_RULES,
+                      drop_failed: bool = False) -> DataFrame:
+    """RFM scores computed separately within each ``group``.
+
+    A group with fewer than two customers, or whose recency or monetary edges
+    coincide, gets null scores (or is dropped with ``drop_failed``).
+    """
+    def edges(value, tag):
+        e = _group_edges(customers, group, value, key, bins)
+        return e.select(group, F.col("_ok").alias(f"_ok_{tag}"),
+                        *[F.col(f"_e{j}").alias(f"_{tag}{j}") for j in range(1, bins)])
+
+    r_edges, m_edges = edges("recency", "r"), edges("monetary", "m")
+    ranked = _rank_within_groups(customers, group, ["frequency", key], "_fr")
+    scored = (ranked.join(F.broadcast(r_edges), group).join(F.broadcast(m_edges), group)
+              .withColumn("_ok", F.col("_ok_r") & F.col("_ok_m") & (F.col("_gn") >= 2)))
+    if drop_failed:
+        scored = scored.where(F.col("_ok"))
+
+    def bin_cols(value, tag):
+        total = F.lit(1)
+        for j in range(1, bins):
+            total = total + F.when(F.col(value) > F.col(f"_{tag}{j}"), 1).otherwise(0)
+        return total
+
+    fscore = F.lit(1)
+    for k in range(1, bins):
+        fscore = fscore + F.when(F.lit(k) * (F.col("_gn") - 1) < (F.col("_fr") - 1) * bins, 1).otherwise(0)
+    ok = F.col("_ok")
+    out = (scored
+           .withColumn("recency_score", F.when(ok, F.lit(bins + 1) - bin_cols("recency", "r")).cast("int"))
+           .withColumn("frequency_score", F.when(ok, fscore).cast("int"))
+           .withColumn("monetary_score", F.when(ok, bin_cols("monetary", "m")).cast("int"))
+           .withColumn("rfm_code", F.when(ok, rfm_code("recency_score", "frequency_score")))
+           .withColumn("segment", F.when(ok, segment_label("rfm_code", rules))))
+    return out.select(group, key, "recency", "frequency", "monetary", "recency_score",
+                      "frequency_score", "monetary_score", "rfm_code", "segment")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillsight.operators.cleaning import sale_lines
 from tillsight.operators.customers import rfm_metrics
+from tillsight.operators.quantiles import bin_by_edges
 from tillsight.operators.scoring import score_rfm
 from tillsight.sources.sinks import export_csv, write_table
 from tillsight.sources.tables import read_invoice_lines
@@ -51,3 +52,132 @@ def rfm_segmentation(spark: SparkSession, source_dir: str, analysis_date=None,
 def rfm_metrics_job(spark: SparkSession, source_dir: str, analysis_date=None) -> DataFrame:
     """Per-customer recency, frequency and monetary before any scoring."""
     return rfm_metrics(sale_lines(read_invoice_lines(spark, source_dir)), analysis_date)
+
+
+def customers_by_code(spark: SparkSession, source_dir: str, code: str = "55") -> DataFrame:
+    """Customers whose two-digit RFM code equals ``code``."""
+    return rfm_segmentation(spark, source_dir).where(F.col("rfm_code") == F.lit(str(code)))
+
+
+def export_segment_audience(spark: SparkSession, source_dir: str, segment: str = "new_customers",
+                            csv_path: str | None = None) -> DataFrame:
+    """Ids of one segment; with ``csv_path`` also written as CSV with header
+    (an empty audience still gets its header)."""
+    ids = segment_audience(rfm_segmentation(spark, source_dir), segment).select(
+        F.col("customer_id").cast("long"))
+    if csv_path:
+        export_csv(ids, csv_path, single_file=True)
+    return ids
+
+
+def rfm_segment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer count and mean recency, frequency and spend per segment."""
+    return (rfm_segmentation(spark, source_dir).groupBy("segment")
+            .agg(F.count(F.lit(1)).cast("long").alias("customers"),
+                 F.avg("recency").alias("recency_mean"), F.avg("frequency").alias("frequency_mean"),
+                 F.avg("monetary").alias("monetary_mean")))
+
+
+def segment_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net spend per segment and its share of all spend."""
+    per_segment = (rfm_segmentation(spark, source_dir).groupBy("segment")
+                   .agg(F.count(F.lit(1)).cast("long").alias("customers"),
+                        F.sum("monetary").alias("monetary_sum")))
+    total = per_segment.agg(F.sum("monetary_sum").alias("_total"))
+    return (per_segment.crossJoin(F.broadcast(total))
+            .select("segment", "customers", "monetary_sum",
+                    (F.col("monetary_sum") / F.col("_total")).alias("share")))
+
+
+def frequency_rank_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unique rank by (frequency, customer_id) and the frequency score."""
+    from tillsight.operators.scoring import frequency_rank
+
+    metrics = (rfm_metrics(sale_lines(read_invoice_lines(spark, source_dir)))
+               .where(F.col("monetary") > 0).persist(StorageLevel.MEMORY_AND_DISK))
+    ranked, _ = frequency_rank(metrics)
+    return ranked.select("customer_id", "frequency", "frequency_rank", "frequency_score")
+
+
+def lines_with_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every line with a customer id, with that customer's segment attached.
+
+    The segment table has one row per customer; the join is a shuffle join
+    whose skewed side (a very large account) is split by adaptive execution,
+    or a broadcast when the segment table is small.
+    """
+    lines = read_invoice_lines(spark, source_dir)
+    segments = scored_customers(lines).select("customer_id", "segment")
+    return (lines.where(F.col("customer_id").isNotNull())
+            .join(segments, "customer_id", "left")
+            .select("invoice", "stock_code", "quantity", "invoice_date", "price", "customer_id",
+                    "country", "segment"))
+
+
+def approx_rfm_scores(spark: SparkSession, source_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """RFM scores from approximate quintile edges, without ranking customers.
+
+    Recency and monetary edges come from one ``percentile_approx`` pass.  The
+    frequency ordering is (frequency, customer_id): an exact histogram of
+    frequencies (one row per distinct count) locates each edge's frequency
+    group, and an approximate id quantile inside that group completes it.
+    """
+    from tillsight.functions.segments import rfm_code as code_of, segment_label
+
+    metrics = (rfm_metrics(sale_lines(read_invoice_lines(spark, source_dir)))
+               .where(F.col("monetary") > 0).persist(StorageLevel.MEMORY_AND_DISK))
+    probs = [0.2, 0.4, 0.6, 0.8]
+    row = metrics.agg(F.count(F.lit(1)).alias("n"),
+                      F.percentile_approx("recency", probs, accuracy).alias("r"),
+                      F.percentile_approx("monetary", probs, accuracy).alias("m")).first()
+    n = int(row["n"])
+    hist = sorted((int(r[0]), int(r[1])) for r in metrics.groupBy("frequency").count().collect())
+    edges_f = []
+    for q in probs:
+        target = q * (n - 1)
+        before = 0
+        for f, cnt in hist:
+            if before + cnt > target:
+                inner = (target - before) / max(cnt - 1, 1)
+                edges_f.append((f, min(max(inner, 0.0), 1.0)))
+                break
+            before += cnt
+    id_edges = {}
+    for f, frac in edges_f:
+        got = (metrics.where(F.col("frequency") == f)
+               .agg(F.percentile_approx("customer_id", [frac], accuracy)).first()[0])
+        id_edges[(f, frac)] = got[0]
+    fscore = F.lit(1)
+    for f, frac in edges_f:
+        cid = id_edges[(f, frac)]
+        above = (F.col("frequency") > f) | ((F.col("frequency") == f) & (F.col("customer_id") > cid))
+        fscore = fscore + F.when(above, 1).otherwise(0)
+    r_score = F.lit(6) - bin_by_edges("recency", [float(v) for v in row["r"]])
+    m_score = bin_by_edges("monetary", [float(v) for v in row["m"]])
+    return (metrics.withColumn("recency_score", r_score.cast("int"))
+            .withColumn("frequency_score", fscore.cast("int"))
+            .withColumn("monetary_score", m_score.cast("int"))
+            .withColumn("rfm_code", code_of("recency_score", "frequency_score"))
+            .withColumn("segment", segment_label("rfm_code"))
+            .select("customer_id", "recency", "frequency", "monetary", "recency_score",
+                    "frequency_score", "monetary_score", "rfm_code", "segment"))
+
+
+def _customer_country(clean: DataFrame) -> DataFrame:
+    """Country of each customer's latest line; ties to the smallest country."""
+    per_country = clean.groupBy("customer_id", "country").agg(F.max("invoice_date").alias("_last"))
+    best = per_country.groupBy("customer_id").agg(F.max("_last").alias("_best"))
+    return (per_country.join(best, "customer_id")
+            .where(F.col("_last") == F.col("_best"))
+            .groupBy("customer_id").agg(F.min("country").alias("country")))
+
+
+def country_rfm_segmentation(spark: SparkSession, source_dir: str, analysis_date=None) -> DataFrame:
+    """RFM scores and segments computed within each customer's country."""
+    from tillsight.operators.scoring import score_rfm_grouped
+
+    clean = sale_lines(read_invoice_lines(spark, source_dir))
+    metrics = rfm_metrics(clean, analysis_date).where(F.col("monetary") > 0)
+    customers = (metrics.join(_customer_country(clean), "customer_id")
+                 .persist(StorageLevel.MEMORY_AND_DISK))
+    return score_rfm_grouped(customers, "country")
