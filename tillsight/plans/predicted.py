@@ -120,3 +120,241 @@ def predicted_clv_tiers(spark: SparkSession, source_dir: str, analysis_date=None
 def lifetime_summary_job(spark: SparkSession, source_dir: str, analysis_date=None) -> DataFrame:
     capped, _ = capped_model_lines(read_invoice_lines(spark, source_dir))
     return persisted_summary(capped, analysis_date)
+
+
+# ---------------------------------------------------------------------------
+# Fits and fixed-parameter scoring as their own jobs
+# ---------------------------------------------------------------------------
+
+# Reference parameter sets for scoring without a fit (fixed-parameter runs
+# and examples): BG/NBD r, alpha, a, b and Gamma-Gamma p, q, v.
+REFERENCE_PURCHASE = PurchaseModel(r=0.243, alpha=4.414, a=0.793, b=2.426)
+REFERENCE_SPEND = SpendModel(p=6.25, q=3.74, v=15.44)
+
+
+def _summary(spark: SparkSession, source_dir: str, analysis_date=None) -> DataFrame:
+    capped, _ = capped_model_lines(read_invoice_lines(spark, source_dir))
+    return persisted_summary(capped, analysis_date)
+
+
+def _one_row(spark: SparkSession, values: dict, types: dict) -> DataFrame:
+    schema = ", ".join(f"{k} {types.get(k, 'double')}" for k in values)
+    return spark.createDataFrame([tuple(values.values())], schema)
+
+
+def fit_purchase_model_job(spark: SparkSession, source_dir: str, penalizer: float = 0.01,
+                           repeat_only: bool = False) -> DataFrame:
+    """One row: fitted r, alpha (weeks), a, b, the objective and customers.
+
+    With ``repeat_only`` the frequency is counted as repeat purchases
+    (invoices minus one), as the model defines it."""
+    summary = _summary(spark, source_dir)
+    if repeat_only:
+        summary = summary.withColumn("frequency", F.col("frequency") - 1)
+    fit = fit_purchase_model(summary, penalizer=penalizer)
+    r, alpha, a, b = fit.params
+    return _one_row(spark, {"r": r, "alpha": alpha, "a": a, "b": b, "objective": fit.objective,
+                            "customers": fit.customers}, {"customers": "bigint"})
+
+
+def repeat_only_purchase_model(spark: SparkSession, source_dir: str, penalizer: float = 0.01) -> DataFrame:
+    return fit_purchase_model_job(spark, source_dir, penalizer, repeat_only=True)
+
+
+def fit_spend_model_job(spark: SparkSession, source_dir: str, penalizer: float = 0.01) -> DataFrame:
+    """One row: fitted p, q, v, the objective and customers."""
+    fit = fit_spend_model(_summary(spark, source_dir), penalizer=penalizer)
+    p, q, v = fit.params
+    return _one_row(spark, {"p": p, "q": q, "v": v, "objective": fit.objective,
+                            "customers": fit.customers}, {"customers": "bigint"})
+
+
+def expected_purchases_job(spark: SparkSession, source_dir: str,
+                           model: PurchaseModel = REFERENCE_PURCHASE) -> DataFrame:
+    """Expected purchases in the next 1, 4 and 12 weeks under given parameters."""
+    scored = with_expected_purchases(_summary(spark, source_dir), model, PURCHASE_HORIZONS)
+    return scored.select("customer_id", *PURCHASE_HORIZONS)
+
+
+def expected_order_value_job(spark: SparkSession, source_dir: str,
+                             model: SpendModel = REFERENCE_SPEND) -> DataFrame:
+    return with_expected_order_value(_summary(spark, source_dir), model).select(
+        "customer_id", "expected_order_value")
+
+
+def discounted_clv_job(spark: SparkSession, source_dir: str, months: int = 3,
+                       purchase: PurchaseModel = REFERENCE_PURCHASE,
+                       spend: SpendModel = REFERENCE_SPEND) -> DataFrame:
+    scored = with_expected_order_value(_summary(spark, source_dir), spend)
+    return with_clv(scored, purchase, "expected_order_value", months, "clv").select("customer_id", "clv")
+
+
+def clv_horizons(spark: SparkSession, source_dir: str,
+                 purchase: PurchaseModel = REFERENCE_PURCHASE,
+                 spend: SpendModel = REFERENCE_SPEND) -> DataFrame:
+    """Discounted CLV over 1, 3, 6 and 12 months (month-end forecasts shared)."""
+    scored = with_expected_order_value(_summary(spark, source_dir), spend)
+    names = ["clv_1m", "clv_3m", "clv_6m", "clv_12m"]
+    return with_clv(scored, purchase, "expected_order_value", [1, 3, 6, 12], names).select(
+        "customer_id", *names)
+
+
+def calibration_table(summary: DataFrame, model: PurchaseModel, kmax: int = 6,
+                      x: str = "frequency", T: str = "age_weeks") -> DataFrame:
+    """Actual and expected customers per purchase count k = 0..kmax, in one
+    aggregate over the summary (no open-ended last bucket)."""
+    from tillsight.functions.models import count_probabilities
+
+    probs = count_probabilities(model, F.col(T).cast("double"), list(range(kmax + 1)))
+    aggs = []
+    for k in range(kmax + 1):
+        aggs += [F.count_if(F.col(x) == k).alias(f"a{k}"), F.sum(probs[k]).alias(f"e{k}")]
+    row = summary.agg(*aggs)
+    body = ", ".join(f"{k}, CAST(a{k} AS BIGINT), coalesce(e{k}, 0.0)" for k in range(kmax + 1))
+    return row.selectExpr(f"stack({kmax + 1}, {body}) AS (k, actual, expected)").select(
+        F.col("k").cast("int"), "actual", "expected")
+
+
+def frequency_calibration(spark: SparkSession, source_dir: str,
+                          model: PurchaseModel = REFERENCE_PURCHASE) -> DataFrame:
+    return calibration_table(_summary(spark, source_dir), model)
+
+
+def purchase_forecast_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quartile tiers of repeat customers by expected purchases in 12 weeks."""
+    table, _ = predict_from_lines(read_invoice_lines(spark, source_dir), tier_by="purchases_12w")
+    return table.select("customer_id", "purchases_12w", "segment")
+
+
+TOP_BY = ("purchases_1w", "purchases_4w", "purchases_12w", "expected_order_value", "clv")
+
+
+def top_predicted_customers(spark: SparkSession, source_dir: str, by: str = "clv",
+                            k: int = 10) -> DataFrame:
+    """The k customers with the highest forecast column ``by``."""
+    from tillsight.operators.ranking import top_k
+
+    if by not in TOP_BY:
+        raise ValueError(f"by must be one of {TOP_BY}")
+    table, _ = predict_from_lines(read_invoice_lines(spark, source_dir))
+    return top_k(table, by, k, ["customer_id"]).select("rank", "customer_id",
+                                                       F.col(by).alias("value"))
+
+
+def tier_audience_export(spark: SparkSession, source_dir: str, tier: str = "A",
+                         csv_path: str | None = None) -> DataFrame:
+    """Customers of one predicted-value tier (ids and clv); optionally CSV."""
+    from tillsight.sources.sinks import export_csv
+
+    table, _ = predict_from_lines(read_invoice_lines(spark, source_dir))
+    ids = table.where(F.col("segment") == F.lit(tier)).select("customer_id", "clv")
+    if csv_path:
+        export_csv(ids, csv_path, single_file=True)
+    return ids
+
+
+# ---------------------------------------------------------------------------
+# Holdout checks
+# ---------------------------------------------------------------------------
+
+def _holdout_split(spark: SparkSession, source_dir: str, cutoff=None):
+    import datetime as dt
+
+    capped, _ = capped_model_lines(read_invoice_lines(spark, source_dir))
+    capped = capped.persist(StorageLevel.MEMORY_AND_DISK)
+    latest = capped.agg(F.max("invoice_date")).first()[0]
+    if latest is None:
+        raise ValueError("no model lines")
+    D = dt.datetime.combine(latest.date(), dt.time()) + dt.timedelta(days=2)
+    C = cutoff if cutoff is not None else D - dt.timedelta(days=182)
+    calibration = capped.where(F.col("invoice_date") < F.lit(C))
+    holdout = capped.where((F.col("invoice_date") >= F.lit(C)) & (F.col("invoice_date") < F.lit(D)))
+    summary = lifetime_summary(calibration, C).persist(StorageLevel.MEMORY_AND_DISK)
+    weeks = (D - C).total_seconds() / (7 * 86400)
+    actual = (holdout.groupBy("customer_id", "invoice")
+              .agg(F.sum(F.col("quantity") * F.col("price")).alias("_rev"))
+              .groupBy("customer_id")
+              .agg(F.count(F.lit(1)).cast("long").alias("actual_purchases"),
+                   F.sum("_rev").alias("actual_spend")))
+    return summary, actual, weeks
+
+
+def holdout_purchase_check(spark: SparkSession, source_dir: str, cutoff=None,
+                           report: dict | None = None) -> DataFrame:
+    """Purchase-model forecast over the holdout period against actual invoices."""
+    from tillsight.functions.models import expected_purchases
+
+    summary, actual, weeks = _holdout_split(spark, source_dir, cutoff)
+    fit = fit_purchase_model(summary)
+    if report is not None:
+        report.update(dict(zip(("r", "alpha", "a", "b"), fit.params)), objective=fit.objective)
+    return (summary.select("customer_id",
+                           expected_purchases(purchase_model(fit), weeks).alias("predicted"))
+            .join(actual, "customer_id", "left")
+            .select("customer_id", "predicted",
+                    F.coalesce(F.col("actual_purchases"), F.lit(0)).cast("long").alias("actual")))
+
+
+def holdout_spend_check(spark: SparkSession, source_dir: str, cutoff=None,
+                        report: dict | None = None) -> DataFrame:
+    """Forecast spend (purchases x expected order value) over the holdout
+    period against actual spend and purchases."""
+    from tillsight.functions.models import expected_order_value, expected_purchases
+
+    summary, actual, weeks = _holdout_split(spark, source_dir, cutoff)
+    models = fit_models(summary)
+    out = (summary.select("customer_id",
+                          expected_purchases(models.purchase_model, weeks).alias("predicted_purchases"),
+                          expected_order_value(models.spend_model).alias("expected_order_value"))
+           .withColumn("predicted_spend", F.col("predicted_purchases") * F.col("expected_order_value"))
+           .join(actual, "customer_id", "left")
+           .select("customer_id", "predicted_purchases", "expected_order_value", "predicted_spend",
+                   F.coalesce(F.col("actual_purchases"), F.lit(0)).cast("long").alias("actual_purchases"),
+                   F.coalesce(F.col("actual_spend"), F.lit(0.0)).alias("actual_spend")))
+    if report is not None:
+        report.update(models.report())
+        totals = out.agg(F.sum("predicted_spend"), F.sum("actual_spend")).first()
+        report.update(predicted_spend_total=totals[0], actual_spend_total=totals[1])
+    return out
+
+
+# ---------------------------------------------------------------------------
+# Cross views with the RFM and historical tables
+# ---------------------------------------------------------------------------
+
+def clv_segment_crosstab(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers and predicted CLV per (RFM segment, predicted tier)."""
+    from tillsight.plans.rfm import scored_customers
+
+    lines = read_invoice_lines(spark, source_dir)
+    segments = scored_customers(lines).select("customer_id", "segment")
+    table, _ = predict_from_lines(lines)
+    tiers = table.select("customer_id", F.col("segment").alias("clv_tier"), "clv")
+    return (segments.join(tiers, "customer_id")
+            .groupBy("segment", "clv_tier")
+            .agg(F.count(F.lit(1)).cast("long").alias("customers"),
+                 F.sum("clv").alias("clv_sum"), F.avg("clv").alias("clv_mean")))
+
+
+def customer_value_profile(spark: SparkSession, source_dir: str,
+                           profile_path: str | None = None) -> DataFrame:
+    """One row per customer: RFM segment, historical value and tier, predicted
+    value and tier (full outer join on customer_id).  With ``profile_path``
+    the rows are upserted into a Parquet profile table keyed by customer_id."""
+    from tillsight.plans.historical import historical_table
+    from tillsight.plans.rfm import scored_customers
+    from tillsight.sources.sinks import upsert_table
+
+    lines = read_invoice_lines(spark, source_dir)
+    rfm = scored_customers(lines).select("customer_id", F.col("segment").alias("rfm_segment"))
+    hist = historical_table(lines).select("customer_id", F.col("clv").alias("historical_clv"),
+                                          F.col("segment").alias("historical_tier"))
+    table, _ = predict_from_lines(lines)
+    pred = table.select("customer_id", F.col("clv").alias("predicted_clv"),
+                        F.col("segment").alias("predicted_tier"))
+    profile = (rfm.join(hist, "customer_id", "full").join(pred, "customer_id", "full")
+               .select("customer_id", "rfm_segment", "historical_clv", "historical_tier",
+                       "predicted_clv", "predicted_tier"))
+    if profile_path:
+        profile = upsert_table(spark, profile, profile_path, ["customer_id"])
+    return profile

@@ -181,3 +181,85 @@ def country_rfm_segmentation(spark: SparkSession, source_dir: str, analysis_date
     customers = (metrics.join(_customer_country(clean), "customer_id")
                  .persist(StorageLevel.MEMORY_AND_DISK))
     return score_rfm_grouped(customers, "country")
+
+
+def _latest_date(clean: DataFrame):
+    import datetime as dt
+
+    row = clean.agg(F.min("invoice_date").alias("lo"), F.max("invoice_date").alias("hi")).first()
+    if row["hi"] is None:
+        raise ValueError("no invoice line remains after cleaning")
+    D = dt.datetime.combine(row["hi"].date(), dt.time()) + dt.timedelta(days=2)
+    return row["lo"], D
+
+
+def segment_migration(spark: SparkSession, source_dir: str, gap_days: int = 91) -> DataFrame:
+    """Customers per (segment before, segment after) between D - gap and D."""
+    import datetime as dt
+
+    lines = read_invoice_lines(spark, source_dir)
+    _, D = _latest_date(sale_lines(lines))
+    D0 = D - dt.timedelta(days=gap_days)
+    before = scored_customers(lines.where(F.col("invoice_date") < F.lit(D0)), D0).select(
+        "customer_id", F.col("segment").alias("segment_before"))
+    after = scored_customers(lines).select("customer_id", F.col("segment").alias("segment_after"))
+    return (before.join(after, "customer_id", "full")
+            .groupBy("segment_before", "segment_after")
+            .agg(F.count(F.lit(1)).cast("long").alias("customers")))
+
+
+def monthly_rfm_snapshots(spark: SparkSession, source_dir: str,
+                          table_path: str | None = None) -> DataFrame:
+    """RFM segment of every customer at the start of each month.
+
+    Activity is rolled up per (customer, month) -- spend, last purchase and
+    invoices first seen that month -- and each month's rollup contributes to
+    every later snapshot, so one pass over the lines serves all snapshots.
+    Snapshots are scored in one grouped job; a snapshot whose bin edges
+    coincide is left out.
+    """
+    import datetime as dt
+
+    from tillsight.operators.scoring import score_rfm_grouped
+
+    clean = sale_lines(read_invoice_lines(spark, source_dir))
+    lo, D = _latest_date(clean)
+    months = []
+    y, m = lo.year, lo.month
+    while True:
+        m += 1
+        if m == 13:
+            y, m = y + 1, 1
+        s = dt.datetime(y, m, 1)
+        if s > D:
+            break
+        months.append((s,))
+    snapshots = spark.createDataFrame(months, "snapshot_date timestamp_ntz")
+    month = F.trunc(F.to_date("invoice_date"), "month").cast("timestamp_ntz")
+    spend = (clean.groupBy("customer_id", month.alias("month"))
+             .agg(F.sum(F.col("quantity") * F.col("price")).alias("revenue"),
+                  F.max("invoice_date").alias("last_date"), F.lit(0).alias("new_invoices")))
+    first_seen = (clean.groupBy("customer_id", "invoice").agg(F.min("invoice_date").alias("_first"))
+                  .groupBy("customer_id", F.trunc(F.to_date("_first"), "month").cast("timestamp_ntz")
+                           .alias("month"))
+                  .agg(F.count(F.lit(1)).alias("new_invoices"))
+                  .select("customer_id", "month", F.lit(None).cast("double").alias("revenue"),
+                          F.lit(None).cast("timestamp_ntz").alias("last_date"), "new_invoices"))
+    activity = spend.unionByName(first_seen)
+    metrics = (activity.crossJoin(F.broadcast(snapshots))
+               .where(F.col("month") < F.col("snapshot_date"))
+               .groupBy("snapshot_date", "customer_id")
+               .agg(F.sum("revenue").alias("monetary"), F.sum("new_invoices").cast("long").alias("frequency"),
+                    F.max("last_date").alias("last_date"))
+               .where(F.col("monetary") > 0)
+               .select("snapshot_date", "customer_id",
+                       F.floor(F.timestamp_diff("MICROSECOND", F.col("last_date"), F.col("snapshot_date"))
+                               / F.lit(86_400_000_000)).cast("long").alias("recency"),
+                       "frequency", "monetary")
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    result = score_rfm_grouped(metrics, "snapshot_date", drop_failed=True).select(
+        "snapshot_date", "customer_id", "recency", "frequency", "monetary", "rfm_code", "segment")
+    if table_path:
+        write_table(result, table_path, partition_by=["snapshot_date"])
+        result = spark.read.parquet(table_path)
+    return result

@@ -22,3 +22,22 @@ def write_table(df: DataFrame, path: str, *, partition_by: list[str] | None = No
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def upsert_table(spark, updates: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """Upsert ``updates`` into the versioned Parquet table at ``path``.
+
+    The new version holds the rows of the latest committed version whose key
+    is not updated plus every update row.  Earlier versions stay untouched,
+    so a failed run never damages the table.  Returns the new version.
+    """
+    from tillsight.sources import versioned
+
+    current = versioned.latest(spark, path)
+    merged = updates
+    number = 0
+    if current is not None:
+        number = current[0] + 1
+        old = spark.read.parquet(current[1])
+        merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+    return spark.read.parquet(versioned.write_version(merged, path, number))
