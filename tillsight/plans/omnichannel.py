@@ -108,7 +108,10 @@ def lifetime_summary(customers: DataFrame, analysis_date=None) -> DataFrame:
 
 
 def _summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    customers = omni.ingest_customers(read_omni_customers(spark, source_dir))
+    # One row per customer: small next to the extract, read by the limit,
+    # analysis-date and summary passes, so it is kept once validated.
+    customers = (omni.ingest_customers(read_omni_customers(spark, source_dir))
+                 .persist(StorageLevel.MEMORY_AND_DISK))
     return lifetime_summary(customers).persist(StorageLevel.MEMORY_AND_DISK)
 
 
