@@ -51,6 +51,7 @@ def test_wrong_header_fails(spark):
 
 
 def omni_row(mid, first="2020-01-01", last="2021-01-01", online=1.0, offline=1.0):
+    """A made-up omnichannel customer row for these tests."""
     return (mid, "store", "store", first, last, None, last, online, offline, 10.0, 20.0, "[]")
 
 

@@ -31,7 +31,7 @@ from tillsight.operators.scoring import value_tiers
 from tillsight.sources.sinks import write_table
 from tillsight.sources.tables import read_invoice_lines
 
-# Model inputs are floored and capped this way by default; tests pin values.
+# Line columns clamped to their outlier limits before summarising.
 CAPPED_COLUMNS = ("quantity", "price")
 PURCHASE_HORIZONS = {"purchases_1w": 1.0, "purchases_4w": 4.0, "purchases_12w": 12.0}
 
@@ -126,10 +126,10 @@ def lifetime_summary_job(spark: SparkSession, source_dir: str, analysis_date=Non
 # Fits and fixed-parameter scoring as their own jobs
 # ---------------------------------------------------------------------------
 
-# Reference parameter sets for scoring without a fit (fixed-parameter runs
+# Default parameter sets for scoring without a fit (fixed-parameter runs
 # and examples): BG/NBD r, alpha, a, b and Gamma-Gamma p, q, v.
-REFERENCE_PURCHASE = PurchaseModel(r=0.243, alpha=4.414, a=0.793, b=2.426)
-REFERENCE_SPEND = SpendModel(p=6.25, q=3.74, v=15.44)
+DEFAULT_PURCHASE = PurchaseModel(r=0.243, alpha=4.414, a=0.793, b=2.426)
+DEFAULT_SPEND = SpendModel(p=6.25, q=3.74, v=15.44)
 
 
 def _summary(spark: SparkSession, source_dir: str, analysis_date=None) -> DataFrame:
@@ -170,28 +170,28 @@ def fit_spend_model_job(spark: SparkSession, source_dir: str, penalizer: float =
 
 
 def expected_purchases_job(spark: SparkSession, source_dir: str,
-                           model: PurchaseModel = REFERENCE_PURCHASE) -> DataFrame:
+                           model: PurchaseModel = DEFAULT_PURCHASE) -> DataFrame:
     """Expected purchases in the next 1, 4 and 12 weeks under given parameters."""
     scored = with_expected_purchases(_summary(spark, source_dir), model, PURCHASE_HORIZONS)
     return scored.select("customer_id", *PURCHASE_HORIZONS)
 
 
 def expected_order_value_job(spark: SparkSession, source_dir: str,
-                             model: SpendModel = REFERENCE_SPEND) -> DataFrame:
+                             model: SpendModel = DEFAULT_SPEND) -> DataFrame:
     return with_expected_order_value(_summary(spark, source_dir), model).select(
         "customer_id", "expected_order_value")
 
 
 def discounted_clv_job(spark: SparkSession, source_dir: str, months: int = 3,
-                       purchase: PurchaseModel = REFERENCE_PURCHASE,
-                       spend: SpendModel = REFERENCE_SPEND) -> DataFrame:
+                       purchase: PurchaseModel = DEFAULT_PURCHASE,
+                       spend: SpendModel = DEFAULT_SPEND) -> DataFrame:
     scored = with_expected_order_value(_summary(spark, source_dir), spend)
     return with_clv(scored, purchase, "expected_order_value", months, "clv").select("customer_id", "clv")
 
 
 def clv_horizons(spark: SparkSession, source_dir: str,
-                 purchase: PurchaseModel = REFERENCE_PURCHASE,
-                 spend: SpendModel = REFERENCE_SPEND) -> DataFrame:
+                 purchase: PurchaseModel = DEFAULT_PURCHASE,
+                 spend: SpendModel = DEFAULT_SPEND) -> DataFrame:
     """Discounted CLV over 1, 3, 6 and 12 months (month-end forecasts shared)."""
     scored = with_expected_order_value(_summary(spark, source_dir), spend)
     names = ["clv_1m", "clv_3m", "clv_6m", "clv_12m"]
@@ -216,7 +216,7 @@ def calibration_table(summary: DataFrame, model: PurchaseModel, kmax: int = 6,
 
 
 def frequency_calibration(spark: SparkSession, source_dir: str,
-                          model: PurchaseModel = REFERENCE_PURCHASE) -> DataFrame:
+                          model: PurchaseModel = DEFAULT_PURCHASE) -> DataFrame:
     return calibration_table(_summary(spark, source_dir), model)
 
 
