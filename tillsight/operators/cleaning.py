@@ -30,8 +30,12 @@ def is_cancellation(invoice: str | Column = "invoice", marker: str = "C") -> Col
 
 
 def drop_incomplete(df: DataFrame, subset: Iterable[str] = REQUIRED_COLUMNS) -> DataFrame:
-    """Drop lines with a null in any of ``subset``."""
-    return df.na.drop(how="any", subset=list(subset))
+    """Drop lines with a null in any of ``subset`` (plain IS NOT NULL
+    predicates, which Parquet scans use to skip row groups)."""
+    cond = F.lit(True)
+    for c in subset:
+        cond = cond & F.col(c).isNotNull()
+    return df.where(cond)
 
 
 def drop_cancellations(df: DataFrame, invoice: str = "invoice") -> DataFrame:

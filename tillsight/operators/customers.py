@@ -9,6 +9,7 @@ of all lines never lands on a single task.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,18 +35,27 @@ def customer_rollup(lines: DataFrame, key: str = "customer_id") -> DataFrame:
                  F.max("last_date").alias("last_date")))
 
 
+def default_analysis_date(customers: DataFrame, column: str = "last_date"):
+    """00:00 two days after the latest ``column`` of a (persisted) table."""
+    latest = customers.agg(days_after_midnight(F.max(column))).first()[0]
+    if latest is None:
+        raise ValueError("no purchase to derive the analysis date from")
+    return latest
+
+
 def with_analysis_date(customers: DataFrame, analysis_date=None,
                        name: str = "analysis_date") -> DataFrame:
     """Attach the analysis date D to every customer row.
 
-    Without an explicit date, D is 00:00 two days after the latest purchase,
-    derived from the customer table itself (a one-row aggregate joined by
-    broadcast), so the lines are not scanned a second time.
+    Without an explicit date, D is 00:00 two days after the latest purchase.
+    The customer rollup is persisted and D is read from it, so the lines are
+    scanned and aggregated once (a broadcast self-join would plan the whole
+    aggregation a second time).
     """
-    if analysis_date is not None:
-        return customers.withColumn(name, F.lit(analysis_date).cast("timestamp_ntz"))
-    latest = customers.agg(days_after_midnight(F.max("last_date")).alias(name))
-    return customers.crossJoin(F.broadcast(latest))
+    if analysis_date is None:
+        customers = customers.persist(StorageLevel.MEMORY_AND_DISK)
+        analysis_date = default_analysis_date(customers)
+    return customers.withColumn(name, F.lit(analysis_date).cast("timestamp_ntz"))
 
 
 def rfm_metrics(clean_lines: DataFrame, analysis_date=None,

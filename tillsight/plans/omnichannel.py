@@ -12,7 +12,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.functions.dates import days_after_midnight, elapsed_days, whole_weeks
+from tillsight.functions.dates import elapsed_days, whole_weeks
+from tillsight.operators.customers import default_analysis_date
 from tillsight.operators.fitting import fit_purchase_model, fit_spend_model
 from tillsight.operators.lifetime import with_clv, with_expected_order_value, with_expected_purchases
 from tillsight.operators.outliers import cap_to_limits, outlier_limits
@@ -94,10 +95,8 @@ def lifetime_summary(customers: DataFrame, analysis_date=None) -> DataFrame:
     """
     capped = capped_customers(customers)
     if analysis_date is None:
-        d = capped.agg(days_after_midnight(F.max("last_order_date")).alias("_D"))
-        capped = capped.crossJoin(F.broadcast(d))
-    else:
-        capped = capped.withColumn("_D", F.lit(analysis_date).cast("timestamp_ntz"))
+        analysis_date = default_analysis_date(customers, "last_order_date")
+    capped = capped.withColumn("_D", F.lit(analysis_date).cast("timestamp_ntz"))
     return (capped.withColumn("_orders", _orders())
             .where(F.col("_orders") > 1)
             .select("master_id",
@@ -195,11 +194,12 @@ def omnichannel_model_fits(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def omnichannel_rfm_segmentation(spark: SparkSession, source_dir: str) -> DataFrame:
     """RFM scores from the summary rows (no capping)."""
-    customers = omni.ingest_customers(read_omni_customers(spark, source_dir))
-    d = customers.agg(days_after_midnight(F.max("last_order_date")).alias("_D"))
-    metrics = (customers.crossJoin(F.broadcast(d))
+    customers = (omni.ingest_customers(read_omni_customers(spark, source_dir))
+                 .persist(StorageLevel.MEMORY_AND_DISK))
+    d = default_analysis_date(customers, "last_order_date")
+    metrics = (customers
                .select("master_id",
-                       elapsed_days("last_order_date", "_D").alias("recency"),
+                       elapsed_days("last_order_date", F.lit(d)).alias("recency"),
                        _orders().cast("long").alias("frequency"),
                        _spend().alias("monetary"))
                .persist(StorageLevel.MEMORY_AND_DISK))

@@ -9,11 +9,13 @@ previous table version by key.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import elapsed_days
 from tillsight.operators.cleaning import is_cancellation, line_revenue, sale_lines
+from tillsight.operators.customers import default_analysis_date
 from tillsight.schemas import OMNI_MEASURES
 from tillsight.sources import omnichannel as omni
 from tillsight.sources.tables import read_omni_customers
@@ -77,12 +79,10 @@ def streaming_rfm_metrics(spark: SparkSession, source_dir: str, analysis_date=No
     per_customer = table.groupBy("customer_id").agg(
         F.count(F.lit(1)).cast("long").alias("frequency"), F.sum("revenue").alias("monetary"),
         F.max("last_date").alias("last_date"))
+    per_customer = per_customer.persist(StorageLevel.MEMORY_AND_DISK)
     if analysis_date is None:
-        d = per_customer.agg(F.date_add(F.to_date(F.max("last_date")), 2)
-                             .cast("timestamp_ntz").alias("_D"))
-        per_customer = per_customer.crossJoin(F.broadcast(d))
-    else:
-        per_customer = per_customer.withColumn("_D", F.lit(analysis_date).cast("timestamp_ntz"))
+        analysis_date = default_analysis_date(per_customer)
+    per_customer = per_customer.withColumn("_D", F.lit(analysis_date).cast("timestamp_ntz"))
     return per_customer.select("customer_id", elapsed_days("last_date", "_D").alias("recency"),
                                "frequency", "monetary")
 
