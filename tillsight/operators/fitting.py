@@ -113,14 +113,16 @@ def _histogram(df: DataFrame, x: str) -> tuple[np.ndarray, np.ndarray]:
 # ---------------------------------------------------------------------------
 
 def _with_params(data: DataFrame, names: list[str], points) -> DataFrame:
-    """Attach candidate parameter vectors as a broadcast table keyed by
-    ``_k``: each customer row is paired with every candidate, and one grouped
-    aggregate evaluates all of them.  Parameters travel as data rather than
-    literals, so the generated code is the same in every iteration."""
-    spark = data.sparkSession
-    schema = ", ".join(["_k int"] + [f"{n} double" for n in names])
-    rows = [tuple([k] + [float(v) for v in point]) for k, point in enumerate(points)]
-    return data.crossJoin(F.broadcast(spark.createDataFrame(rows, schema)))
+    """Pair each customer row with every candidate parameter vector (a handful
+    per iteration) so that one grouped aggregate evaluates all of them.
+
+    The candidates are one constant array that Spark folds into a single
+    literal and hands to the generated code as an object, so the code is the
+    same in every iteration and is compiled once."""
+    candidates = F.array(*[
+        F.struct(F.lit(k).alias("_k"), *[F.lit(float(v)).alias(n) for n, v in zip(names, point)])
+        for k, point in enumerate(points)])
+    return data.select("*", F.inline(candidates))
 
 
 # Per-customer part of the BG/NBD log-likelihood (the log-sum-exp term) and

@@ -2,7 +2,7 @@
 
 Lines: complete, non-cancelled, positive quantity (price is not filtered).
 Per customer: distinct invoices and spend.  Population scalars (customer count
-N and churn rate) are a one-row aggregate joined by broadcast:
+N and churn rate) are one aggregate row, read back as two constants:
 
     average_order_value = total_price / total_transaction
     purchase_frequency  = total_transaction / N
@@ -41,17 +41,18 @@ def population_rates(totals: DataFrame) -> DataFrame:
 
 def historical_values(totals: DataFrame, margin: float = 0.10, key: str = "customer_id") -> DataFrame:
     """Apply the margin-over-churn formula to (key, total_transaction, total_price)."""
-    rates = population_rates(totals).select(F.col("customers").alias("_N"),
-                                            F.col("churn_rate").alias("_churn"))
+    rates = population_rates(totals).first()
+    customers, churn = rates["customers"], rates["churn_rate"]
     aov = F.try_divide(F.col("total_price"), F.col("total_transaction"))
-    return (totals.crossJoin(F.broadcast(rates))
+    clv = (F.col("customer_value") / F.lit(churn) * F.col("profit_margin")
+           if churn else F.lit(None).cast("double"))
+    return (totals
             .withColumn("average_order_value", aov)
             .withColumn("purchase_frequency",
-                        F.try_divide(F.col("total_transaction").cast("double"), F.col("_N")))
+                        F.try_divide(F.col("total_transaction").cast("double"), F.lit(customers)))
             .withColumn("profit_margin", F.col("total_price") * F.lit(margin))
             .withColumn("customer_value", F.col("average_order_value") * F.col("purchase_frequency"))
-            .withColumn("clv", F.when(F.col("_churn") != 0,
-                                      F.col("customer_value") / F.col("_churn") * F.col("profit_margin")))
+            .withColumn("clv", clv)
             .select(key, *HISTORICAL_COLUMNS))
 
 

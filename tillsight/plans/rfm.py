@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tillsight.operators.cleaning import sale_lines
@@ -83,10 +84,10 @@ def segment_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
     per_segment = (rfm_segmentation(spark, source_dir).groupBy("segment")
                    .agg(F.count(F.lit(1)).cast("long").alias("customers"),
                         F.sum("monetary").alias("monetary_sum")))
-    total = per_segment.agg(F.sum("monetary_sum").alias("_total"))
-    return (per_segment.crossJoin(F.broadcast(total))
-            .select("segment", "customers", "monetary_sum",
-                    (F.col("monetary_sum") / F.col("_total")).alias("share")))
+    # At most one row per segment, so a window over all of them is cheap.
+    total = F.sum("monetary_sum").over(Window.partitionBy())
+    return per_segment.select("segment", "customers", "monetary_sum",
+                              (F.col("monetary_sum") / total).alias("share"))
 
 
 def frequency_rank_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -224,30 +225,25 @@ def monthly_rfm_snapshots(spark: SparkSession, source_dir: str,
 
     clean = sale_lines(read_invoice_lines(spark, source_dir))
     lo, D = _latest_date(clean)
-    months = []
-    y, m = lo.year, lo.month
-    while True:
-        m += 1
-        if m == 13:
-            y, m = y + 1, 1
-        s = dt.datetime(y, m, 1)
-        if s > D:
-            break
-        months.append((s,))
-    snapshots = spark.createDataFrame(months, "snapshot_date timestamp_ntz")
-    month = F.trunc(F.to_date("invoice_date"), "month").cast("timestamp_ntz")
+    # Snapshots fall on every month start after the first purchase month, up
+    # to the analysis date.
+    last = dt.date(D.year, D.month, 1)
+    month = F.trunc(F.to_date("invoice_date"), "month")
     spend = (clean.groupBy("customer_id", month.alias("month"))
              .agg(F.sum(F.col("quantity") * F.col("price")).alias("revenue"),
                   F.max("invoice_date").alias("last_date"), F.lit(0).alias("new_invoices")))
     first_seen = (clean.groupBy("customer_id", "invoice").agg(F.min("invoice_date").alias("_first"))
-                  .groupBy("customer_id", F.trunc(F.to_date("_first"), "month").cast("timestamp_ntz")
-                           .alias("month"))
+                  .groupBy("customer_id", F.trunc(F.to_date("_first"), "month").alias("month"))
                   .agg(F.count(F.lit(1)).alias("new_invoices"))
                   .select("customer_id", "month", F.lit(None).cast("double").alias("revenue"),
                           F.lit(None).cast("timestamp_ntz").alias("last_date"), "new_invoices"))
-    activity = spend.unionByName(first_seen)
-    metrics = (activity.crossJoin(F.broadcast(snapshots))
-               .where(F.col("month") < F.col("snapshot_date"))
+    # Each (customer, month) rollup counts towards every later snapshot: it
+    # is repeated once per later month start.
+    later = F.sequence(F.add_months("month", 1), F.lit(last), F.expr("INTERVAL 1 MONTH"))
+    activity = (spend.unionByName(first_seen).where(F.col("month") < F.lit(last))
+                .select("*", F.explode(later).alias("_snapshot"))
+                .withColumn("snapshot_date", F.col("_snapshot").cast("timestamp_ntz")))
+    metrics = (activity
                .groupBy("snapshot_date", "customer_id")
                .agg(F.sum("revenue").alias("monetary"), F.sum("new_invoices").cast("long").alias("frequency"),
                     F.max("last_date").alias("last_date"))
