@@ -3,7 +3,7 @@
 import pytest
 
 from tests.helpers import assert_frames_match, duck
-from tillsight.plans import historical, lines, omnichannel, predicted, rfm
+from tillsight.plans import cohorts, historical, lines, omnichannel, predicted, rfm
 from tillsight.plans.sql import load
 
 CASES = [
@@ -20,6 +20,7 @@ CASES = [
     ("guest_sales_share", lines.guest_sales_share, ["country"]),
     ("lifetime_summary", predicted.lifetime_summary_job, ["customer_id"]),
     ("channel_mix_profile", omnichannel.channel_mix_profile, ["order_channel", "last_order_channel"]),
+    ("cohort_retention", cohorts.cohort_retention, ["cohort_month", "months_since_first"]),
 ]
 
 
@@ -27,15 +28,21 @@ CASES = [
 def test_matches_sql(spark, sf001, name, job, keys):
     got = job(spark, sf001).toPandas()
     want = duck(sf001, load(name))
+    assert_frames_match(*_same_time_types(got, want), keys)
+
+
+def _same_time_types(got, want):
+    """Dates and timestamps as microsecond datetimes on both sides."""
     for c in want.columns:
         if str(want[c].dtype).startswith("datetime64"):
             want[c] = want[c].astype("datetime64[us]")
             got[c] = got[c].astype("datetime64[us]")
-    assert_frames_match(got, want, keys)
+    return got, want
 
 
 ODD_CASES = [c for c in CASES if c[0] in ("rfm_segmentation", "historical_clv_tiers",
-                                          "lifetime_summary", "cancellation_summary")]
+                                          "lifetime_summary", "cancellation_summary",
+                                          "cohort_retention")]
 
 
 @pytest.mark.parametrize("name,job,keys", ODD_CASES, ids=[c[0] for c in ODD_CASES])
@@ -46,4 +53,4 @@ def test_matches_sql_on_odd_rows(spark, name, job, keys):
     odd = data_dir("odd")
     got = job(spark, odd).toPandas()
     want = duck(odd, load(name))
-    assert_frames_match(got, want, keys)
+    assert_frames_match(*_same_time_types(got, want), keys)

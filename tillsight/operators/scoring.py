@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillsight.functions.segments import SEGMENT_RULES, rfm_code, segment_label
 from tillsight.operators.quantiles import (
@@ -21,7 +21,6 @@ from tillsight.operators.quantiles import (
     bin_by_edges,
     bin_edges,
     global_row_number,
-    lerp,
     rank_bin,
 )
 
@@ -79,53 +78,56 @@ def _rank_within_groups(df: DataFrame, group: str, order_cols: Sequence[str],
                         name: str) -> DataFrame:
     """1-based rank within each group plus the group size ``_gn``.
 
-    A global row number over (group, order...) is turned into a rank within
-    the group by subtracting the number of rows in earlier groups, taken from
-    the small table of group sizes (one row per group, broadcast).
+    A global row number over (group, order...) becomes a rank within the group
+    by subtracting the group's first row number.  Firsts and sizes come from
+    one aggregate by group (one row per group); the join back is left to
+    adaptive execution, which broadcasts that table when its measured size
+    is small and otherwise keeps a shuffle join with skew splitting.
     """
     ranked, _ = global_row_number(df, [group, *order_cols], "_grank")
-    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_gn"))
-    before = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.withColumn("_gstart", F.coalesce(F.sum("_gn").over(before), F.lit(0)))
-    return (ranked.join(F.broadcast(sizes), group)
-            .withColumn(name, F.col("_grank") - F.col("_gstart"))
-            .drop("_grank", "_gstart"))
+    ranked = ranked.persist(StorageLevel.MEMORY_AND_DISK)
+    firsts = ranked.groupBy(group).agg(F.min("_grank").alias("_gfirst"),
+                                       F.count(F.lit(1)).alias("_gn"))
+    return (ranked.join(firsts, group)
+            .withColumn(name, F.col("_grank") - F.col("_gfirst") + 1)
+            .drop("_grank", "_gfirst"))
+
+
+def _interpolate(lo: Column, hi: Column, t: Column) -> Column:
+    """``lerp`` as a column expression (same arithmetic, so same doubles)."""
+    diff = hi - lo
+    return (F.when(t == 0, lo)
+            .when(t >= 0.5, hi - diff * (F.lit(1.0) - t))
+            .otherwise(lo + diff * t))
 
 
 def _group_edges(df: DataFrame, group: str, value: str, key: str, bins: int) -> DataFrame:
     """Per group: inner bin edges ``_e1.._e{bins-1}`` of ``value`` and ``_ok``
-    (at least two rows and strictly increasing edges)."""
-    from fractions import Fraction
-    import math as _m
+    (at least two rows and strictly increasing edges).
 
+    Edge ``j`` sits at position ``j(n-1)/bins`` of the group's sorted values;
+    the two values around it are picked by an aggregate by group, so nothing
+    per group passes through the driver.
+    """
     ranked = _rank_within_groups(df, group, [value, key], "_r")
     p = F.col("_r") - 1
-    n1 = F.col("_gn") - 1
-    wanted = F.lit(False)
+    picks = []
+    for j in range(bins + 1):
+        lo = F.expr(f"({j} * (_gn - 1)) div {bins}")
+        hi = F.expr(f"({j} * (_gn - 1) + {bins - 1}) div {bins}")
+        v = F.col(value).cast("double")
+        picks += [F.max(F.when(p == lo, v)).alias(f"_lo{j}"), F.max(F.when(p == hi, v)).alias(f"_hi{j}")]
+    picked = ranked.groupBy(group).agg(F.max("_gn").alias("_gn"), *picks)
+    edges = []
     for j in range(bins + 1):
-        wanted = wanted | (p == F.floor(F.lit(j) * n1 / bins)) | (p == F.ceil(F.lit(j) * n1 / bins))
-    picked = (ranked.where(wanted)
-              .groupBy(group).agg(F.first("_gn").alias("_gn"),
-                                  F.collect_list(F.struct(p.alias("p"), F.col(value).cast("double").alias("v")))
-                                  .alias("_pts"))
-              .collect())
-    rows = []
-    for r in picked:
-        n = int(r["_gn"])
-        at = {int(s["p"]): float(s["v"]) for s in r["_pts"]}
-        if n < 2:
-            rows.append((r[group], False, *([None] * (bins - 1))))
-            continue
-        edges = []
-        for j in range(bins + 1):
-            pos = Fraction(j * (n - 1), bins)
-            lo, hi = _m.floor(pos), _m.ceil(pos)
-            edges.append(at[lo] if lo == hi else lerp(at[lo], at[hi], float(pos - lo)))
-        ok = all(a < b for a, b in zip(edges, edges[1:]))
-        rows.append((r[group], ok, *edges[1:-1]))
-    schema = T.StructType([df.schema[group], T.StructField("_ok", T.BooleanType())]
-                          + [T.StructField(f"_e{j}", T.DoubleType()) for j in range(1, bins)])
-    return df.sparkSession.createDataFrame(rows, schema)
+        t = F.expr(f"CAST(({j} * (_gn - 1)) % {bins} AS DOUBLE) / {bins}")
+        edges.append(_interpolate(F.col(f"_lo{j}"), F.col(f"_hi{j}"), t))
+    increasing = F.lit(True)
+    for a, b in zip(edges, edges[1:]):
+        increasing = increasing & (a < b)
+    ok = (F.col("_gn") >= 2) & F.coalesce(increasing, F.lit(False))
+    return picked.select(group, ok.alias("_ok"),
+                         *[F.when(F.col("_gn") >= 2, edges[j]).alias(f"_e{j}") for j in range(1, bins)])
 
 
 def score_rfm_grouped(customers: DataFrame, group: str, key: str = "customer_id", bins: int = 5,
@@ -143,7 +145,9 @@ def score_rfm_grouped(customers: DataFrame, group: str, key: str = "customer_id"
 
     r_edges, m_edges = edges("recency", "r"), edges("monetary", "m")
     ranked = _rank_within_groups(customers, group, ["frequency", key], "_fr")
-    scored = (ranked.join(F.broadcast(r_edges), group).join(F.broadcast(m_edges), group)
+    # One row per group on the right: adaptive execution broadcasts these
+    # when small (the usual case) and shuffles otherwise.
+    scored = (ranked.join(r_edges, group).join(m_edges, group)
               .withColumn("_ok", F.col("_ok_r") & F.col("_ok_m") & (F.col("_gn") >= 2)))
     if drop_failed:
         scored = scored.where(F.col("_ok"))

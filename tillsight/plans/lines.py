@@ -141,7 +141,7 @@ def approx_customer_counts(spark: SparkSession, source_dir: str, rsd: float = 0.
     exact = (lines.where(F.col("country").isin(small) & F.col("customer_id").isNotNull())
              .groupBy("country", "customer_id").agg(F.count(F.lit(1)).alias("_n"))
              .groupBy("country").agg(F.count(F.lit(1)).alias("_exact")))
-    return (sketch.join(F.broadcast(exact), "country", "left")
+    return (sketch.join(exact, "country", "left")
             .select("country", "lines", "guest_lines",
                     F.when(F.col("country").isin(small), F.coalesce(F.col("_exact"), F.lit(0)))
                     .otherwise(F.col("_approx")).cast("double").alias("customers")))

@@ -358,3 +358,30 @@ def customer_value_profile(spark: SparkSession, source_dir: str,
     if profile_path:
         profile = upsert_table(spark, profile, profile_path, ["customer_id"])
     return profile
+
+
+def clv_by_country(spark: SparkSession, source_dir: str, months: int = 3) -> DataFrame:
+    """Predicted CLV and value-tier mix per country, from one fit over all
+    countries, so markets are compared under the same models.
+
+    A customer counts towards the country of their latest model line.  The
+    scored table and the customer countries both have one row per customer,
+    so they meet in one join on ``customer_id``; the result has one row per
+    country."""
+    from tillsight.operators.customers import customer_country
+    from tillsight.operators.scoring import VALUE_TIERS
+
+    lines = read_invoice_lines(spark, source_dir)
+    table, _ = predict_from_lines(lines, months=months)
+    countries = customer_country(model_lines(lines))
+    tier_counts = [F.count_if(F.col("segment") == F.lit(t)).cast("long").alias(f"tier_{t.lower()}")
+                   for t in reversed(VALUE_TIERS)]
+    return (table.select("customer_id", "clv", "purchases_12w", "expected_order_value", "segment")
+            .join(countries, "customer_id")
+            .groupBy("country")
+            .agg(F.count(F.lit(1)).cast("long").alias("customers"),
+                 F.sum("clv").alias("clv_sum"), F.avg("clv").alias("clv_mean"),
+                 F.avg("purchases_12w").alias("purchases_12w_mean"),
+                 F.avg("expected_order_value").alias("expected_order_value_mean"),
+                 *tier_counts)
+            .withColumn("top_tier_share", F.col("tier_a") / F.col("customers")))

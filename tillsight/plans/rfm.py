@@ -15,7 +15,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tillsight.operators.cleaning import sale_lines
-from tillsight.operators.customers import rfm_metrics
+from tillsight.operators.customers import customer_country, rfm_metrics
 from tillsight.operators.quantiles import bin_by_edges
 from tillsight.operators.scoring import score_rfm
 from tillsight.sources.sinks import export_csv, write_table
@@ -164,22 +164,13 @@ def approx_rfm_scores(spark: SparkSession, source_dir: str, accuracy: int = 10_0
                     "frequency_score", "monetary_score", "rfm_code", "segment"))
 
 
-def _customer_country(clean: DataFrame) -> DataFrame:
-    """Country of each customer's latest line; ties to the smallest country."""
-    per_country = clean.groupBy("customer_id", "country").agg(F.max("invoice_date").alias("_last"))
-    best = per_country.groupBy("customer_id").agg(F.max("_last").alias("_best"))
-    return (per_country.join(best, "customer_id")
-            .where(F.col("_last") == F.col("_best"))
-            .groupBy("customer_id").agg(F.min("country").alias("country")))
-
-
 def country_rfm_segmentation(spark: SparkSession, source_dir: str, analysis_date=None) -> DataFrame:
     """RFM scores and segments computed within each customer's country."""
     from tillsight.operators.scoring import score_rfm_grouped
 
     clean = sale_lines(read_invoice_lines(spark, source_dir))
     metrics = rfm_metrics(clean, analysis_date).where(F.col("monetary") > 0)
-    customers = (metrics.join(_customer_country(clean), "customer_id")
+    customers = (metrics.join(customer_country(clean), "customer_id")
                  .persist(StorageLevel.MEMORY_AND_DISK))
     return score_rfm_grouped(customers, "country")
 
@@ -259,3 +250,33 @@ def monthly_rfm_snapshots(spark: SparkSession, source_dir: str,
         write_table(result, table_path, partition_by=["snapshot_date"])
         result = spark.read.parquet(table_path)
     return result
+
+
+def segment_transitions(snapshots: DataFrame) -> DataFrame:
+    """Moves between the RFM segments of consecutive monthly snapshots.
+
+    ``snapshots`` has one row per (snapshot_date, customer_id) with a
+    ``segment``.  Each customer's next snapshot comes from a window by
+    customer ordered by date (at most one row per month of history per
+    customer, so no window partition grows with the data); a pair counts only
+    when the next snapshot is exactly one month later.  Shares are of the
+    customers in the starting segment at the starting snapshot who also
+    appear in the next one.
+    """
+    w = Window.partitionBy("customer_id").orderBy("snapshot_date")
+    pairs = (snapshots.select("customer_id", "snapshot_date", F.col("segment").alias("segment_from"),
+                              F.lead("snapshot_date").over(w).alias("next_snapshot_date"),
+                              F.lead("segment").over(w).alias("segment_to"))
+             .where(F.col("next_snapshot_date")
+                    == F.add_months(F.col("snapshot_date"), 1).cast("timestamp_ntz")))
+    counts = (pairs.groupBy("snapshot_date", "next_snapshot_date", "segment_from", "segment_to")
+              .agg(F.count(F.lit(1)).cast("long").alias("customers")))
+    # One row per (month, segment pair): small enough for a window per
+    # starting segment.
+    start = Window.partitionBy("snapshot_date", "segment_from")
+    return counts.withColumn("share", F.col("customers") / F.sum("customers").over(start))
+
+
+def segment_transition_matrix_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Segment moves between every pair of consecutive monthly snapshots."""
+    return segment_transitions(monthly_rfm_snapshots(spark, source_dir))
