@@ -14,7 +14,7 @@ from tillsight.functions.models import (
     expected_order_value,
     expected_purchases,
 )
-from tillsight.operators.fitting import fit_purchase_model, fit_spend_model
+from tillsight.operators.fitting import fit_both_models, fit_purchase_model, fit_spend_model
 from tillsight.operators.lifetime import with_clv, with_expected_order_value
 
 PM = PurchaseModel(0.243, 4.414, 0.793, 2.426)
@@ -114,6 +114,18 @@ def test_spend_fit_is_a_minimum(synthetic_summary):
         assert _gg_objective(trial, x, m, 0.01) >= f0 - 1e-12
 
 
+def test_joint_fit_equals_separate_fits(synthetic_summary):
+    """Both searches share each round's aggregate but must not influence
+    each other, including after one of them has finished."""
+    df, _ = synthetic_summary
+    purchase, spend = fit_both_models(df)
+    alone_p, alone_s = fit_purchase_model(df), fit_spend_model(df)
+    for got, want in ((purchase, alone_p), (spend, alone_s)):
+        assert got.params == pytest.approx(want.params, rel=1e-12)
+        assert got.objective == pytest.approx(want.objective, rel=1e-12)
+        assert got.iterations == want.iterations
+
+
 def test_fit_rejects_span_beyond_age(spark):
     bad = spark.createDataFrame([(2, 10.0, 5.0)], "frequency long, span_weeks double, age_weeks double")
     with pytest.raises(ValueError):

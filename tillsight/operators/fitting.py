@@ -13,6 +13,8 @@ The customer table never leaves the cluster.  Each likelihood splits into
 Damped Newton steps on the log-parameters (with a Levenberg shift when the
 Hessian is not positive definite and a backtracking line search) need few
 iterations, so a fit costs a handful of jobs over the persisted summary.
+When both models are fitted to one summary, their searches advance in
+lockstep and share each round's job.
 
 Objective (per customer mean, penalised): ``-mean(ln L) + lam * sum(theta^2)``.
 The purchase model is fitted on time divided by the largest age ``S``; the
@@ -50,14 +52,16 @@ class FitResult:
 LINE_SEARCH_STEPS = (1.0, 0.5, 0.25, 0.0625)
 
 
-def _newton(evaluate_many, phi0: np.ndarray, max_iter: int = 100, tol: float = 1e-10):
-    """Minimise f(phi) given evaluate_many([phi, ...]) -> [(f, grad, hess)].
+def _newton_search(phi0: np.ndarray, max_iter: int = 100, tol: float = 1e-10):
+    """Damped Newton minimisation as a generator.
 
-    Each iteration evaluates the Newton point and a few shorter steps in a
-    single job and keeps the longest step that passes the Armijo test.
+    It yields lists of points and is sent back ``[(f, grad, hess), ...]`` for
+    them; it returns ``(phi, f, grad, iterations, converged)``.  Each
+    iteration asks for the Newton point and a few shorter steps at once and
+    keeps the longest step that passes the Armijo test.
     """
     phi = np.array(phi0, dtype=float)
-    f, g, H = evaluate_many([phi])[0]
+    f, g, H = (yield [phi])[0]
     it = 0
     converged = False
     for it in range(1, max_iter + 1):
@@ -82,7 +86,7 @@ def _newton(evaluate_many, phi0: np.ndarray, max_iter: int = 100, tol: float = 1
         for _ in range(6):
             steps = [scale * s for s in LINE_SEARCH_STEPS]
             trials = [np.clip(phi + s * step, *LOG_BOUNDS) for s in steps]
-            results = evaluate_many(trials)
+            results = yield trials
             for s, trial, (ft, gt, Ht) in zip(steps, trials, results):
                 if np.isfinite(ft) and ft <= f + 1e-4 * s * slope:
                     accepted = (trial, ft, gt, Ht)
@@ -101,6 +105,58 @@ def _newton(evaluate_many, phi0: np.ndarray, max_iter: int = 100, tol: float = 1
     return phi, f, g, it, converged
 
 
+def _run_in_lockstep(data: DataFrame, problems: list, max_iter: int) -> list[FitResult]:
+    """Run one Newton search per problem over the same rows.
+
+    Every round gathers the points all unfinished searches ask for and
+    evaluates them in a single aggregate over ``data``, so fitting several
+    models costs as many jobs as the slowest search needs, not their sum.
+    """
+    searches = [_newton_search(np.full(p.size, 0.1), max_iter) for p in problems]
+    asked = [next(s) for s in searches]
+    done: list = [None] * len(problems)
+    while any(a is not None for a in asked):
+        answers = _evaluate_round(data, problems, asked)
+        for i, search in enumerate(searches):
+            if asked[i] is None:
+                continue
+            try:
+                asked[i] = search.send(answers[i])
+            except StopIteration as stop:
+                done[i] = problems[i].result(*stop.value)
+                asked[i] = None
+    return done
+
+
+def _evaluate_round(data: DataFrame, problems: list, asked: list) -> list:
+    """Objective, gradient and Hessian for every asked point of every problem.
+
+    Candidate ``k`` of every problem rides in the same struct; a problem with
+    fewer candidates gets nulls there, and its sums for that ``k`` are not
+    read.  Each customer row is repeated once per ``k`` by exploding one
+    constant array, which Spark folds into a single literal object, so the
+    generated code is the same in every round and is compiled once.
+    """
+    thetas = [[np.exp(phi) for phi in points] if points is not None else [] for points in asked]
+    width = max(len(t) for t in thetas)
+    candidates = []
+    for k in range(width):
+        fields = [F.lit(k).alias("_k")]
+        for problem, ts in zip(problems, thetas):
+            values = problem.row_params(ts[k]) if k < len(ts) else [None] * len(problem.params)
+            fields += [F.lit(None if v is None else float(v)).cast("double").alias(name)
+                       for name, v in zip(problem.params, values)]
+        candidates.append(F.struct(*fields))
+    d = data.select("*", F.inline(F.array(*candidates)))
+    active = [p for p, ts in zip(problems, thetas) if ts]
+    for problem in active:
+        d = problem.prepare(d)
+    aggs = [F.expr(e) for problem in active for e in problem.aggs]
+    rows = {r["_k"]: r.asDict() for r in d.groupBy("_k").agg(*aggs).collect()}
+    return [[problem.objective(t, rows[k]) for k, t in enumerate(ts)] if ts else None
+            for problem, ts in zip(problems, thetas)]
+
+
 def _histogram(df: DataFrame, x: str) -> tuple[np.ndarray, np.ndarray]:
     rows = df.groupBy(x).count().collect()
     xs = np.array([float(r[0]) for r in rows])
@@ -112,24 +168,11 @@ def _histogram(df: DataFrame, x: str) -> tuple[np.ndarray, np.ndarray]:
 # BG/NBD
 # ---------------------------------------------------------------------------
 
-def _with_params(data: DataFrame, names: list[str], points) -> DataFrame:
-    """Pair each customer row with every candidate parameter vector (a handful
-    per iteration) so that one grouped aggregate evaluates all of them.
-
-    The candidates are one constant array that Spark folds into a single
-    literal and hands to the generated code as an object, so the code is the
-    same in every iteration and is compiled once."""
-    candidates = F.array(*[
-        F.struct(F.lit(k).alias("_k"), *[F.lit(float(v)).alias(n) for n, v in zip(names, point)])
-        for k, point in enumerate(points)])
-    return data.select("*", F.inline(candidates))
-
-
 # Per-customer part of the BG/NBD log-likelihood (the log-sum-exp term) and
 # its first and second derivatives in (r, alpha, a, b), as SQL expressions
 # evaluated in stages so each expression stays small.
 _BGNBD_STAGES = [
-    ["_k", "_x", "_pa",
+    ["*",
      "_pr + _x AS rx",
      "_pal + _T AS alpha_T",
      "CASE WHEN _x > 0 THEN _pal + _tx ELSE 1.0 END AS alpha_tx",
@@ -159,51 +202,53 @@ _BGNBD_AGGS = ["sum(h) AS h", "sum(wA * dA0 + wB * dB0) AS g0", "sum(wA * dA1 +
     for i in range(4) for j in range(i, 4)]
 
 
-def _bgnbd_sums(data: DataFrame, thetas) -> list[dict]:
-    """Sums of the log-sum-exp term, gradient and Hessian for each candidate."""
-    d = _with_params(data, ["_pr", "_pal", "_pa", "_pb"], thetas)
-    for stage in _BGNBD_STAGES:
-        d = d.selectExpr(*stage)
-    rows = {r["_k"]: r.asDict() for r in d.groupBy("_k").agg(*[F.expr(e) for e in _BGNBD_AGGS]).collect()}
-    return [rows[k] for k in range(len(thetas))]
-
-
-def fit_purchase_model(summary: DataFrame, x: str = "frequency", tx: str = "span_weeks",
-                       T: str = "age_weeks", penalizer: float = 0.01,
-                       max_iter: int = 100) -> FitResult:
-    """Fit BG/NBD (r, alpha, a, b) by penalised maximum likelihood.
-
-    ``summary`` should be persisted; it is read once per iteration.  Fails on
-    ``tx > T``, negative ``tx`` or negative ``x``.
-    """
-    base = summary.select(F.col(x).cast("double").alias("_x"), F.col(tx).cast("double").alias("_tx"),
-                          F.col(T).cast("double").alias("_T"))
-    check = base.agg(F.count(F.lit(1)).alias("n"), F.max("_T").alias("S"),
-                     F.count_if(F.col("_tx") > F.col("_T")).alias("bad_span"),
-                     F.count_if(F.col("_tx") < 0).alias("neg_span"),
-                     F.count_if(F.col("_x") < 0).alias("neg_x"),
-                     F.count_if(F.col("_x").isNull() | F.col("_tx").isNull() | F.col("_T").isNull())
-                     .alias("nulls")).first()
-    n = int(check["n"])
-    if n == 0:
-        raise ValueError("cannot fit the purchase model on an empty summary")
-    if check["bad_span"] or check["neg_span"] or check["neg_x"] or check["nulls"]:
-        raise ValueError(
-            f"invalid lifetime summary: {check['bad_span']} rows with span > age, "
-            f"{check['neg_span']} with negative span, {check['neg_x']} with negative "
-            f"frequency, {check['nulls']} with nulls")
-    S = float(check["S"])
-    if not S > 0:
-        raise ValueError("the largest customer age must be positive")
-    data = base.select("_x", (F.col("_tx") / S).alias("_tx"), (F.col("_T") / S).alias("_T"))
-    xs, ns = _histogram(base, "_x")
-    N = float(n)
-
-    def evaluate_many(phis):
-        thetas = [np.exp(phi) for phi in phis]
-        return [_bgnbd_objective(theta, s) for theta, s in zip(thetas, _bgnbd_sums(data, thetas))]
-
-    def _bgnbd_objective(theta, s):
+class _PurchaseProblem:
+    """BG/NBD terms over rows with ``_x`` and time columns scaled by ``S``."""
+
+    size = 4
+    params = ["_pr", "_pal", "_pa", "_pb"]
+    aggs = _BGNBD_AGGS
+
+    @staticmethod
+    def row_params(theta):
+        return list(theta)
+
+    def __init__(self, summary: DataFrame, x: str, tx: str, T: str, penalizer: float):
+        base = summary.select(F.col(x).cast("double").alias("_x"), F.col(tx).cast("double").alias("_tx"),
+                              F.col(T).cast("double").alias("_T"))
+        check = base.agg(F.count(F.lit(1)).alias("n"), F.max("_T").alias("S"),
+                         F.count_if(F.col("_tx") > F.col("_T")).alias("bad_span"),
+                         F.count_if(F.col("_tx") < 0).alias("neg_span"),
+                         F.count_if(F.col("_x") < 0).alias("neg_x"),
+                         F.count_if(F.col("_x").isNull() | F.col("_tx").isNull() | F.col("_T").isNull())
+                         .alias("nulls")).first()
+        n = int(check["n"])
+        if n == 0:
+            raise ValueError("cannot fit the purchase model on an empty summary")
+        if check["bad_span"] or check["neg_span"] or check["neg_x"] or check["nulls"]:
+            raise ValueError(
+                f"invalid lifetime summary: {check['bad_span']} rows with span > age, "
+                f"{check['neg_span']} with negative span, {check['neg_x']} with negative "
+                f"frequency, {check['nulls']} with nulls")
+        self.S = float(check["S"])
+        if not self.S > 0:
+            raise ValueError("the largest customer age must be positive")
+        self.n = n
+        self.N = float(n)
+        self.penalizer = penalizer
+        self.xs, self.ns = _histogram(base, "_x")
+        self.columns = [F.col(x).cast("double").alias("_x"),
+                        (F.col(tx).cast("double") / self.S).alias("_tx"),
+                        (F.col(T).cast("double") / self.S).alias("_T")]
+
+    @staticmethod
+    def prepare(d: DataFrame) -> DataFrame:
+        for stage in _BGNBD_STAGES:
+            d = d.selectExpr(*stage)
+        return d
+
+    def objective(self, theta, s):
+        xs, ns, N, penalizer = self.xs, self.ns, self.N, self.penalizer
         r, al, a, b = theta
         hist = float(np.sum(ns * (lgamma(r + xs) - lgamma(r) + lgamma(b + xs) - lgamma(b)
                                   + lgamma(a + b) - lgamma(a + b + xs))))
@@ -235,10 +280,22 @@ def fit_purchase_model(summary: DataFrame, x: str = "frequency", tx: str = "span
         H_phi = np.outer(theta, theta) * H_theta + np.diag(g_phi)
         return f, g_phi, H_phi
 
-    phi, f, g, it, ok = _newton(evaluate_many, np.full(4, 0.1), max_iter=max_iter)
-    r, al, a, b = np.exp(phi)
-    return FitResult((float(r), float(al * S), float(a), float(b)), float(f), n, it, ok,
-                     float(np.max(np.abs(g))))
+    def result(self, phi, f, g, it, ok) -> FitResult:
+        r, al, a, b = np.exp(phi)
+        return FitResult((float(r), float(al * self.S), float(a), float(b)), float(f), self.n, it, ok,
+                         float(np.max(np.abs(g))))
+
+
+def fit_purchase_model(summary: DataFrame, x: str = "frequency", tx: str = "span_weeks",
+                       T: str = "age_weeks", penalizer: float = 0.01,
+                       max_iter: int = 100) -> FitResult:
+    """Fit BG/NBD (r, alpha, a, b) by penalised maximum likelihood.
+
+    ``summary`` should be persisted; it is read once per iteration.  Fails on
+    ``tx > T``, negative ``tx`` or negative ``x``.
+    """
+    problem = _PurchaseProblem(summary, x, tx, T, penalizer)
+    return _run_in_lockstep(summary.select(*problem.columns), [problem], max_iter)[0]
 
 
 def purchase_model(result: FitResult) -> PurchaseModel:
@@ -254,36 +311,46 @@ _GG_AGGS = ["sum(_x * ln(vm)) AS A", "sum(ln(vm)) AS B", "sum(_x / vm) AS A1",
             "sum(1.0 / vm) AS B1", "sum(_x / (vm * vm)) AS A2", "sum(1.0 / (vm * vm)) AS B2"]
 
 
-def fit_spend_model(summary: DataFrame, x: str = "frequency", m: str = "monetary",
-                    penalizer: float = 0.01, max_iter: int = 100) -> FitResult:
-    """Fit Gamma-Gamma (p, q, v) by penalised maximum likelihood (no
-    rescaling).  Fails on ``m <= 0`` or ``x < 1``."""
-    data = summary.select(F.col(x).cast("double").alias("_x"), F.col(m).cast("double").alias("_m"))
-    stats = data.agg(F.count(F.lit(1)).alias("n"),
-                     F.count_if((F.col("_m") <= 0) | F.col("_m").isNull()).alias("bad_m"),
-                     F.count_if((F.col("_x") < 1) | F.col("_x").isNull()).alias("bad_x"),
-                     F.sum(F.col("_x") * F.log("_m")).alias("xlnm"),
-                     F.sum(F.log("_m")).alias("lnm"),
-                     F.sum(F.col("_x") * F.log("_x")).alias("xlnx")).first()
-    n = int(stats["n"])
-    if n == 0:
-        raise ValueError("cannot fit the spend model on an empty summary")
-    if stats["bad_m"] or stats["bad_x"]:
-        raise ValueError(f"invalid spend summary: {stats['bad_m']} rows with monetary <= 0, "
-                         f"{stats['bad_x']} with frequency < 1")
-    xs, ns = _histogram(data, "_x")
-    N = float(n)
-    const = float(stats["xlnm"]) + float(stats["xlnx"])
-    lnm = float(stats["lnm"])
-
-    def evaluate_many(phis):
-        thetas = [np.exp(phi) for phi in phis]
-        d = _with_params(data, ["_pv"], [[t[2]] for t in thetas]).selectExpr(
-            "_k", "_x", "_pv + _x * _m AS vm")
-        got = {r["_k"]: r for r in d.groupBy("_k").agg(*[F.expr(e) for e in _GG_AGGS]).collect()}
-        return [_gg_objective(theta, got[k]) for k, theta in enumerate(thetas)]
-
-    def _gg_objective(theta, s):
+class _SpendProblem:
+    """Gamma-Gamma terms over rows with ``_x`` and ``_m``."""
+
+    size = 3
+    # Only v enters the per-customer terms.
+    params = ["_pv"]
+    aggs = _GG_AGGS
+
+    @staticmethod
+    def row_params(theta):
+        return [theta[2]]
+
+    def __init__(self, summary: DataFrame, x: str, m: str, penalizer: float):
+        data = summary.select(F.col(x).cast("double").alias("_x"), F.col(m).cast("double").alias("_m"))
+        stats = data.agg(F.count(F.lit(1)).alias("n"),
+                         F.count_if((F.col("_m") <= 0) | F.col("_m").isNull()).alias("bad_m"),
+                         F.count_if((F.col("_x") < 1) | F.col("_x").isNull()).alias("bad_x"),
+                         F.sum(F.col("_x") * F.log("_m")).alias("xlnm"),
+                         F.sum(F.log("_m")).alias("lnm"),
+                         F.sum(F.col("_x") * F.log("_x")).alias("xlnx")).first()
+        n = int(stats["n"])
+        if n == 0:
+            raise ValueError("cannot fit the spend model on an empty summary")
+        if stats["bad_m"] or stats["bad_x"]:
+            raise ValueError(f"invalid spend summary: {stats['bad_m']} rows with monetary <= 0, "
+                             f"{stats['bad_x']} with frequency < 1")
+        self.n = n
+        self.N = float(n)
+        self.penalizer = penalizer
+        self.xs, self.ns = _histogram(data, "_x")
+        self.const = float(stats["xlnm"]) + float(stats["xlnx"])
+        self.lnm = float(stats["lnm"])
+        self.columns = [F.col(x).cast("double").alias("_x"), F.col(m).cast("double").alias("_m")]
+
+    @staticmethod
+    def prepare(d: DataFrame) -> DataFrame:
+        return d.withColumn("vm", F.col("_pv") + F.col("_x") * F.col("_m"))
+
+    def objective(self, theta, s):
+        xs, ns, N, penalizer, const, lnm = self.xs, self.ns, self.N, self.penalizer, self.const, self.lnm
         p, q, v = (float(t) for t in theta)
         px = p * xs
         ll = (float(np.sum(ns * (lgamma(px + q) - lgamma(px)))) - N * math.lgamma(q)
@@ -307,9 +374,31 @@ def fit_spend_model(summary: DataFrame, x: str = "frequency", m: str = "monetary
         H_phi = np.outer(theta, theta) * H_theta + np.diag(g_phi)
         return f, g_phi, H_phi
 
-    phi, f, g, it, ok = _newton(evaluate_many, np.full(3, 0.1), max_iter=max_iter)
-    p, q, v = np.exp(phi)
-    return FitResult((float(p), float(q), float(v)), float(f), n, it, ok, float(np.max(np.abs(g))))
+    def result(self, phi, f, g, it, ok) -> FitResult:
+        p, q, v = np.exp(phi)
+        return FitResult((float(p), float(q), float(v)), float(f), self.n, it, ok,
+                         float(np.max(np.abs(g))))
+
+
+def fit_spend_model(summary: DataFrame, x: str = "frequency", m: str = "monetary",
+                    penalizer: float = 0.01, max_iter: int = 100) -> FitResult:
+    """Fit Gamma-Gamma (p, q, v) by penalised maximum likelihood (no
+    rescaling).  Fails on ``m <= 0`` or ``x < 1``."""
+    problem = _SpendProblem(summary, x, m, penalizer)
+    return _run_in_lockstep(summary.select(*problem.columns), [problem], max_iter)[0]
+
+
+def fit_both_models(summary: DataFrame, x: str = "frequency", tx: str = "span_weeks",
+                    T: str = "age_weeks", m: str = "monetary", penalizer: float = 0.01,
+                    max_iter: int = 100) -> tuple[FitResult, FitResult]:
+    """Fit BG/NBD and Gamma-Gamma to the same summary together: each Newton
+    round of both fits is one aggregate over the summary.  The results equal
+    those of ``fit_purchase_model`` and ``fit_spend_model`` run apart."""
+    purchase = _PurchaseProblem(summary, x, tx, T, penalizer)
+    spend = _SpendProblem(summary, x, m, penalizer)
+    data = summary.select(*purchase.columns, F.col(m).cast("double").alias("_m"))
+    fits = _run_in_lockstep(data, [purchase, spend], max_iter)
+    return fits[0], fits[1]
 
 
 def spend_model(result: FitResult) -> SpendModel:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.dates import elapsed_days, whole_weeks
 from tillsight.operators.customers import default_analysis_date
-from tillsight.operators.fitting import fit_purchase_model, fit_spend_model
+from tillsight.operators.fitting import fit_both_models
 from tillsight.operators.lifetime import with_clv, with_expected_order_value, with_expected_purchases
 from tillsight.operators.outliers import cap_to_limits, outlier_limits
 from tillsight.operators.profiling import describe_columns
@@ -119,7 +119,7 @@ def omnichannel_lifetime_summary(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def _fit(summary: DataFrame) -> FittedModels:
-    return FittedModels(fit_purchase_model(summary), fit_spend_model(summary))
+    return FittedModels(*fit_both_models(summary))
 
 
 def scored(spark: SparkSession, source_dir: str, months: int = 6, tier_by: str = "purchases_24w",

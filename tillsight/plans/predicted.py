@@ -20,6 +20,7 @@ from tillsight.operators.cleaning import model_lines
 from tillsight.operators.customers import lifetime_summary
 from tillsight.operators.fitting import (
     FitResult,
+    fit_both_models,
     fit_purchase_model,
     fit_spend_model,
     purchase_model,
@@ -72,8 +73,7 @@ def persisted_summary(capped_lines: DataFrame, analysis_date=None) -> DataFrame:
 
 
 def fit_models(summary: DataFrame, penalizer: float = 0.01) -> FittedModels:
-    return FittedModels(fit_purchase_model(summary, penalizer=penalizer),
-                        fit_spend_model(summary, penalizer=penalizer))
+    return FittedModels(*fit_both_models(summary, penalizer=penalizer))
 
 
 def score_summary(summary: DataFrame, models: FittedModels, months: int = 3,
