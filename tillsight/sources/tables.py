@@ -1,6 +1,8 @@
-"""Parquet readers with declared schemas.
+"""Table readers with declared schemas.
 
-Tables live as ``<source_dir>/<name>.parquet``.  Readers declare the schema,
+Tables live as ``<source_dir>/<name>.parquet``, or as ``<name>.csv`` (a file
+or a folder of part files, with a header row) for extracts delivered as
+text.  Parquet is used when present.  Readers declare the schema,
 normalise NaN to null in floating columns (Spark treats ``NaN > 0`` as true,
 which would let NaN prices through the positivity filters) and otherwise leave
 projection and filter pushdown to Catalyst.
@@ -8,6 +10,7 @@ projection and filter pushdown to Catalyst.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,8 +18,12 @@ from pyspark.sql import types as T
 from tillsight.schemas import SCHEMAS
 
 
-def table_path(source_dir: str, name: str) -> str:
-    return f"{source_dir.rstrip('/')}/{name}.parquet"
+def table_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
+    return f"{source_dir.rstrip('/')}/{name}.{fmt}"
+
+
+# Timestamps in text extracts: ISO date and time, seconds optional.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm[:ss]"
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
@@ -32,10 +39,36 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a text extract of one of the known flat tables.
+
+    The header row is skipped and columns are taken by position with the
+    declared types.  A value that does not parse becomes null, as a missing
+    value would, instead of failing the whole read; the jobs' positivity and
+    order-count filters then leave such rows out of the analyses."""
+    schema = SCHEMAS[name]
+    if any(isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)) for f in schema.fields):
+        raise ValueError(f"table {name!r} has nested columns and cannot be read from CSV")
+    # Spaces inside values are data (product texts vary by a trailing space).
+    # Records stay one per line, so large files split across tasks.
+    return (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
+            .csv(path))
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one of the known tables with its declared schema, NaN as null."""
+    """Read one of the known tables with its declared schema, NaN as null:
+    ``<name>.parquet`` when present, else ``<name>.csv``."""
     schema = SCHEMAS[name]
-    return nan_to_null(spark.read.schema(schema).parquet(table_path(source_dir, name)))
+    try:
+        df = spark.read.schema(schema).parquet(table_path(source_dir, name))
+    except AnalysisException as parquet_error:
+        try:
+            df = read_csv_table(spark, table_path(source_dir, name, "csv"), name)
+        except AnalysisException:
+            raise parquet_error from None
+    return nan_to_null(df)
 
 
 def read_invoice_lines(spark: SparkSession, source_dir: str) -> DataFrame:
