@@ -9,11 +9,18 @@ from tillsight.session import work_path
 
 
 def _csv_rows(folder):
-    rows = []
+    """Header and data rows of a CSV export folder; every part file must
+    start with the same header."""
+    header, rows = None, []
     for part in sorted(glob.glob(f"{folder.replace('file:', '')}/part-*.csv")):
         with open(part, newline="") as fh:
-            rows += list(csv.reader(fh))
-    return rows
+            lines = list(csv.reader(fh))
+        if not lines:
+            continue
+        assert header is None or lines[0] == header
+        header = lines[0]
+        rows += lines[1:]
+    return [header, *rows] if header else []
 
 
 def test_segment_table_and_audience(spark, sf0001):

@@ -173,7 +173,7 @@ def omnichannel_segment_audience(spark: SparkSession, source_dir: str, tier: str
     table, _, _ = scored(spark, source_dir)
     ids = table.where(F.col("segment") == F.lit(tier)).select("master_id")
     if csv_path:
-        export_csv(ids, csv_path, single_file=True)
+        export_csv(ids, csv_path)
     return ids
 
 

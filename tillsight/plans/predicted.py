@@ -249,7 +249,7 @@ def tier_audience_export(spark: SparkSession, source_dir: str, tier: str = "A",
     table, _ = predict_from_lines(read_invoice_lines(spark, source_dir))
     ids = table.where(F.col("segment") == F.lit(tier)).select("customer_id", "clv")
     if csv_path:
-        export_csv(ids, csv_path, single_file=True)
+        export_csv(ids, csv_path)
     return ids
 
 

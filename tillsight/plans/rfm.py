@@ -46,7 +46,7 @@ def rfm_segmentation(spark: SparkSession, source_dir: str, analysis_date=None,
         write_table(result.repartition("customer_id"), table_path)
         result = spark.read.parquet(table_path)
     if audience_path:
-        export_csv(segment_audience(result, audience_segment), audience_path, single_file=True)
+        export_csv(segment_audience(result, audience_segment), audience_path)
     return result
 
 
@@ -67,7 +67,7 @@ def export_segment_audience(spark: SparkSession, source_dir: str, segment: str =
     ids = segment_audience(rfm_segmentation(spark, source_dir), segment).select(
         F.col("customer_id").cast("long"))
     if csv_path:
-        export_csv(ids, csv_path, single_file=True)
+        export_csv(ids, csv_path)
     return ids
 
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def export_csv(df: DataFrame, path: str, *, single_file: bool = False) -> str:
-    """Write ``df`` as CSV with a header.  Written in parallel by default; an
-    audience list can ask for ``single_file`` (one small task)."""
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+def export_csv(df: DataFrame, path: str) -> str:
+    """Write ``df`` as CSV into the folder ``path``: one part file per task,
+    each starting with the header row.  An audience can hold a large share of
+    all customers, so it is never funnelled through one task; readers of the
+    export take every ``part-*.csv`` file in the folder."""
+    df.write.mode("overwrite").option("header", True).csv(path)
     return path
 
 
