@@ -9,7 +9,7 @@ different rows or any invalid row.  Rows repeated in full count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import parse_iso_date
@@ -50,23 +50,38 @@ def typed(df: DataFrame) -> DataFrame:
     return df.withColumns({c: parse_iso_date(c) for c in DATE_COLUMNS})
 
 
-def _checked(raw: DataFrame) -> DataFrame:
-    rows = raw.select(*CUSTOMER_COLUMNS).distinct()
-    per_id = Window.partitionBy("master_id")
-    return (rows.withColumn("_rows", F.count(F.lit(1)).over(per_id))
-            .withColumn("_problem", row_problem())
-            .withColumn("_any_problem", F.max(F.col("_problem").isNotNull().cast("int")).over(per_id)))
+def _distinct_rows(raw: DataFrame) -> DataFrame:
+    return raw.select(*CUSTOMER_COLUMNS).distinct()
+
+
+def _per_customer(rows: DataFrame) -> DataFrame:
+    """One row per master_id: its number of distinct rows, whether any is
+    invalid, and one of its rows (the only one when ``_rows`` is 1).
+
+    A hash aggregate (combined map-side), so a master_id with very many rows
+    never has to fit in one task, as a window by master_id would require."""
+    return rows.groupBy("master_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.max(row_problem().isNotNull().cast("int")).alias("_any_problem"),
+        F.first(F.struct(*CUSTOMER_COLUMNS[1:])).alias("_row"))
 
 
 def ingest_customers(raw: DataFrame) -> DataFrame:
     """One typed row per valid master_id."""
-    ok = _checked(raw).where((F.col("_rows") == 1) & (F.col("_any_problem") == 0))
+    ok = (_per_customer(_distinct_rows(raw))
+          .where((F.col("_rows") == 1) & (F.col("_any_problem") == 0))
+          .select("master_id", "_row.*"))
     return typed(ok.select(*CUSTOMER_COLUMNS))
 
 
 def quarantine_customers(raw: DataFrame) -> DataFrame:
     """Distinct rows of rejected master_ids with the first rule they break."""
-    bad = _checked(raw).where((F.col("_rows") > 1) | (F.col("_any_problem") == 1))
+    rows = _distinct_rows(raw)
+    rejected = (_per_customer(rows).where((F.col("_rows") > 1) | (F.col("_any_problem") == 1))
+                .select("master_id", "_rows"))
+    # Rejected ids are few next to the rows; adaptive execution broadcasts
+    # them when small and splits a hot id otherwise.
+    bad = rows.join(rejected, "master_id").withColumn("_problem", row_problem())
     reason = (F.when(F.col("_rows") > 1, F.lit("conflicting rows for one customer"))
               .otherwise(F.coalesce(F.col("_problem"), F.lit("another row of this customer is invalid"))))
     return bad.select("master_id", "first_order_date", "last_order_date", *OMNI_MEASURES,
@@ -100,16 +115,21 @@ def apply_changes(state: DataFrame, updates: DataFrame) -> DataFrame:
         F.when(~is_delete, F.col("extracted_at")).alias("_upd"))
     current = state.select("master_id", *fields, F.col("_changed_at").alias("_t"),
                            F.col("_deleted").alias("_del"), F.col("updated_at").alias("_upd"))
-    per_id = Window.partitionBy("master_id")
-    top = (current.unionByName(changes)
-           .withColumn("_tmax", F.max("_t").over(per_id))
-           .where(F.col("_t").eqNullSafe(F.col("_tmax"))))
     row = F.struct(*fields, F.col("_upd").alias("_upd"))
-    decided = (top.groupBy("master_id")
-               .agg(F.max(F.col("_del").cast("int")).alias("_anydel"),
-                    F.count_distinct(F.when(~F.col("_del"), F.struct(*fields))).alias("_variants"),
-                    F.max("_tmax").alias("_tmax"),
-                    F.first(F.when(~F.col("_del"), row), ignorenulls=True).alias("_row")))
+    # First per (master_id, change time), then the latest time per master_id:
+    # two hash aggregates, so one master_id with very many changes is
+    # combined map-side rather than sorted in a single task.
+    per_time = (current.unionByName(changes)
+                .groupBy("master_id", "_t")
+                .agg(F.max(F.col("_del").cast("int")).alias("_anydel"),
+                     F.count_distinct(F.when(~F.col("_del"), F.struct(*fields))).alias("_variants"),
+                     F.first(F.when(~F.col("_del"), row), ignorenulls=True).alias("_row")))
+    # Structs order field by field: a known time beats none, then the later
+    # time wins; (master_id, _t) is unique here, so later fields never decide.
+    latest = F.max(F.struct(F.col("_t").isNotNull().alias("_known"), F.col("_t").alias("_tmax"),
+                            "_anydel", "_variants", "_row"))
+    decided = (per_time.groupBy("master_id").agg(latest.alias("_top"))
+               .select("master_id", "_top._tmax", "_top._anydel", "_top._variants", "_top._row"))
     if decided.where((F.col("_anydel") == 0) & (F.col("_variants") > 1)).limit(1).count():
         raise ValueError("two different upserts of one customer share the latest extract time")
     deleted = F.col("_anydel") == 1
