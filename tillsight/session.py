@@ -8,9 +8,15 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: adaptive execution (partition coalescing
 # and skew-join splitting), UTC wall clock, Arrow for the few pandas steps.
+# Shuffle partitions: set spark.sql.shuffle.partitions high enough for the
+# largest stage (about its input bytes / 128 MB); adaptive execution merges
+# the small partitions of the aggregated, per-customer stages, keeping at
+# least the cluster's default parallelism.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",

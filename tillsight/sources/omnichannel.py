@@ -122,15 +122,20 @@ def apply_changes(state: DataFrame, updates: DataFrame) -> DataFrame:
     per_time = (current.unionByName(changes)
                 .groupBy("master_id", "_t")
                 .agg(F.max(F.col("_del").cast("int")).alias("_anydel"),
-                     F.count_distinct(F.when(~F.col("_del"), F.struct(*fields))).alias("_variants"),
-                     F.first(F.when(~F.col("_del"), row), ignorenulls=True).alias("_row")))
+                     F.min(F.when(~F.col("_del"), F.struct(*fields))).alias("_lowest"),
+                     F.max(F.when(~F.col("_del"), F.struct(*fields))).alias("_highest"),
+                     F.first(F.when(~F.col("_del"), row), ignorenulls=True).alias("_row"))
+                # Upserts at one time disagree exactly when their smallest and
+                # largest rows differ; no distinct count is needed.
+                .withColumn("_conflict", ~F.col("_lowest").eqNullSafe(F.col("_highest")))
+                .drop("_lowest", "_highest"))
     # Structs order field by field: a known time beats none, then the later
     # time wins; (master_id, _t) is unique here, so later fields never decide.
     latest = F.max(F.struct(F.col("_t").isNotNull().alias("_known"), F.col("_t").alias("_tmax"),
-                            "_anydel", "_variants", "_row"))
+                            "_anydel", "_conflict", "_row"))
     decided = (per_time.groupBy("master_id").agg(latest.alias("_top"))
-               .select("master_id", "_top._tmax", "_top._anydel", "_top._variants", "_top._row"))
-    if decided.where((F.col("_anydel") == 0) & (F.col("_variants") > 1)).limit(1).count():
+               .select("master_id", "_top._tmax", "_top._anydel", "_top._conflict", "_top._row"))
+    if decided.where((F.col("_anydel") == 0) & F.col("_conflict")).limit(1).count():
         raise ValueError("two different upserts of one customer share the latest extract time")
     deleted = F.col("_anydel") == 1
     return decided.select(
