@@ -56,14 +56,15 @@ def _distinct_rows(raw: DataFrame) -> DataFrame:
 
 def _per_customer(rows: DataFrame) -> DataFrame:
     """One row per master_id: its number of distinct rows, whether any is
-    invalid, and one of its rows (the only one when ``_rows`` is 1).
+    invalid, and its largest row (the only one when ``_rows`` is 1; a max
+    rather than a first, so a recomputed task picks the same row).
 
     A hash aggregate (combined map-side), so a master_id with very many rows
     never has to fit in one task, as a window by master_id would require."""
     return rows.groupBy("master_id").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.max(row_problem().isNotNull().cast("int")).alias("_any_problem"),
-        F.first(F.struct(*CUSTOMER_COLUMNS[1:])).alias("_row"))
+        F.max(F.struct(*CUSTOMER_COLUMNS[1:])).alias("_row"))
 
 
 def ingest_customers(raw: DataFrame) -> DataFrame:
@@ -124,7 +125,7 @@ def apply_changes(state: DataFrame, updates: DataFrame) -> DataFrame:
                 .agg(F.max(F.col("_del").cast("int")).alias("_anydel"),
                      F.min(F.when(~F.col("_del"), F.struct(*fields))).alias("_lowest"),
                      F.max(F.when(~F.col("_del"), F.struct(*fields))).alias("_highest"),
-                     F.first(F.when(~F.col("_del"), row), ignorenulls=True).alias("_row"))
+                     F.max(F.when(~F.col("_del"), row)).alias("_row"))
                 # Upserts at one time disagree exactly when their smallest and
                 # largest rows differ; no distinct count is needed.
                 .withColumn("_conflict", ~F.col("_lowest").eqNullSafe(F.col("_highest")))
