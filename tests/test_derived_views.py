@@ -57,3 +57,17 @@ def test_segment_transitions_pair_consecutive_months(spark, sf0001):
     assert_frames_match(got, want, keys)
     shares = got.groupby(["snapshot_date", "segment_from"])["share"].sum()
     assert all(math.isclose(v, 1.0) for v in shares)
+
+
+def test_rfm_score_grid_matches_per_customer_table(spark, sf0001):
+    got = rfm.rfm_score_grid(spark, sf0001).toPandas()
+    table = rfm.rfm_segmentation(spark, sf0001).toPandas()
+    want = (table.groupby(["recency_score", "frequency_score", "segment"])
+            .agg(customers=("customer_id", "size"), monetary_sum=("monetary", "sum"),
+                 monetary_mean=("monetary", "mean"), recency_mean=("recency", "mean"),
+                 frequency_mean=("frequency", "mean"))
+            .reset_index())
+    assert_frames_match(got, want, ["recency_score", "frequency_score"], rel=1e-7)
+    assert got["customers"].sum() == len(table)
+    # Every cell maps to exactly one segment.
+    assert not got.duplicated(["recency_score", "frequency_score"]).any()

@@ -90,6 +90,17 @@ def segment_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
                               (F.col("monetary_sum") / total).alias("share"))
 
 
+def rfm_score_grid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers and spend in each (recency score, frequency score) cell,
+    with the segment the cell maps to: the five-by-five map behind the
+    segment names, showing how the customer base spreads over it."""
+    return (rfm_segmentation(spark, source_dir)
+            .groupBy("recency_score", "frequency_score", "segment")
+            .agg(F.count(F.lit(1)).cast("long").alias("customers"),
+                 F.sum("monetary").alias("monetary_sum"), F.avg("monetary").alias("monetary_mean"),
+                 F.avg("recency").alias("recency_mean"), F.avg("frequency").alias("frequency_mean")))
+
+
 def frequency_rank_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unique rank by (frequency, customer_id) and the frequency score."""
     from tillsight.operators.scoring import frequency_rank
