@@ -213,7 +213,8 @@ class _PurchaseProblem:
     def row_params(theta):
         return list(theta)
 
-    def __init__(self, summary: DataFrame, x: str, tx: str, T: str, penalizer: float):
+    def __init__(self, summary: DataFrame, x: str, tx: str, T: str, penalizer: float,
+                 histogram: tuple[np.ndarray, np.ndarray] | None = None):
         base = summary.select(F.col(x).cast("double").alias("_x"), F.col(tx).cast("double").alias("_tx"),
                               F.col(T).cast("double").alias("_T"))
         check = base.agg(F.count(F.lit(1)).alias("n"), F.max("_T").alias("S"),
@@ -236,7 +237,7 @@ class _PurchaseProblem:
         self.n = n
         self.N = float(n)
         self.penalizer = penalizer
-        self.xs, self.ns = _histogram(base, "_x")
+        self.xs, self.ns = histogram if histogram is not None else _histogram(base, "_x")
         self.columns = [F.col(x).cast("double").alias("_x"),
                         (F.col(tx).cast("double") / self.S).alias("_tx"),
                         (F.col(T).cast("double") / self.S).alias("_T")]
@@ -323,7 +324,8 @@ class _SpendProblem:
     def row_params(theta):
         return [theta[2]]
 
-    def __init__(self, summary: DataFrame, x: str, m: str, penalizer: float):
+    def __init__(self, summary: DataFrame, x: str, m: str, penalizer: float,
+                 histogram: tuple[np.ndarray, np.ndarray] | None = None):
         data = summary.select(F.col(x).cast("double").alias("_x"), F.col(m).cast("double").alias("_m"))
         stats = data.agg(F.count(F.lit(1)).alias("n"),
                          F.count_if((F.col("_m") <= 0) | F.col("_m").isNull()).alias("bad_m"),
@@ -340,7 +342,7 @@ class _SpendProblem:
         self.n = n
         self.N = float(n)
         self.penalizer = penalizer
-        self.xs, self.ns = _histogram(data, "_x")
+        self.xs, self.ns = histogram if histogram is not None else _histogram(data, "_x")
         self.const = float(stats["xlnm"]) + float(stats["xlnx"])
         self.lnm = float(stats["lnm"])
         self.columns = [F.col(x).cast("double").alias("_x"), F.col(m).cast("double").alias("_m")]
@@ -394,8 +396,10 @@ def fit_both_models(summary: DataFrame, x: str = "frequency", tx: str = "span_we
     """Fit BG/NBD and Gamma-Gamma to the same summary together: each Newton
     round of both fits is one aggregate over the summary.  The results equal
     those of ``fit_purchase_model`` and ``fit_spend_model`` run apart."""
-    purchase = _PurchaseProblem(summary, x, tx, T, penalizer)
-    spend = _SpendProblem(summary, x, m, penalizer)
+    # Both likelihoods need the histogram of the same purchase counts.
+    counts = _histogram(summary.select(F.col(x).cast("double").alias("_x")), "_x")
+    purchase = _PurchaseProblem(summary, x, tx, T, penalizer, counts)
+    spend = _SpendProblem(summary, x, m, penalizer, counts)
     data = summary.select(*purchase.columns, F.col(m).cast("double").alias("_m"))
     fits = _run_in_lockstep(data, [purchase, spend], max_iter)
     return fits[0], fits[1]
