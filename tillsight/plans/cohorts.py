@@ -47,5 +47,5 @@ def cohort_retention_table(lines: DataFrame) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cohort retention over all invoice lines in ``source_dir``."""
+    """Customers by month of first purchase and the share of each cohort buying in each later month."""
     return cohort_retention_table(read_invoice_lines(spark, source_dir))

@@ -80,10 +80,12 @@ def historical_clv_tiers(spark: SparkSession, source_dir: str, margin: float = 0
 
 
 def customer_totals_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer: distinct sale invoices and total spend over purchase lines."""
     return customer_totals(purchase_lines(read_invoice_lines(spark, source_dir)))
 
 
 def population_rates_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row: customers, repeat customers, repeat rate and churn rate."""
     return population_rates(customer_totals_job(spark, source_dir))
 
 

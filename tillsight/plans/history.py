@@ -31,10 +31,12 @@ def ingest_workbooks(spark: SparkSession, source_dir: str, table_path: str | Non
 
 
 def quarantine_sheet_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spreadsheet data rows that cannot become invoice lines, with a reason."""
     return workbooks.quarantine(read_sheet_rows(spark, source_dir))
 
 
 def workbook_ingest_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per workbook: rows that became lines, were rejected or were skipped."""
     return workbooks.report(read_sheet_rows(spark, source_dir))
 
 
@@ -45,10 +47,12 @@ def full_history_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rfm_segmentation_full_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """RFM segments over the spreadsheet year together with the current lines."""
     return scored_customers(full_history_lines(spark, source_dir))
 
 
 def predicted_clv_full_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted CLV and tiers with the spreadsheet year added to the history."""
     table, _ = predict_from_lines(full_history_lines(spark, source_dir))
     return table
 

@@ -28,10 +28,12 @@ LINE_COLUMNS = ["invoice", "stock_code", "description", "quantity", "invoice_dat
 
 
 def null_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of missing values in every column of the invoice lines."""
     return null_counts(read_invoice_lines(spark, source_dir))
 
 
 def describe_columns_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count, mean, spread, extremes and exact quartiles of each numeric line column."""
     return describe_columns(read_invoice_lines(spark, source_dir), DESCRIBED)
 
 
@@ -58,6 +60,7 @@ def invoice_totals(lines: DataFrame) -> DataFrame:
 
 
 def invoice_totals_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue of each sale invoice, after dropping incomplete lines and cancellations."""
     return invoice_totals(read_invoice_lines(spark, source_dir))
 
 
@@ -80,11 +83,13 @@ def clean_lines_with_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def outlier_limits_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lower and upper outlier limits of quantity and price over the model lines."""
     kept = model_lines(read_invoice_lines(spark, source_dir))
     return limits_frame(spark, outlier_limits(kept, ["quantity", "price"]))
 
 
 def approx_outlier_limits(spark: SparkSession, source_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Outlier limits of quantity and price from one-pass approximate percentiles."""
     kept = model_lines(read_invoice_lines(spark, source_dir))
     return limits_frame(spark, approximate_outlier_limits(kept, ["quantity", "price"],
                                                           accuracy=accuracy))

@@ -57,6 +57,7 @@ def ingest_omnichannel(spark: SparkSession, source_dir: str, table_path: str | N
 
 
 def quarantine_omnichannel_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of the omnichannel customers that fail validation, with a reason."""
     return omni.quarantine_customers(read_omni_customers(spark, source_dir))
 
 
@@ -115,6 +116,7 @@ def _summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def omnichannel_lifetime_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per repeat omnichannel customer: whole-week span and age, orders, spend per order."""
     return _summary(spark, source_dir)
 
 
@@ -152,17 +154,20 @@ def omnichannel_clv_tiers(spark: SparkSession, source_dir: str, months: int = 6,
 
 
 def omnichannel_clv_value_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Omnichannel customers in quartile tiers by predicted six-month CLV."""
     table, _, _ = scored(spark, source_dir, tier_by="clv")
     return table.select("master_id", "clv", "segment")
 
 
 def omnichannel_frequency_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Actual and expected customers per order count under the fitted purchase model."""
     summary = _summary(spark, source_dir)
     models = _fit(summary)
     return calibration_table(summary, models.purchase_model)
 
 
 def omnichannel_top_customers(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """The k omnichannel customers with the highest predicted six-month CLV."""
     table, _, _ = scored(spark, source_dir)
     return top_k(table, "clv", k, ["master_id"]).select(
         "rank", "master_id", "frequency", "monetary", "purchases_24w", "clv", "segment")
@@ -170,6 +175,7 @@ def omnichannel_top_customers(spark: SparkSession, source_dir: str, k: int = 10)
 
 def omnichannel_segment_audience(spark: SparkSession, source_dir: str, tier: str = "A",
                                  csv_path: str | None = None) -> DataFrame:
+    """Ids of omnichannel customers in one predicted tier; optionally written as CSV."""
     table, _, _ = scored(spark, source_dir)
     ids = table.where(F.col("segment") == F.lit(tier)).select("master_id")
     if csv_path:
@@ -178,6 +184,7 @@ def omnichannel_segment_audience(spark: SparkSession, source_dir: str, tier: str
 
 
 def omnichannel_model_fits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row with both fitted models' parameters for the omnichannel summary."""
     models = _fit(_summary(spark, source_dir))
     r, alpha, a, b = models.purchase.params
     p, q, v = models.spend.params
@@ -207,6 +214,7 @@ def omnichannel_rfm_segmentation(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def omnichannel_historical_clv(spark: SparkSession, source_dir: str, margin: float = 0.10) -> DataFrame:
+    """Historical CLV and quartile tier of each omnichannel customer."""
     customers = omni.ingest_customers(read_omni_customers(spark, source_dir))
     totals = customers.select("master_id", _orders().cast("long").alias("total_transaction"),
                               _spend().alias("total_price"))
@@ -215,6 +223,7 @@ def omnichannel_historical_clv(spark: SparkSession, source_dir: str, margin: flo
 
 
 def channel_mix_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers, orders and spend by first and last order channel, with the online share."""
     customers = omni.ingest_customers(read_omni_customers(spark, source_dir))
     online = F.sum("customer_value_total_ever_online")
     offline = F.sum("customer_value_total_ever_offline")
@@ -228,6 +237,7 @@ def channel_mix_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def channel_outlier_limits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outlier limits of the four channel measures and how many customers fall outside."""
     customers = omni.ingest_customers(read_omni_customers(spark, source_dir)).persist(
         StorageLevel.MEMORY_AND_DISK)
     limits = outlier_limits(customers, OMNI_MEASURES)

@@ -118,6 +118,7 @@ def predicted_clv_tiers(spark: SparkSession, source_dir: str, analysis_date=None
 
 
 def lifetime_summary_job(spark: SparkSession, source_dir: str, analysis_date=None) -> DataFrame:
+    """Per repeat customer: span and age in weeks, invoices and spend per invoice."""
     capped, _ = capped_model_lines(read_invoice_lines(spark, source_dir))
     return persisted_summary(capped, analysis_date)
 
@@ -158,6 +159,7 @@ def fit_purchase_model_job(spark: SparkSession, source_dir: str, penalizer: floa
 
 
 def repeat_only_purchase_model(spark: SparkSession, source_dir: str, penalizer: float = 0.01) -> DataFrame:
+    """Purchase model fitted with frequency counted as repeat purchases."""
     return fit_purchase_model_job(spark, source_dir, penalizer, repeat_only=True)
 
 
@@ -178,6 +180,7 @@ def expected_purchases_job(spark: SparkSession, source_dir: str,
 
 def expected_order_value_job(spark: SparkSession, source_dir: str,
                              model: SpendModel = DEFAULT_SPEND) -> DataFrame:
+    """Posterior mean spend per order for each customer under given spend parameters."""
     return with_expected_order_value(_summary(spark, source_dir), model).select(
         "customer_id", "expected_order_value")
 
@@ -185,6 +188,7 @@ def expected_order_value_job(spark: SparkSession, source_dir: str,
 def discounted_clv_job(spark: SparkSession, source_dir: str, months: int = 3,
                        purchase: PurchaseModel = DEFAULT_PURCHASE,
                        spend: SpendModel = DEFAULT_SPEND) -> DataFrame:
+    """Discounted expected spend per customer over ``months`` under given parameters."""
     scored = with_expected_order_value(_summary(spark, source_dir), spend)
     return with_clv(scored, purchase, "expected_order_value", months, "clv").select("customer_id", "clv")
 
@@ -217,6 +221,7 @@ def calibration_table(summary: DataFrame, model: PurchaseModel, kmax: int = 6,
 
 def frequency_calibration(spark: SparkSession, source_dir: str,
                           model: PurchaseModel = DEFAULT_PURCHASE) -> DataFrame:
+    """Actual and model-expected customer counts per purchase count."""
     return calibration_table(_summary(spark, source_dir), model)
 
 
