@@ -4,10 +4,15 @@ the same inputs."""
 import math
 
 import pandas as pd
+import pytest
 
+from tests.conftest import data_dir
 from tests.helpers import assert_frames_match
 from tillsight.plans import predicted, rfm
 
+# The smallest scale, and the copy with nulls, repeated rows and repeated keys.
+SOURCES = ["sf0.001", "odd"]
+
 
 def _model_lines(source_dir: str) -> pd.DataFrame:
     df = pd.read_parquet(f"{source_dir}/invoice_lines.parquet")
@@ -17,10 +22,12 @@ def _model_lines(source_dir: str) -> pd.DataFrame:
     return df[keep]
 
 
-def test_clv_by_country_matches_per_customer_table(spark, sf0001):
-    got = predicted.clv_by_country(spark, sf0001).toPandas()
-    table = predicted.predicted_clv_tiers(spark, sf0001).toPandas()
-    lines = _model_lines(sf0001)
+@pytest.mark.parametrize("scale", SOURCES)
+def test_clv_by_country_matches_per_customer_table(spark, scale):
+    source = data_dir(scale)
+    got = predicted.clv_by_country(spark, source).toPandas()
+    table = predicted.predicted_clv_tiers(spark, source).toPandas()
+    lines = _model_lines(source)
     last = lines.groupby(["customer_id", "country"])["invoice_date"].max().reset_index()
     best = last.groupby("customer_id")["invoice_date"].transform("max")
     country = (last[last["invoice_date"] == best].groupby("customer_id")["country"].min()
@@ -39,8 +46,9 @@ def test_clv_by_country_matches_per_customer_table(spark, sf0001):
     assert got["customers"].sum() == len(table)
 
 
-def test_segment_transitions_pair_consecutive_months(spark, sf0001):
-    snaps = rfm.monthly_rfm_snapshots(spark, sf0001)
+@pytest.mark.parametrize("scale", SOURCES)
+def test_segment_transitions_pair_consecutive_months(spark, scale):
+    snaps = rfm.monthly_rfm_snapshots(spark, data_dir(scale))
     got = rfm.segment_transitions(snaps).toPandas()
     s = snaps.select("customer_id", "snapshot_date", "segment").toPandas()
     s = s.sort_values(["customer_id", "snapshot_date"])
@@ -59,9 +67,10 @@ def test_segment_transitions_pair_consecutive_months(spark, sf0001):
     assert all(math.isclose(v, 1.0) for v in shares)
 
 
-def test_rfm_score_grid_matches_per_customer_table(spark, sf0001):
-    got = rfm.rfm_score_grid(spark, sf0001).toPandas()
-    table = rfm.rfm_segmentation(spark, sf0001).toPandas()
+@pytest.mark.parametrize("scale", SOURCES)
+def test_rfm_score_grid_matches_per_customer_table(spark, scale):
+    got = rfm.rfm_score_grid(spark, data_dir(scale)).toPandas()
+    table = rfm.rfm_segmentation(spark, data_dir(scale)).toPandas()
     want = (table.groupby(["recency_score", "frequency_score", "segment"])
             .agg(customers=("customer_id", "size"), monetary_sum=("monetary", "sum"),
                  monetary_mean=("monetary", "mean"), recency_mean=("recency", "mean"),
