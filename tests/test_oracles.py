@@ -21,6 +21,7 @@ CASES = [
     ("lifetime_summary", predicted.lifetime_summary_job, ["customer_id"]),
     ("channel_mix_profile", omnichannel.channel_mix_profile, ["order_channel", "last_order_channel"]),
     ("cohort_retention", cohorts.cohort_retention, ["cohort_month", "months_since_first"]),
+    ("cohort_revenue_retention", cohorts.cohort_revenue_retention, ["cohort_month", "months_since_first"]),
 ]
 
 
@@ -42,7 +43,7 @@ def _same_time_types(got, want):
 
 ODD_CASES = [c for c in CASES if c[0] in ("rfm_segmentation", "historical_clv_tiers",
                                           "lifetime_summary", "cancellation_summary",
-                                          "cohort_retention")]
+                                          "cohort_retention", "cohort_revenue_retention")]
 
 
 @pytest.mark.parametrize("name,job,keys", ODD_CASES, ids=[c[0] for c in ODD_CASES])

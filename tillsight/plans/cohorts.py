@@ -49,3 +49,43 @@ def cohort_retention_table(lines: DataFrame) -> DataFrame:
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers by month of first purchase and the share of each cohort buying in each later month."""
     return cohort_retention_table(read_invoice_lines(spark, source_dir))
+
+
+REVENUE_COLUMNS = ["cohort_month", "months_since_first", "revenue", "first_month_revenue",
+                   "revenue_retention"]
+
+
+def cohort_revenue_table(lines: DataFrame) -> DataFrame:
+    """One row per (cohort month, months since first purchase) with spend:
+    the cohort's spend that month, its spend in its first month, and the
+    ratio of the two.
+
+    Spend is first summed per (customer, month); each customer's months then
+    travel as one small array (at most one entry per month of history), so
+    the cohort of every (customer, month) row is known without a join."""
+    month = F.trunc(F.to_date("invoice_date"), "month")
+    revenue = F.col("quantity") * F.col("price")
+    per_month = (purchase_lines(lines)
+                 .groupBy("customer_id", month.alias("_month"))
+                 .agg(F.sum(revenue).alias("_revenue")))
+    per_customer = per_month.groupBy("customer_id").agg(
+        F.collect_list(F.struct("_month", "_revenue")).alias("_spend"))
+    spend = (per_customer
+             .select(F.array_min(F.transform("_spend", lambda s: s["_month"])).alias("cohort_month"),
+                     F.explode("_spend").alias("_s"))
+             .select("cohort_month",
+                     F.months_between(F.col("_s._month"), F.col("cohort_month")).cast("int")
+                     .alias("months_since_first"),
+                     F.col("_s._revenue").alias("_revenue"))
+             .groupBy("cohort_month", "months_since_first")
+             .agg(F.sum("_revenue").alias("revenue")))
+    first = F.max(F.when(F.col("months_since_first") == 0, F.col("revenue"))).over(
+        Window.partitionBy("cohort_month"))
+    return (spend.withColumn("first_month_revenue", first)
+            .withColumn("revenue_retention", F.try_divide(F.col("revenue"), F.col("first_month_revenue")))
+            .select(*REVENUE_COLUMNS))
+
+
+def cohort_revenue_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spend of each first-purchase cohort in each later month, against its first-month spend."""
+    return cohort_revenue_table(read_invoice_lines(spark, source_dir))
