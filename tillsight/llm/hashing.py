@@ -12,20 +12,25 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.llm.text import written
+
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
-FILTER_BITS = 2**27
+FILTER_BITS = 2**20, 2**30  # least and most: 128 KB to 128 MB
 BUCKET_BITS = 32_768  # of Spark's bitmap functions
 
 
+def digest(value: bytes) -> int:
+    return int.from_bytes(hashlib.blake2b(value, digest_size=8).digest(), "little")
+
+
 class WordHashes(dict):
     """64-bit hash per word, remembered while the vocabulary stays small."""
 
     def __missing__(self, word: bytes) -> int:
         if len(self) > 500_000:
             self.clear()
-        value = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
-        self[word] = value
+        value = self[word] = digest(word)
         return value
 
     def of(self, words: list[bytes]) -> np.ndarray:
@@ -65,18 +70,22 @@ class Runs:
         return mix((self.sums[length:] - self.sums[:n]) * self.down[:n] + np.uint64(length))
 
 
-def key_filter(keys: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
-    """A bit field of fixed size (16 MB) that shows the keys of a one-column
-    table of longs.  It never misses a key; the more keys there are, the more
-    others pass too, so what it lets through must still be joined."""
-    at = F.pmod(F.col(keys.columns[0]), F.lit(bits)) + 1
+def key_filter(keys: DataFrame, bits: tuple[int, int] = FILTER_BITS) -> np.ndarray:
+    """A bit field that shows the keys of a one-column table of longs.
+
+    It has 16 bits for each key, within the bounds ``bits``.  It never misses a
+    key; others pass too, the more so once the upper bound is reached, so what it
+    lets through must still be joined."""
+    keys = written(keys, "filter_keys")
+    size = min(max(1 << (16 * keys.count()).bit_length(), bits[0]), bits[1])
+    at = F.pmod(F.col(keys.columns[0]), F.lit(size)) + 1
     buckets = (keys.select(F.bitmap_bucket_number(at).alias("bucket"), F.bitmap_bit_position(at).alias("bit"))
                .repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("field")))
-    field = np.zeros(bits // 8, np.uint8)
-    size = BUCKET_BITS // 8
-    for bucket, part in buckets.collect():
+    field = np.zeros(size // 8, np.uint8)
+    step = BUCKET_BITS // 8
+    for bucket, part in buckets.toLocalIterator():
         part = np.frombuffer(bytes(part), np.uint8)
-        field[(bucket - 1) * size:(bucket - 1) * size + len(part)] = part[:len(field) - (bucket - 1) * size]
+        field[(bucket - 1) * step:(bucket - 1) * step + len(part)] = part
     return field
 
 
