@@ -7,21 +7,26 @@ of copies of each unchanged, until one of them is in or out for good; the other
 meets the next document.  The words a source gives thus stay at its target but
 for one document's fraction.  Each leaf (a hash share of one source) leaves one
 open document; these meet in a reduction tree with ``fan_in`` branches.
+
+A document that holds over ``LARGE`` of its source's target could leave the
+source far off.  Such documents, few by their size, are rounded first, and the
+others of the source get what is then left of the target.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.llm.text import ROW, carry, word_count
+from tillsight.llm.text import ROW, carry, word_count, written
 from tillsight.session import checkpoint_root
 
 WEIGHTS = (5, 2, 1)
 MAX_COPIES = 3
 LEAF_ROWS = 50_000
 FAN_IN = 64
+LARGE = 0.01
 EPS = 1e-9
 
 
@@ -80,27 +85,28 @@ def round_in_pairs(group: pd.DataFrame) -> pd.DataFrame:
     return group.assign(share=share)
 
 
-def _mixed(docs: DataFrame, text_col: str, source_col: str, id_col: str, weights, max_copies: int,
-           seed: int, leaf_rows: int, fan_in: int) -> DataFrame:
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = carry(docs, id=F.col(id_col), source=F.col(source_col), size=word_count(F.col(text_col)),
-                 luck=F.xxhash64(F.lit(seed), F.col(id_col), text))
-    targets = source_targets(rows, weights, max_copies)
-    rate = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"),
-                                                    F.lit(float(max_copies)))).otherwise(0.0)
-    leaves = F.ceil(F.col("n_docs") / leaf_rows)
-    targets = targets.select(F.col("source").alias("s"), "source_no", "source_size", "target",
-                             rate.alias("rate"), leaves.alias("leaves"))
-    rows = (rows.join(targets, F.col("source").eqNullSafe(F.col("s")))
-            .withColumn("whole", F.floor(F.col("rate") + EPS))
-            .withColumn("share", F.greatest(F.lit(0.0), F.col("rate") - F.col("whole")))
-            .withColumn("leaf", F.pmod(F.xxhash64("luck"), F.col("leaves")))
-            .withColumn("luck", F.pmod("luck", F.lit(2**40)) / F.lit(float(2**40))))
-    return rows
+def round_large(group: pd.DataFrame) -> pd.DataFrame:
+    """Settle the large documents of one source.  The last one open goes by its
+    luck, unless the other documents could not make up for it."""
+    group = round_in_pairs(group)
+    share, size, whole = (group[c].to_numpy().copy() for c in ("share", "size", "whole"))
+    for k in ((0 < share) & (share < 1)).nonzero()[0]:
+        lucky = group["luck"].iloc[k] < share[k]
+        share[k] = 0
+        left = group["target"].iloc[0] - ((whole + share) * size).sum()
+        short = max(0, left - group["rest_size"].iloc[0] * group["max_copies"].iloc[0])
+        over = max(0, size[k] - left)
+        share[k] = lucky if short == over else over < short
+    return group.assign(share=share)
+
 
+def _settle(open_rows: DataFrame, *keys: str, how=round_in_pairs) -> DataFrame:
+    return open_rows.groupBy(*keys).applyInPandas(how, open_rows.schema)
 
-def _settle(open_rows: DataFrame) -> DataFrame:
-    return open_rows.groupBy("source_no", "leaf").applyInPandas(round_in_pairs, open_rows.schema)
+
+def _with_rate(rows: DataFrame, rate: Column) -> DataFrame:
+    return (rows.withColumn("rate", rate).withColumn("whole", F.floor(F.col("rate") + EPS))
+            .withColumn("share", F.greatest(F.lit(0.0), F.col("rate") - F.col("whole"))))
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -115,27 +121,49 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     documents are drawn at their source's rate too.  Repeated rows are drawn
     each on its own.  An empty table gives an empty result."""
     checkpoint_root(docs.sparkSession)
-    rows = _mixed(docs, text_col, source_col, id_col, weights, max_copies, seed, leaf_rows, fan_in)
-    settled = _settle(rows.select("id", "size", "source_no", "source_size", "target", "whole",
-                                  "share", "leaf", "luck")).checkpoint()
+    sizes = written(docs.select(
+        F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
+        F.xxhash64(F.lit(seed), F.col(id_col), F.coalesce(F.col(text_col), F.lit(""))).alias("luck")), "document_sizes")
+    targets = source_targets(sizes, weights, max_copies)
+    is_large = F.col("size") > LARGE * F.col("target")
+    rows = (sizes.join(targets.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
+            .withColumn("large", is_large)
+            .withColumn("leaf", F.pmod(F.xxhash64("luck"), F.ceil(F.col("n_docs") / leaf_rows)))
+            .withColumn("luck", F.pmod("luck", F.lit(2**40)) / F.lit(float(2**40))))
+    limit = lambda rate: F.greatest(F.lit(0.0), F.least(rate, F.lit(float(max_copies))))
+
+    # What the large documents of each source take, and what is left for the others.
+    large = _with_rate(rows.where("large"), limit(F.col("target") / F.col("source_size")))
+    sums = large.groupBy("source_no").agg(F.sum("size").alias("large_size"))
+    large = (large.join(sums, "source_no").withColumn("rest_size", F.col("source_size") - F.col("large_size"))
+             .withColumn("max_copies", F.lit(max_copies)))
+    large = _settle(large, "source_no", how=round_large).checkpoint()
+    copies = (F.col("whole") + F.round("share")).cast("long")
+    gone = large.groupBy("source_no").agg(F.sum(copies * F.col("size")).alias("large_taken"),
+                                          F.sum("size").alias("large_size"))
+    left = F.col("target") - F.coalesce("large_taken", F.lit(0))
+    rest_size = F.col("source_size") - F.coalesce("large_size", F.lit(0))
+    rest = _with_rate(rows.where("not large").join(gone, "source_no", "left"),
+                      limit(F.when(rest_size > 0, left / rest_size).otherwise(F.lit(0.0))))
+    columns = ["id", "size", "source_no", "source_size", "target", "whole", "share", "leaf", "luck"]
+    settled = _settle(rest.select(*columns), "source_no", "leaf").checkpoint()
+
     is_open = (F.col("share") > 0) & (F.col("share") < 1)
     # One open row at most is left by each (source, leaf), which names it from here on.
     tree = settled.where(is_open).select("source_no", "leaf", "size", "share", "luck",
                                          F.col("leaf").alias("from_leaf"))
     decided = None
-    while True:
-        last = tree.agg(F.max("leaf")).first()[0]
-        if not last:
-            break
-        tree = _settle(tree.withColumn("leaf", F.floor(F.col("leaf") / fan_in))).checkpoint()
+    while tree.agg(F.max("leaf")).first()[0]:
+        tree = _settle(tree.withColumn("leaf", F.floor(F.col("leaf") / fan_in)), "source_no", "leaf").checkpoint()
         done = tree.where(~is_open)
         decided = done if decided is None else decided.unionByName(done)
         tree = tree.where(is_open)
     last_ones = tree.withColumn("share", (F.col("luck") < F.col("share")).cast("double"))
     decided = last_ones if decided is None else decided.unionByName(last_ones)
     decided = decided.select("source_no", F.col("from_leaf").alias("leaf"), F.col("share").alias("late_share"))
-    copies = (F.col("whole") + F.when(is_open, F.col("late_share")).otherwise(F.col("share"))).cast("long")
-    return (settled.join(decided, ["source_no", "leaf"], "left")
+    settled = (settled.join(decided, ["source_no", "leaf"], "left")
+               .withColumn("share", F.when(is_open, F.col("late_share")).otherwise(F.col("share"))))
+    return (settled.select(*columns).unionByName(large.select(*columns))
             .select(F.col("id").alias(id_col), "size", "source_size", "target", copies.alias("copies"),
                     (copies * F.col("size")).alias("taken")))
 
