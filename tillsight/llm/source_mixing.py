@@ -24,7 +24,7 @@ from tillsight.session import checkpoint_root
 
 WEIGHTS = (5, 2, 1)
 MAX_COPIES = 3
-LEAF_ROWS = 50_000
+LEAF_ROWS = 5_000
 FAN_IN = 64
 LARGE = 0.01
 EPS = 1e-9
@@ -86,18 +86,23 @@ def round_in_pairs(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def round_large(group: pd.DataFrame) -> pd.DataFrame:
-    """Settle the large documents of one source.  The last one open goes by its
-    luck, unless the other documents could not make up for it."""
-    group = round_in_pairs(group)
-    share, size, whole = (group[c].to_numpy().copy() for c in ("share", "size", "whole"))
-    for k in ((0 < share) & (share < 1)).nonzero()[0]:
-        lucky = group["luck"].iloc[k] < share[k]
-        share[k] = 0
-        left = group["target"].iloc[0] - ((whole + share) * size).sum()
-        short = max(0, left - group["rest_size"].iloc[0] * group["max_copies"].iloc[0])
-        over = max(0, size[k] - left)
-        share[k] = lucky if short == over else over < short
-    return group.assign(share=share)
+    """Settle the large documents of one source, the largest first, each against
+    all that are smaller: it goes by its luck, and they make up for it.  Only
+    where they could not, it goes the way that ends nearer to the target."""
+    group = group.sort_values(["size", "luck"], ascending=[False, True], kind="stable")
+    left, rest, most = (group[c].iloc[0] for c in ("target", "source_size", "max_copies"))
+    taken = []
+    for size, luck in zip(group["size"].tolist(), group["luck"].tolist()):
+        rate = min(max(left / rest, 0.0), most)
+        copies = int(rate + EPS)
+        rest -= size
+        if rate - copies > EPS:
+            short = max(0.0, left - copies * size - rest * most)
+            over = max(0.0, (copies + 1) * size - left)
+            copies += luck < rate - copies if short == over else over < short
+        left -= copies * size
+        taken.append(copies)
+    return group.assign(whole=taken, share=0.0)
 
 
 def _settle(open_rows: DataFrame, *keys: str, how=round_in_pairs) -> DataFrame:
@@ -133,10 +138,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     limit = lambda rate: F.greatest(F.lit(0.0), F.least(rate, F.lit(float(max_copies))))
 
     # What the large documents of each source take, and what is left for the others.
-    large = _with_rate(rows.where("large"), limit(F.col("target") / F.col("source_size")))
-    sums = large.groupBy("source_no").agg(F.sum("size").alias("large_size"))
-    large = (large.join(sums, "source_no").withColumn("rest_size", F.col("source_size") - F.col("large_size"))
-             .withColumn("max_copies", F.lit(max_copies)))
+    large = (rows.where("large").withColumn("max_copies", F.lit(max_copies))
+             .withColumn("whole", F.lit(0).cast("long")).withColumn("share", F.lit(0.0)))
     large = _settle(large, "source_no", how=round_large).checkpoint()
     copies = (F.col("whole") + F.round("share")).cast("long")
     gone = large.groupBy("source_no").agg(F.sum(copies * F.col("size")).alias("large_taken"),
