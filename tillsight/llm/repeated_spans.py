@@ -4,9 +4,9 @@ The texts are read as paths through a De Bruijn graph of word k-mers.  Only
 anchors are kept as edges: in every window of ``window`` words, the k-mer with
 the smallest hash, so equal windows have equal anchors in equal places.
 Windows that share an anchor form one path without branches.  Paths are counted
-whole, copies combined; where paths with one anchor differ, their windows are
-compared one by one.  The places of repeated windows, held as document and word
-number, finally mark the words to take out.
+whole, so a path that occurs again is settled at once; only where paths with one
+anchor differ, their windows are compared one by one.  The places of repeated
+windows, held as document and word number, finally mark the words to take out.
 """
 
 from __future__ import annotations
@@ -76,31 +76,35 @@ def _repeated_paths(docs: DataFrame, shown: np.ndarray, window: int, kmer: int)
             if columns[0]:
                 row, first, anchor, place, path, n, every = map(np.concatenate, columns)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc").take(pa.array(row)), batch.column("text_hash").take(pa.array(row)),
-                     pa.array(first), pa.array(anchor), pa.array(place, pa.int32()), pa.array(path),
+                    [batch.column("row").take(pa.array(row)), pa.array(first, pa.int32()), pa.array(anchor), pa.array(place, pa.int32()), pa.array(path),
                      pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(n)], pa.int32()), pa.array(every))],
-                    ["doc", "text_hash", "first", "anchor", "place", "path", "windows"])
+                    ["row", "first", "anchor", "place", "path", "windows"])
 
-    return docs.mapInArrow(run, "doc bigint, text_hash bigint, first bigint, anchor bigint, place int, "
+    return docs.mapInArrow(run, "row bigint, first int, anchor bigint, place int, "
                                 "path bigint, windows array<int>")
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW, kmer: int = KMER) -> DataFrame:
-    """For ``doc``, ``text_hash``, ``text``: the first word and a bit mask of
-    the repeated windows of every path that has any."""
+    """For texts with a key ``row``: the first word, and as a bit mask the
+    repeated windows, of every path that has any."""
     anchors = (_count_anchors(docs, window, kmer).groupBy("anchor").agg(F.sum("n").alias("n"))
                .where("n > 1").select("anchor"))
     found = written(_repeated_paths(docs, key_filter(anchors), window, kmer), "repeated_paths")
-    distinct = found.groupBy("anchor", "place", "path", "windows").agg(F.count("*").alias("n"))
+    distinct = written(found.groupBy("anchor", "place", "path", "windows").agg(F.count("*").alias("n")),
+                       "distinct_paths")
+    whole = distinct.where("n > 1").select("anchor", "path", F.expr("shiftleft(1L, size(windows)) - 1").alias("mask"))
+    forked = (distinct.groupBy("anchor").agg(F.min("n").alias("least"), F.count("*").alias("paths"))
+              .where("least = 1 and paths > 1").select("anchor"))
     # A window is known by its anchor, the anchor's place in it, and its own hash.
-    every = (distinct.select("anchor", "path", "place", "n", F.posexplode("windows").alias("k", "window"))
-             .withColumn("at", F.col("place") - F.col("k")))
+    every = (distinct.join(forked, "anchor", "left_semi")
+             .select("anchor", "path", "place", "n", F.posexplode("windows").alias("k", "window"))
+             .select("anchor", "path", "n", "k", "window", (F.col("place") - F.col("k")).alias("at")))
     repeated = (every.groupBy("anchor", "at", "window").agg(F.sum("n").alias("n"))
                 .where("n > 1").drop("n"))
-    masks = (every.join(repeated, ["anchor", "at", "window"]).groupBy("anchor", "path")
-             .agg(F.expr("bit_or(shiftleft(1L, k))").alias("mask")))
-    return found.select("doc", "text_hash", "first", "anchor", "path").join(masks, ["anchor", "path"]).select(
-        "doc", "text_hash", "first", "mask")
+    partial = (every.where("n = 1").join(repeated, ["anchor", "at", "window"], "left_semi").groupBy("anchor", "path")
+               .agg(F.expr("bit_or(shiftleft(1L, k))").alias("mask")))
+    return (found.select("row", "first", "anchor", "path").join(whole.unionByName(partial), ["anchor", "path"])
+            .select("row", "first", "mask"))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -112,12 +116,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     anywhere else too, in the same document included.  A null text has no
     words.  Repeated rows repeat all their windows, so long ones lose every
     word.  An empty table gives an empty result."""
-    rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.xxhash64(F.col(text_col)).alias("text_hash"),
+    rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.xxhash64(id_col, text_col).alias("row"),
                        F.col(text_col).cast("string").alias("text"))
-    places = (repeated_windows(rows, window, kmer).groupBy("doc", "text_hash")
+    places = (repeated_windows(rows, window, kmer).groupBy("row")
               .agg(F.collect_set(F.struct("first", "mask")).alias("places")))
-    texts = rows.alias("t").join(places.alias("p"), F.col("t.doc").eqNullSafe(F.col("p.doc"))
-                                 & (F.col("t.text_hash") == F.col("p.text_hash")), "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,6 +142,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 [batch.column("doc"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()),
                  pa.array(left, pa.string())], [id_col, "n_words", "n_removed", "clean_text"])
 
-    return texts.select("t.doc", "t.text", F.col("p.places.first").alias("first"),
-                        F.col("p.places.mask").alias("mask")).mapInArrow(
+    return rows.join(places, "row", "left").select(
+        "doc", "text", F.col("places.first").alias("first"), F.col("places.mask").alias("mask")).mapInArrow(
         run, f"`{id_col}` bigint, n_words bigint, n_removed bigint, clean_text string")
