@@ -101,3 +101,9 @@ def test_rank_bins_for_equal_frequencies(spark):
     ranked, n = global_row_number(df, ["frequency", "customer_id"], "rk")
     got = ranked.select("customer_id", rank_bin("rk", n, 5).alias("s")).orderBy("customer_id").collect()
     assert [r["s"] for r in got] == [1, 2, 3, 4, 5]
+
+
+def test_selection_with_one_hot_value(spark):
+    values = np.array([5.0] * 2999 + [1.0] + list(range(6, 46)))
+    got = order_statistics(_frame(spark, values.tolist()), "v", [0, 1, 2999, 3000, 3039], refine_limit=10, buckets=4)
+    assert got == {p: np.sort(values)[p] for p in got} and len(got) == 5

@@ -2,6 +2,7 @@
 counting anything twice."""
 
 import pandas as pd
+import pytest
 
 from tillsight.plans import omnichannel, rfm
 from tillsight.session import work_path
@@ -38,3 +39,17 @@ def test_daily_revenue_matches_lines(spark, sf0001):
     lines = pd.read_parquet(f"{sf0001}/invoice_lines.parquet")
     assert daily["lines"].sum() == len(lines)
     assert abs(daily["revenue"].sum() - (lines.quantity * lines.price).sum()) < 1e-6
+
+
+def test_files_that_arrive_later_are_added(spark, sf0001):
+    base = work_path(spark, "test-arrivals")
+    lines = spark.read.parquet(f"{sf0001}/invoice_lines.parquet")
+    # A folder of part files first, one more of these later.
+    lines.where("quantity > 2").repartition(3).write.parquet(f"{base}/in/invoice_lines.parquet")
+    first = jobs.streaming_daily_revenue(spark, f"{base}/in", f"{base}/table")
+    assert first.agg({"lines": "sum"}).first()[0] == lines.where("quantity > 2").count()
+    lines.where("quantity <= 2").write.parquet(f"{base}/in/invoice_lines_2.parquet")
+    both = jobs.streaming_daily_revenue(spark, f"{base}/in", f"{base}/table")
+    assert both.agg({"lines": "sum"}).first()[0] == lines.count()
+    with pytest.raises(ValueError, match="not the checkpoint"):
+        jobs.streaming_daily_revenue(spark, f"{base}/in", f"{base}/table", f"{base}/other")

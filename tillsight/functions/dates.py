@@ -12,6 +12,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def naive_literal(moment) -> Column:
+    """A date or date-time (or its ISO text) as a constant naive timestamp.
+
+    As text it means the same in every time zone; a Python datetime would be
+    read in the zone of the machine and shown in that of the session."""
+    return moment if isinstance(moment, Column) else F.lit(str(moment)).cast("timestamp_ntz")
+
+
 def elapsed_days(start, end) -> Column:
     """Complete 24-hour periods from ``start`` to ``end``, floored.
 
@@ -40,7 +48,7 @@ def days_after_midnight(ts, days: int = 2) -> Column:
 def parse_iso_date(text) -> Column:
     """'YYYY-MM-DD' text to a naive timestamp at 00:00; null if not valid."""
     c = _col(text)
-    ok = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    ok = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
     ts = F.try_make_timestamp_ntz(
         F.substring(c, 1, 4).try_cast("int"), F.substring(c, 6, 2).try_cast("int"),
         F.substring(c, 9, 2).try_cast("int"), F.lit(0), F.lit(0), F.lit(0))

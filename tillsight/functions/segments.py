@@ -37,6 +37,6 @@ def segment_label(code, rules: Sequence[tuple[str, str]] = SEGMENT_RULES) -> Col
     c = F.col(code) if isinstance(code, str) else code
     expr = None
     for pattern, label in rules:
-        cond = c.rlike(f"^(?:{pattern})$")
+        cond = c.rlike(rf"^(?:{pattern})\z")
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return c if expr is None else expr.otherwise(c)

@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.dates import days_after_midnight, elapsed_days
+from tillsight.functions.dates import days_after_midnight, elapsed_days, naive_literal
 from tillsight.operators.cleaning import line_revenue
 
 
@@ -55,7 +55,7 @@ def with_analysis_date(customers: DataFrame, analysis_date=None,
     if analysis_date is None:
         customers = customers.persist(StorageLevel.MEMORY_AND_DISK)
         analysis_date = default_analysis_date(customers)
-    return customers.withColumn(name, F.lit(analysis_date).cast("timestamp_ntz"))
+    return customers.withColumn(name, naive_literal(analysis_date))
 
 
 def rfm_metrics(clean_lines: DataFrame, analysis_date=None,

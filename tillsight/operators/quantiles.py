@@ -79,14 +79,16 @@ def range_bucket(keys: Sequence[Column], splits: Sequence[Sequence]) -> Column:
 # Exact order statistics
 # ---------------------------------------------------------------------------
 
-def _pick_in_buckets(vals: DataFrame, wanted: dict[int, list[int]]) -> dict[tuple[int, int], object]:
+def _pick_in_buckets(vals: DataFrame, wanted: dict[int, list[int]],
+                     weight: Column | None = None) -> dict[tuple[int, int], object]:
     """Value at each local position inside the given buckets.
 
     ``vals`` has columns ``_b`` (bucket) and ``_v``.  Distinct values are
-    counted per bucket first, so ties cost one row each.
+    counted per bucket first, so ties cost one row each; ``weight`` says how
+    often a row counts.
     """
     counted = (vals.where(F.col("_b").isin(list(wanted)))
-               .groupBy("_b", "_v").agg(F.count(F.lit(1)).alias("_n")))
+               .groupBy("_b", "_v").agg(F.sum(F.lit(1) if weight is None else weight).alias("_n")))
     w = Window.partitionBy("_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     cum = counted.withColumn("_hi", F.sum("_n").over(w)).withColumn("_lo", F.col("_hi") - F.col("_n"))
     cond = F.lit(False)
@@ -103,42 +105,33 @@ def _pick_in_buckets(vals: DataFrame, wanted: dict[int, list[int]]) -> dict[tupl
     return out
 
 
-def _select(vals: DataFrame, n: int, positions: list[int], buckets: int,
-            refine_limit: int) -> dict[int, object]:
-    if n <= refine_limit:
-        got = _pick_in_buckets(vals.withColumn("_b", F.lit(0)), {0: positions})
+def _select(counted: DataFrame, positions: list[int], buckets: int, refine_limit: int) -> dict[int, object]:
+    """Values at the positions, from a table of distinct values and their counts.
+
+    Values are dealt into buckets of about equally many distinct ones, so every
+    level has fewer of them, however often a single value occurs."""
+    if counted.count() <= refine_limit:
+        got = _pick_in_buckets(counted.withColumn("_b", F.lit(0)), {0: positions}, F.col("_n"))
         return {p: got[(0, p)] for p in positions}
     probs = [i / buckets for i in range(1, buckets)]
-    row = vals.agg(F.min("_v").alias("lo"), F.max("_v").alias("hi"),
-                   F.percentile_approx("_v", probs, 10 * buckets).alias("s")).first()
-    if row["lo"] == row["hi"]:
-        return {p: row["lo"] for p in positions}
-    splits = sorted(set(row["s"]))
-    bucket = range_bucket([F.col("_v")], [(s,) for s in splits])
-    tagged = vals.withColumn("_b", bucket)
-    counts = dict(tagged.groupBy("_b").count().collect())
-    starts, acc = {}, 0
-    for b in range(len(splits) + 1):
-        starts[b] = acc
-        acc += counts.get(b, 0)
+    splits = sorted(set(counted.agg(F.percentile_approx("_v", probs, 10 * buckets)).first()[0]))
+    tagged = counted.withColumn("_b", range_bucket([F.col("_v")], [(s,) for s in splits]))
+    sizes = {r["_b"]: (r["rows"], r["values"]) for r in tagged.groupBy("_b").agg(
+        F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("values")).collect()}
     wanted: dict[int, list[int]] = {}
-    for p in positions:
-        b = max(k for k in starts if starts[k] <= p and counts.get(k, 0) > 0)
-        wanted.setdefault(b, []).append(p - starts[b])
-    out: dict[int, object] = {}
-    small = {b: ps for b, ps in wanted.items() if counts[b] <= refine_limit}
-    if small:
-        got = _pick_in_buckets(tagged, small)
-        for b, ps in small.items():
-            for p in ps:
-                out[p + starts[b]] = got[(b, p)]
-    for b, ps in wanted.items():
-        if b in small:
-            continue
-        sub = _select(tagged.where(F.col("_b") == b).drop("_b"), counts[b], ps,
-                      buckets, refine_limit)
-        for p in ps:
-            out[p + starts[b]] = sub[p]
+    starts, start = {}, 0
+    for b in sorted(sizes):
+        starts[b] = start
+        inside = [p - start for p in positions if start <= p < start + sizes[b][0]]
+        if inside:
+            wanted[b] = inside
+        start += sizes[b][0]
+    small = {b: ps for b, ps in wanted.items() if sizes[b][1] <= refine_limit}
+    picked = _pick_in_buckets(tagged, small, F.col("_n")) if small else {}
+    out = {p + starts[b]: value for (b, p), value in picked.items()}
+    for b in wanted.keys() - small.keys():
+        deeper = _select(tagged.where(F.col("_b") == b).drop("_b"), wanted[b], buckets, refine_limit)
+        out |= {p + starts[b]: value for p, value in deeper.items()}
     return out
 
 
@@ -157,7 +150,14 @@ def order_statistics(df: DataFrame, column: str, positions: Sequence[int],
         raise ValueError(f"no non-null values in column {column!r}")
     if wanted and (wanted[0] < 0 or wanted[-1] >= n):
         raise ValueError("position outside the column")
-    return _select(vals, n, wanted, buckets, refine_limit)
+    if n <= refine_limit:
+        got = _pick_in_buckets(vals.withColumn("_b", F.lit(0)), {0: wanted})
+        return {p: got[(0, p)] for p in wanted}
+    counted = vals.groupBy("_v").agg(F.count(F.lit(1)).alias("_n")).persist()
+    try:
+        return _select(counted, wanted, buckets, refine_limit)
+    finally:
+        counted.unpersist()
 
 
 def _as_fraction(q) -> Fraction:

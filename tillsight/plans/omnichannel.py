@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.functions.dates import elapsed_days, whole_weeks
+from tillsight.functions.dates import elapsed_days, naive_literal, whole_weeks
 from tillsight.operators.customers import default_analysis_date
 from tillsight.operators.fitting import fit_both_models
 from tillsight.operators.lifetime import with_clv, with_expected_order_value, with_expected_purchases
@@ -24,7 +24,7 @@ from tillsight.plans.historical import historical_values, tiered
 from tillsight.plans.predicted import FittedModels, calibration_table
 from tillsight.schemas import OMNI_CUSTOMERS, OMNI_MEASURES, OMNI_ORDER_COLUMNS, OMNI_VALUE_COLUMNS
 from tillsight.sources import omnichannel as omni
-from tillsight.sources.sinks import export_csv, upsert_table, write_table
+from tillsight.sources.sinks import export_csv, replace_table, write_table
 from tillsight.sources.tables import read_omni_customers, read_omni_updates
 
 OMNI_HORIZONS = {"purchases_12w": 12.0, "purchases_24w": 24.0}
@@ -65,12 +65,12 @@ def merge_omnichannel_updates(spark: SparkSession, source_dir: str, as_of=None,
                               table_path: str | None = None) -> DataFrame:
     """Customer table after applying the change extracts (upsert/delete).
 
-    With ``table_path`` the merged rows are written as a new version of that
-    keyed table (earlier versions stay readable)."""
+    With ``table_path`` the merged rows are written there as the new version of
+    the whole table, deleted customers gone (earlier versions stay readable)."""
     customers = omni.ingest_customers(read_omni_customers(spark, source_dir))
     merged = omni.merge_updates(customers, read_omni_updates(spark, source_dir), as_of)
     if table_path:
-        merged = upsert_table(spark, merged, table_path, ["master_id"])
+        merged = replace_table(spark, merged, table_path)
     return merged
 
 
@@ -97,7 +97,7 @@ def lifetime_summary(customers: DataFrame, analysis_date=None) -> DataFrame:
     capped = capped_customers(customers)
     if analysis_date is None:
         analysis_date = default_analysis_date(customers, "last_order_date")
-    capped = capped.withColumn("_D", F.lit(analysis_date).cast("timestamp_ntz"))
+    capped = capped.withColumn("_D", naive_literal(analysis_date))
     return (capped.withColumn("_orders", _orders())
             .where(F.col("_orders") > 1)
             .select("master_id",
@@ -206,7 +206,7 @@ def omnichannel_rfm_segmentation(spark: SparkSession, source_dir: str) -> DataFr
     d = default_analysis_date(customers, "last_order_date")
     metrics = (customers
                .select("master_id",
-                       elapsed_days("last_order_date", F.lit(d)).alias("recency"),
+                       elapsed_days("last_order_date", naive_literal(d)).alias("recency"),
                        _orders().cast("long").alias("frequency"),
                        _spend().alias("monetary"))
                .persist(StorageLevel.MEMORY_AND_DISK))

@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions.dates import naive_literal
 from tillsight.functions.models import PurchaseModel, SpendModel
 from tillsight.operators.cleaning import model_lines
 from tillsight.operators.customers import lifetime_summary
@@ -272,8 +273,8 @@ def _holdout_split(spark: SparkSession, source_dir: str, cutoff=None):
         raise ValueError("no model lines")
     D = dt.datetime.combine(latest.date(), dt.time()) + dt.timedelta(days=2)
     C = cutoff if cutoff is not None else D - dt.timedelta(days=182)
-    calibration = capped.where(F.col("invoice_date") < F.lit(C))
-    holdout = capped.where((F.col("invoice_date") >= F.lit(C)) & (F.col("invoice_date") < F.lit(D)))
+    calibration = capped.where(F.col("invoice_date") < naive_literal(C))
+    holdout = capped.where((F.col("invoice_date") >= naive_literal(C)) & (F.col("invoice_date") < naive_literal(D)))
     summary = lifetime_summary(calibration, C).persist(StorageLevel.MEMORY_AND_DISK)
     weeks = (D - C).total_seconds() / (7 * 86400)
     actual = (holdout.groupBy("customer_id", "invoice")

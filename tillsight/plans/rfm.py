@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tillsight.functions.dates import naive_literal
 from tillsight.operators.cleaning import sale_lines
 from tillsight.operators.customers import customer_country, rfm_metrics
 from tillsight.operators.quantiles import bin_by_edges
@@ -203,7 +204,7 @@ def segment_migration(spark: SparkSession, source_dir: str, gap_days: int = 91)
     lines = read_invoice_lines(spark, source_dir)
     _, D = _latest_date(sale_lines(lines))
     D0 = D - dt.timedelta(days=gap_days)
-    before = scored_customers(lines.where(F.col("invoice_date") < F.lit(D0)), D0).select(
+    before = scored_customers(lines.where(F.col("invoice_date") < naive_literal(D0)), D0).select(
         "customer_id", F.col("segment").alias("segment_before"))
     after = scored_customers(lines).select("customer_id", F.col("segment").alias("segment_after"))
     return (before.join(after, "customer_id", "full")

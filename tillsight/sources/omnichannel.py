@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.dates import parse_iso_date
+from tillsight.functions.dates import naive_literal, parse_iso_date
 from tillsight.schemas import OMNI_CUSTOMERS, OMNI_MEASURES
 
 DATE_COLUMNS = [f.name for f in OMNI_CUSTOMERS.fields if "date" in f.name]
@@ -151,6 +151,6 @@ def merge_updates(customers: DataFrame, updates: DataFrame, as_of=None) -> DataF
     with a null ``updated_at``.  Re-applying the same extracts gives the same
     table."""
     if as_of is not None:
-        updates = updates.where(F.col("extracted_at") <= F.lit(as_of).cast("timestamp_ntz"))
+        updates = updates.where(F.col("extracted_at") <= naive_literal(as_of))
     merged = apply_changes(initial_state(customers), updates)
     return merged.where(~F.col("_deleted")).select(*CUSTOMER_COLUMNS, "updated_at")

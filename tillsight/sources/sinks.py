@@ -25,6 +25,15 @@ def write_table(df: DataFrame, path: str, *, partition_by: list[str] | None = No
     return path
 
 
+def replace_table(spark, rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as the next version of the versioned table at ``path`` and
+    return that version; earlier ones stay untouched."""
+    from tillsight.sources import versioned
+
+    current = versioned.latest(spark, path)
+    return spark.read.parquet(versioned.write_version(rows, path, 0 if current is None else current[0] + 1))
+
+
 def upsert_table(spark, updates: DataFrame, path: str, keys: list[str]) -> DataFrame:
     """Upsert ``updates`` into the versioned Parquet table at ``path``.
 

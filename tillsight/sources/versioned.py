@@ -20,6 +20,11 @@ def _fs(spark: SparkSession, path: str):
     return jvm, root, root.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    _, root, fs = _fs(spark, path)
+    return fs.exists(root)
+
+
 def committed_versions(spark: SparkSession, path: str) -> dict[int, str]:
     """{version: folder} of committed versions (the last folder per version)."""
     jvm, root, fs = _fs(spark, path)

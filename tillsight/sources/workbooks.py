@@ -27,11 +27,11 @@ from pyspark.sql import functions as F
 HEADER = ("Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price",
           "Customer ID", "Country")
 
-QUANTITY_RE = r"^-?[0-9]+$"
-SERIAL_RE = r"^[0-9]+(\.[0-9]+)?$"
-DATETIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-PRICE_RE = r"^-?[0-9]+(\.[0-9]+)?$"
-CUSTOMER_RE = r"^[0-9]+(\.0+)?$"
+QUANTITY_RE = r"^-?[0-9]+\z"
+SERIAL_RE = r"^[0-9]+(\.[0-9]+)?\z"
+DATETIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+PRICE_RE = r"^-?[0-9]+(\.[0-9]+)?\z"
+CUSTOMER_RE = r"^[0-9]+(\.0+)?\z"
 
 
 def _cell(i: int) -> Column:

@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.functions.dates import elapsed_days
+from tillsight.functions.dates import elapsed_days, naive_literal
 from tillsight.operators.cleaning import is_cancellation, line_revenue, sale_lines
 from tillsight.operators.customers import default_analysis_date
 from tillsight.schemas import OMNI_MEASURES
@@ -82,7 +82,7 @@ def streaming_rfm_metrics(spark: SparkSession, source_dir: str, analysis_date=No
     per_customer = per_customer.persist(StorageLevel.MEMORY_AND_DISK)
     if analysis_date is None:
         analysis_date = default_analysis_date(per_customer)
-    per_customer = per_customer.withColumn("_D", F.lit(analysis_date).cast("timestamp_ntz"))
+    per_customer = per_customer.withColumn("_D", naive_literal(analysis_date))
     return per_customer.select("customer_id", elapsed_days("last_date", "_D").alias("recency"),
                                "frequency", "monetary")
 

@@ -23,12 +23,12 @@ from tillsight.sources.tables import nan_to_null
 
 def stream_table(spark: SparkSession, source_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of one table (``<name>*.parquet``) with its schema."""
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    """Stream the files of one table with its schema: ``<name>*.parquet``, each
+    a single file or a folder of part files."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return nan_to_null(reader.parquet(source_dir))
+    return nan_to_null(reader.parquet(f"{source_dir.rstrip('/')}/{name}*.parquet"))
 
 
 def run_incremental(stream: DataFrame, table_path: str, checkpoint_path: str,
@@ -36,8 +36,16 @@ def run_incremental(stream: DataFrame, table_path: str, checkpoint_path: str,
                     merge: Callable[[DataFrame | None, DataFrame], DataFrame],
                     initial: Callable[[], DataFrame] | None = None,
                     timeout_seconds: float | None = None) -> DataFrame:
-    """Process everything available, then return the latest table version."""
+    """Process everything available, then return the latest table version.
+
+    The checkpoint says which input the table holds, so one without the other
+    is refused.  A run that takes longer than ``timeout_seconds`` is stopped and
+    raises; call it again with the same paths to go on."""
     spark = stream.sparkSession
+    current = versioned.latest(spark, table_path)
+    has = lambda part: versioned.exists(spark, f"{checkpoint_path}/{part}")
+    if has("commits") if current is None else current[0] > 0 and not has("offsets"):
+        raise ValueError(f"{checkpoint_path} is not the checkpoint of the table {table_path}")
     if initial is not None and versioned.latest(spark, table_path) is None:
         versioned.write_version(initial(), table_path, 0)
 
@@ -55,6 +63,7 @@ def run_incremental(stream: DataFrame, table_path: str, checkpoint_path: str,
     query.awaitTermination(timeout_seconds)
     if query.isActive:
         query.stop()
+        raise TimeoutError(f"the stream did not finish within {timeout_seconds} seconds")
     if query.exception() is not None:
         raise RuntimeError(f"streaming job failed: {query.exception()}")
     result = versioned.read_latest(spark, table_path)
@@ -65,9 +74,8 @@ def run_incremental(stream: DataFrame, table_path: str, checkpoint_path: str,
 
 def default_paths(spark: SparkSession, name: str, table_path: str | None,
                   checkpoint_path: str | None) -> tuple[str, str]:
-    """Fresh locations under the shared checkpoint folder unless given; pass
-    the same paths again to resume a stopped job."""
-    if table_path and checkpoint_path:
-        return table_path, checkpoint_path
-    base = work_path(spark, "streams", name)
-    return table_path or f"{base}/table", checkpoint_path or f"{base}/checkpoint"
+    """Where the table and its checkpoint are: each beside the other where one
+    is given, else both under the shared checkpoint folder.  Pass the same path
+    again to resume a stopped job."""
+    table_path = table_path or f"{checkpoint_path or work_path(spark, 'streams', name)}/table"
+    return table_path, checkpoint_path or f"{table_path}/_checkpoint"
