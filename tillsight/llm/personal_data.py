@@ -27,9 +27,10 @@ EMAIL = (rf"(?:\G|(?<![A-Za-z0-9._%+{DOT}-]))[A-Za-z0-9._%+{DOT}-]++"
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = rf"(?<![0-9{JOINT}])[0-9][0-9{JOINT}]{{13,}}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-# Anything that looks like an identifier: a run with a digit or an @ in it.
-VALUE = r"(?<![A-Za-z0-9_@.+/-])[A-Za-z_.+/-]*+[0-9@][A-Za-z0-9_@.+/-]*+"
-BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
+# Anything that looks like an identifier: a run of six characters or more with a
+# digit or an @ in it.
+VALUE = r"(?<![A-Za-z0-9_@.+/-])(?=[A-Za-z0-9_@.+/-]{6})[A-Za-z_.+/-]*+[0-9@][A-Za-z0-9_@.+/-]*+"
+BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 SPANS = "array<struct<start:int,kind:int,end:int,value:string,before:string>>"
 CONTEXT_CHARS = 80
 

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.components import connected_components
 from tillsight.llm.hashing import Runs, WordHashes, digest, key_filter, passes
-from tillsight.llm.text import written
+from tillsight.llm.text import ROW, carry, written
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -238,4 +238,5 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     the smallest id stays, with all its columns."""
     groups = similar_groups(docs, id_col, text_col, **options)
     gone = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("gone")).distinct()
-    return docs.join(gone, docs[id_col] == F.col("gone"), "left_anti")
+    rows = carry(docs, id=F.col(id_col))
+    return rows.join(gone, F.col("id") == F.col("gone"), "left_anti").select(f"{ROW}.*")
