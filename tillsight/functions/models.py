@@ -78,6 +78,18 @@ def hyp2f1_series(A: float, B: float, C: Column, z: Column, growth: float) -> Co
         / ((C + j) * (j + F.lit(1.0))) * acc)
 
 
+def dropout_log_odds(model: PurchaseModel, x="frequency", tx="span_weeks", T="age_weeks") -> Column:
+    """Log odds that a customer with repeat purchases has stopped buying."""
+    x, tx, T = _c(x), _c(tx), _c(T)
+    return (F.lit(math.log(model.a)) - F.log(F.lit(model.b - 1) + x)
+            + (F.lit(model.r) + x) * (F.log(F.lit(model.alpha) + T) - F.log(F.lit(model.alpha) + tx)))
+
+
+def still_active(model: PurchaseModel, x="frequency", tx="span_weeks", T="age_weeks") -> Column:
+    """BG/NBD probability that a repeat customer has not dropped out."""
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(dropout_log_odds(model, x, tx, T)))
+
+
 def expected_purchases(model: PurchaseModel, t, x="frequency", tx="span_weeks",
                        T="age_weeks") -> Column:
     """BG/NBD expected number of purchases in the next ``t`` weeks.
@@ -94,9 +106,7 @@ def expected_purchases(model: PurchaseModel, t, x="frequency", tx="span_weeks",
     series = hyp2f1_series(A, B, F.lit(a + b - 1) + x, z, growth=a - 2 - r)
     head = (F.lit(a + b - 1) + x) / F.lit(a - 1)
     numer = head * (F.lit(1.0) - F.pow(F.lit(1.0) - z, F.lit(a - 1)) * series)
-    log_odds = (F.lit(math.log(a)) - F.log(F.lit(b - 1) + x)
-                + (F.lit(r) + x) * (F.log(F.lit(alpha) + T) - F.log(F.lit(alpha) + tx)))
-    denom = F.lit(1.0) + F.when(x > 0, F.exp(log_odds)).otherwise(F.lit(0.0))
+    denom = F.lit(1.0) + F.when(x > 0, F.exp(dropout_log_odds(model, x, tx, T))).otherwise(F.lit(0.0))
     return F.when(t <= 0, F.lit(0.0)).otherwise(numer / denom)
 
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.dates import days_after_midnight
+from tillsight.functions.dates import days_after_midnight, elapsed_days
 from tillsight.operators.cleaning import (
     is_cancellation,
     line_revenue,
@@ -162,3 +162,30 @@ def invoice_size_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     return (totals.withColumn("side", side).where(F.col("side").isNotNull())
             .select("invoice", "total", "side", F.lit(lim.low).alias("low"),
                     F.lit(lim.high).alias("high")))
+
+
+def match_returns_to_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every returned product with the customer's latest earlier sale of it
+    (null without one) and the days in between.
+
+    Sales and returns of a customer and product are put in order of time, sales
+    first, and each return takes the last sale before it: one shuffle, no join."""
+    lines = (read_invoice_lines(spark, source_dir).where(F.col("customer_id").isNotNull())
+             .drop("ingested_at").distinct())
+    cancelled = is_cancellation("invoice")
+    returned = (lines.where(cancelled & (F.col("quantity") < 0))
+                .groupBy("invoice", "stock_code", "customer_id", "invoice_date")
+                .agg((-F.sum("quantity")).alias("returned_quantity"),
+                     (-F.sum(line_revenue())).alias("returned_value")))
+    # Of sales at one moment the smallest invoice counts.
+    sales = (lines.where(~cancelled & (F.col("quantity") > 0))
+             .groupBy("stock_code", "customer_id", "invoice_date").agg(F.min("invoice").alias("sale_invoice"))
+             .withColumn("sale_date", F.col("invoice_date")))
+    before = (Window.partitionBy("customer_id", "stock_code")
+              .orderBy("invoice_date", F.col("sale_invoice").isNull())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    last = lambda c: F.last(c, ignorenulls=True).over(before).alias(c)
+    keep = ["invoice", "stock_code", "customer_id", "invoice_date", "returned_quantity", "returned_value"]
+    return (returned.unionByName(sales, allowMissingColumns=True)
+            .select(*keep, last("sale_invoice"), last("sale_date")).where(F.col("invoice").isNotNull())
+            .withColumn("days_to_return", elapsed_days("sale_date", "invoice_date")))

@@ -269,3 +269,17 @@ def omnichannel_profile(spark: SparkSession, source_dir: str) -> DataFrame:
             .select("column_name", "null_count", "count", "mean", "std", "min", "p25", "p50",
                     "p75", "max")
             .where(F.col("column_name").isin(cols)))
+
+
+def omnichannel_category_interest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers, orders and spend per category of interest and RFM segment, to
+    size category campaigns.  A customer counts in full in each category, and
+    under a null one without any."""
+    text = F.regexp_replace(F.trim("interested_in_categories_12"), r"^\[|\]\z", "")
+    items = F.array_distinct(F.filter(F.transform(F.split(text, ","), lambda c: F.trim(c)), lambda c: c != ""))
+    interests = (omni.ingest_customers(read_omni_customers(spark, source_dir))
+                 .select("master_id", F.explode_outer(items).alias("category")))
+    return (omnichannel_rfm_segmentation(spark, source_dir).join(interests, "master_id")
+            .groupBy("category", "segment")
+            .agg(F.count(F.lit(1)).cast("long").alias("customers"), F.sum("frequency").alias("orders"),
+                 F.sum("monetary").alias("spend")))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import naive_literal
-from tillsight.functions.models import PurchaseModel, SpendModel
+from tillsight.functions.models import PurchaseModel, SpendModel, still_active
 from tillsight.operators.cleaning import model_lines
 from tillsight.operators.customers import lifetime_summary
 from tillsight.operators.fitting import (
@@ -328,6 +328,32 @@ def holdout_spend_check(spark: SparkSession, source_dir: str, cutoff=None,
 # Cross views with the RFM and historical tables
 # ---------------------------------------------------------------------------
 
+def predicted_tier_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers, mean and sum of every forecast measure per predicted tier
+    (null tier too), to see what sets the tiers apart."""
+    table, _ = predict_from_lines(read_invoice_lines(spark, source_dir))
+    measures = [c for c in PREDICTED_COLUMNS if c not in ("customer_id", "segment")]
+    return table.groupBy("segment").agg(
+        F.count(F.lit(1)).cast("long").alias("customers"),
+        *[f(c).alias(f"{c}_{name}") for c in measures for name, f in (("mean", F.avg), ("sum", F.sum))])
+
+
+def active_probability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability that each repeat customer still buys, under the fitted
+    purchase model, with their RFM segment and usual spend: valuable customers
+    about to be lost have a low one."""
+    from tillsight.plans.rfm import scored_customers
+
+    lines = read_invoice_lines(spark, source_dir)
+    capped, _ = capped_model_lines(lines)
+    summary = persisted_summary(capped)
+    model = fit_models(summary).purchase_model
+    segments = scored_customers(lines).select("customer_id", "segment")
+    return (summary.withColumn("p_active", still_active(model)).join(segments, "customer_id", "left")
+            .select("customer_id", "frequency", "monetary",
+                    (F.col("age_weeks") - F.col("span_weeks")).alias("weeks_silent"), "p_active", "segment"))
+
+
 def clv_segment_crosstab(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers and predicted CLV per (RFM segment, predicted tier)."""
     from tillsight.plans.rfm import scored_customers
