@@ -3,10 +3,14 @@ counting anything twice."""
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tillsight.plans import omnichannel, rfm
 from tillsight.session import work_path
+from tillsight.sources import versioned
+from tillsight.sources.tables import read_table
 from tillsight.streaming import jobs
+from tillsight.streaming.runner import run_incremental, stream_table
 
 
 def _sorted(df, keys):
@@ -53,3 +57,39 @@ def test_files_that_arrive_later_are_added(spark, sf0001):
     assert both.agg({"lines": "sum"}).first()[0] == lines.count()
     with pytest.raises(ValueError, match="not the checkpoint"):
         jobs.streaming_daily_revenue(spark, f"{base}/in", f"{base}/table", f"{base}/other")
+
+
+def test_small_batches_write_only_their_changes(spark, sf0001):
+    base = work_path(spark, "test-changes")
+    lines = spark.read.parquet(f"{sf0001}/invoice_lines.parquet")
+    lines.repartition(7).write.parquet(f"{base}/in/invoice_lines.parquet")
+    stream = stream_table(spark, f"{base}/in", "invoice_lines", max_files_per_trigger=1)
+
+    def per_country(rows, amount):
+        return rows.groupBy("country").agg(F.sum(amount).alias("lines"))
+
+    def merge(old, new):
+        return per_country(new if old is None else old.unionByName(new), "lines")
+
+    got = run_incremental(stream, f"{base}/table", f"{base}/checkpoint",
+                          lambda batch: per_country(batch, F.lit(1)), merge, compact_after=3)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, per_country(lines, F.lit(1)).collect()))
+    assert sorted(versioned.committed_versions(spark, f"{base}/table", "change")) == [1, 2, 3, 4, 5, 6, 7]
+    assert sorted(versioned.committed_versions(spark, f"{base}/table")) == [3, 6]
+
+
+def test_a_tie_settled_by_a_later_extract_stops_nothing(spark, sf0001):
+    base = work_path(spark, "test-ties")
+    read_table(spark, sf0001, "omni_customers").write.parquet(f"{base}/omni_customers.parquet")
+    change = spark.read.parquet(f"{sf0001}/omni_updates.parquet").where("change = 'upsert'").limit(1).cache()
+    at = lambda day, orders: change.withColumns({
+        "extracted_at": F.lit(f"2031-01-0{day} 00:00:00").cast("timestamp_ntz"),
+        "first_order_date": F.lit("2020-01-01"), "last_order_date": F.lit("2020-06-01"),
+        "order_num_total_ever_online": F.lit(orders)})
+    at(1, 4.0).unionByName(at(1, 5.0)).write.parquet(f"{base}/omni_updates.parquet")
+    with pytest.raises(ValueError, match="share the latest extract time"):
+        jobs.streaming_omnichannel_merge(spark, base, f"{base}/table")
+    at(2, 6.0).write.parquet(f"{base}/omni_updates_2.parquet")
+    got = jobs.streaming_omnichannel_merge(spark, base, f"{base}/table")
+    row = got.where(F.col("master_id") == change.first()["master_id"]).first()
+    assert row["order_num_total_ever_online"] == 6.0

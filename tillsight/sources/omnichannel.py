@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.dates import naive_literal, parse_iso_date
 from tillsight.schemas import OMNI_CUSTOMERS, OMNI_MEASURES
+from tillsight.sources.tables import UNREADABLE
 
 DATE_COLUMNS = [f.name for f in OMNI_CUSTOMERS.fields if "date" in f.name]
 CUSTOMER_COLUMNS = [f.name for f in OMNI_CUSTOMERS.fields]
@@ -51,7 +52,10 @@ def typed(df: DataFrame) -> DataFrame:
 
 
 def _distinct_rows(raw: DataFrame) -> DataFrame:
-    return raw.select(*CUSTOMER_COLUMNS).distinct()
+    """Distinct rows with the first rule each breaks (``_problem``); a value that
+    the extract holds in no readable form breaks one too."""
+    unreadable = F.col(UNREADABLE) if UNREADABLE in raw.columns else F.lit(None).cast("string")
+    return raw.select(*CUSTOMER_COLUMNS, F.coalesce(unreadable, row_problem()).alias("_problem")).distinct()
 
 
 def _per_customer(rows: DataFrame) -> DataFrame:
@@ -63,7 +67,7 @@ def _per_customer(rows: DataFrame) -> DataFrame:
     never has to fit in one task, as a window by master_id would require."""
     return rows.groupBy("master_id").agg(
         F.count(F.lit(1)).alias("_rows"),
-        F.max(row_problem().isNotNull().cast("int")).alias("_any_problem"),
+        F.max(F.col("_problem").isNotNull().cast("int")).alias("_any_problem"),
         F.max(F.struct(*CUSTOMER_COLUMNS[1:])).alias("_row"))
 
 
@@ -82,7 +86,7 @@ def quarantine_customers(raw: DataFrame) -> DataFrame:
                 .select("master_id", "_rows"))
     # Rejected ids are few next to the rows; adaptive execution broadcasts
     # them when small and splits a hot id otherwise.
-    bad = rows.join(rejected, "master_id").withColumn("_problem", row_problem())
+    bad = rows.join(rejected, "master_id")
     reason = (F.when(F.col("_rows") > 1, F.lit("conflicting rows for one customer"))
               .otherwise(F.coalesce(F.col("_problem"), F.lit("another row of this customer is invalid"))))
     return bad.select("master_id", "first_order_date", "last_order_date", *OMNI_MEASURES,
@@ -93,7 +97,7 @@ def initial_state(customers: DataFrame) -> DataFrame:
     """Typed customers as a change-tracking table (no change applied yet)."""
     return (customers.withColumn("updated_at", F.lit(None).cast("timestamp_ntz"))
             .withColumn("_changed_at", F.lit(None).cast("timestamp_ntz"))
-            .withColumn("_deleted", F.lit(False)))
+            .withColumn("_deleted", F.lit(False)).withColumn("_conflict", F.lit(False)))
 
 
 def apply_changes(state: DataFrame, updates: DataFrame) -> DataFrame:
@@ -104,7 +108,8 @@ def apply_changes(state: DataFrame, updates: DataFrame) -> DataFrame:
     never overrides a newer one.  Rules: rows repeated in full count once;
     upserts failing validation are ignored; per master_id the change with
     the latest time wins; at equal times a delete wins over an upsert; two
-    different upserts at the same latest time fail.
+    different upserts at the same latest time are marked as ``_conflict``, which
+    a later change settles and :func:`current_customers` refuses.
     """
     fields = CUSTOMER_COLUMNS[1:]
     ups = updates.distinct()
@@ -113,9 +118,10 @@ def apply_changes(state: DataFrame, updates: DataFrame) -> DataFrame:
     changes = typed(ups).select(
         "master_id", *[F.when(~is_delete, F.col(c)).alias(c) for c in fields],
         F.col("extracted_at").alias("_t"), is_delete.alias("_del"),
-        F.when(~is_delete, F.col("extracted_at")).alias("_upd"))
+        F.when(~is_delete, F.col("extracted_at")).alias("_upd"), F.lit(False).alias("_open"))
     current = state.select("master_id", *fields, F.col("_changed_at").alias("_t"),
-                           F.col("_deleted").alias("_del"), F.col("updated_at").alias("_upd"))
+                           F.col("_deleted").alias("_del"), F.col("updated_at").alias("_upd"),
+                           F.col("_conflict").alias("_open"))
     row = F.struct(*fields, F.col("_upd").alias("_upd"))
     # First per (master_id, change time), then the latest time per master_id:
     # two hash aggregates, so one master_id with very many changes is
@@ -125,24 +131,31 @@ def apply_changes(state: DataFrame, updates: DataFrame) -> DataFrame:
                 .agg(F.max(F.col("_del").cast("int")).alias("_anydel"),
                      F.min(F.when(~F.col("_del"), F.struct(*fields))).alias("_lowest"),
                      F.max(F.when(~F.col("_del"), F.struct(*fields))).alias("_highest"),
-                     F.max(F.when(~F.col("_del"), row)).alias("_row"))
+                     F.max(F.when(~F.col("_del"), row)).alias("_row"), F.max("_open").alias("_open"))
                 # Upserts at one time disagree exactly when their smallest and
                 # largest rows differ; no distinct count is needed.
-                .withColumn("_conflict", ~F.col("_lowest").eqNullSafe(F.col("_highest")))
-                .drop("_lowest", "_highest"))
+                .withColumn("_conflict", (F.col("_anydel") == 0)
+                            & (F.col("_open") | ~F.col("_lowest").eqNullSafe(F.col("_highest"))))
+                .drop("_lowest", "_highest", "_open"))
     # Structs order field by field: a known time beats none, then the later
     # time wins; (master_id, _t) is unique here, so later fields never decide.
     latest = F.max(F.struct(F.col("_t").isNotNull().alias("_known"), F.col("_t").alias("_tmax"),
                             "_anydel", "_conflict", "_row"))
     decided = (per_time.groupBy("master_id").agg(latest.alias("_top"))
                .select("master_id", "_top._tmax", "_top._anydel", "_top._conflict", "_top._row"))
-    if decided.where((F.col("_anydel") == 0) & F.col("_conflict")).limit(1).count():
-        raise ValueError("two different upserts of one customer share the latest extract time")
     deleted = F.col("_anydel") == 1
     return decided.select(
         "master_id", *[F.when(~deleted, F.col(f"_row.{c}")).alias(c) for c in fields],
         F.when(~deleted, F.col("_row._upd")).alias("updated_at"),
-        F.col("_tmax").alias("_changed_at"), deleted.alias("_deleted"))
+        F.col("_tmax").alias("_changed_at"), deleted.alias("_deleted"), "_conflict")
+
+
+def current_customers(state: DataFrame) -> DataFrame:
+    """The customers of a change-tracking table that are not deleted; fails
+    where two different upserts share a customer's latest change time."""
+    if state.where("_conflict").limit(1).count():
+        raise ValueError("two different upserts of one customer share the latest extract time")
+    return state.where(~F.col("_deleted")).select(*CUSTOMER_COLUMNS, "updated_at")
 
 
 def merge_updates(customers: DataFrame, updates: DataFrame, as_of=None) -> DataFrame:
@@ -152,5 +165,4 @@ def merge_updates(customers: DataFrame, updates: DataFrame, as_of=None) -> DataF
     table."""
     if as_of is not None:
         updates = updates.where(F.col("extracted_at") <= naive_literal(as_of))
-    merged = apply_changes(initial_state(customers), updates)
-    return merged.where(~F.col("_deleted")).select(*CUSTOMER_COLUMNS, "updated_at")
+    return current_customers(apply_changes(initial_state(customers), updates))

@@ -3,8 +3,8 @@
 Every job states its result as the final table after all input has
 arrived; lines may arrive in any order and in any batches, late ones
 included (nothing is dropped for lateness, so no watermark bounds the
-state).  Per-batch work is a hash aggregation of the batch, merged with the
-previous table version by key.
+state).  Per-batch work is a hash aggregation of the batch; its result is merged
+by key when the table is read.
 """
 
 from __future__ import annotations
@@ -181,4 +181,4 @@ def streaming_omnichannel_merge(spark: SparkSession, source_dir: str,
 
     table = run_incremental(stream_table(spark, source_dir, "omni_updates"), table_path,
                             checkpoint_path, partial, merge, initial)
-    return table.where(~F.col("_deleted")).select(*MERGE_COLUMNS)
+    return omni.current_customers(table).select(*MERGE_COLUMNS)

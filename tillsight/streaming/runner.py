@@ -1,9 +1,11 @@
 """Incremental table maintenance with ``foreachBatch``.
 
-Each micro-batch is reduced to partial aggregates, merged with the latest
-committed version of the target table, and written as version
-``batch_id + 1`` (version 0 is the optional initial table).  A batch whose
-version is already committed is skipped, so replaying a batch after a stop
+Each micro-batch is reduced to partial aggregates, and these alone are written,
+as change ``batch_id + 1`` of the target table (version 0 is the optional initial
+table).  Readers merge the changes into the last whole version; after every
+``compact_after`` changes the merged table is written as a whole, so a small
+batch costs what it holds and reading never merges more than that many.  A batch
+whose change is already committed is skipped, so replaying a batch after a stop
 (Spark re-runs the last uncommitted batch from its checkpoint) never counts
 anything twice, and nothing is lost because the checkpoint only advances
 after the batch function returns.
@@ -20,6 +22,8 @@ from tillsight.session import work_path
 from tillsight.sources import versioned
 from tillsight.sources.tables import nan_to_null
 
+COMPACT_AFTER = 16
+
 
 def stream_table(spark: SparkSession, source_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -35,27 +39,40 @@ def run_incremental(stream: DataFrame, table_path: str, checkpoint_path: str,
                     partial: Callable[[DataFrame], DataFrame],
                     merge: Callable[[DataFrame | None, DataFrame], DataFrame],
                     initial: Callable[[], DataFrame] | None = None,
-                    timeout_seconds: float | None = None) -> DataFrame:
-    """Process everything available, then return the latest table version.
+                    timeout_seconds: float | None = None,
+                    compact_after: int = COMPACT_AFTER) -> DataFrame:
+    """Process everything available, then return the table with all changes.
 
     The checkpoint says which input the table holds, so one without the other
     is refused.  A run that takes longer than ``timeout_seconds`` is stopped and
     raises; call it again with the same paths to go on."""
     spark = stream.sparkSession
-    current = versioned.latest(spark, table_path)
+
+    def stored(session: SparkSession) -> tuple[int, str | None, dict[int, str]]:
+        """Version reached (-1: none), last whole version, changes after it."""
+        number, whole = versioned.latest(session, table_path) or (-1, None)
+        changes = versioned.changes_since(session, table_path, number)
+        return max([number, *changes]), whole, changes
+
+    def merged(session: SparkSession) -> DataFrame | None:
+        _, whole, changes = stored(session)
+        base = None if whole is None else session.read.parquet(whole)
+        return merge(base, session.read.parquet(*changes.values())) if changes else base
+
+    reached = stored(spark)[0]
     has = lambda part: versioned.exists(spark, f"{checkpoint_path}/{part}")
-    if has("commits") if current is None else current[0] > 0 and not has("offsets"):
+    if has("commits") if reached < 0 else reached > 0 and not has("offsets"):
         raise ValueError(f"{checkpoint_path} is not the checkpoint of the table {table_path}")
-    if initial is not None and versioned.latest(spark, table_path) is None:
+    if initial is not None and reached < 0:
         versioned.write_version(initial(), table_path, 0)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        current = versioned.latest(batch.sparkSession, table_path)
-        if current is not None and current[0] >= version:
+        session, version = batch.sparkSession, batch_id + 1
+        if stored(session)[0] >= version:
             return
-        base = None if current is None else batch.sparkSession.read.parquet(current[1])
-        versioned.write_version(merge(base, partial(batch)), table_path, version)
+        versioned.write_version(partial(batch), table_path, version, "change")
+        if len(stored(session)[2]) >= compact_after:
+            versioned.write_version(merged(session), table_path, version)
 
     query = (stream.writeStream.foreachBatch(apply)
              .option("checkpointLocation", checkpoint_path)
@@ -66,7 +83,7 @@ def run_incremental(stream: DataFrame, table_path: str, checkpoint_path: str,
         raise TimeoutError(f"the stream did not finish within {timeout_seconds} seconds")
     if query.exception() is not None:
         raise RuntimeError(f"streaming job failed: {query.exception()}")
-    result = versioned.read_latest(spark, table_path)
+    result = merged(spark)
     if result is None:
         raise RuntimeError("the stream produced no table version")
     return result
