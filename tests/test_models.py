@@ -130,3 +130,10 @@ def test_fit_rejects_span_beyond_age(spark):
     bad = spark.createDataFrame([(2, 10.0, 5.0)], "frequency long, span_weeks double, age_weeks double")
     with pytest.raises(ValueError):
         fit_purchase_model(bad)
+
+
+def test_unfinished_fit_is_refused(synthetic_summary):
+    df, _ = synthetic_summary
+    with pytest.raises(RuntimeError, match="did not converge"):
+        fit_both_models(df, max_iter=1)
+    assert not fit_purchase_model(df, max_iter=1, allow_unconverged=True).converged

@@ -98,11 +98,7 @@ def lifetime_summary(clean_lines: DataFrame, analysis_date=None, key: str = "cus
 def customer_country(clean_lines: DataFrame, key: str = "customer_id") -> DataFrame:
     """Country of each customer's latest line; ties go to the smallest name.
 
-    Lines are first reduced to one row per (customer, country), so the
-    per-customer steps see one row per country however many lines a
-    customer has."""
-    per_country = clean_lines.groupBy(key, "country").agg(F.max("invoice_date").alias("_last"))
-    ranked = per_country.groupBy(key).agg(F.max("_last").alias("_best"))
-    return (per_country.join(ranked, key)
-            .where(F.col("_last") == F.col("_best"))
-            .groupBy(key).agg(F.min("country").alias("country")))
+    Lines are first reduced to one row per (customer, time), so a customer's
+    many lines are combined where they are read."""
+    per_time = clean_lines.groupBy(key, "invoice_date").agg(F.min("country").alias("country"))
+    return per_time.groupBy(key).agg(F.max_by("country", "invoice_date").alias("country"))

@@ -95,6 +95,8 @@ def _newton_search(phi0: np.ndarray, max_iter: int = 100, tol: float = 1e-10):
                 break
             scale *= LINE_SEARCH_STEPS[-1] / 2
         if accepted is None:
+            # No step improves: at a stationary point only rounding is left.
+            converged = bool(np.max(np.abs(g)) < 1e-6)
             break
         trial, ft, gt, Ht = accepted
         improvement = f - ft
@@ -105,12 +107,15 @@ def _newton_search(phi0: np.ndarray, max_iter: int = 100, tol: float = 1e-10):
     return phi, f, g, it, converged
 
 
-def _run_in_lockstep(data: DataFrame, problems: list, max_iter: int) -> list[FitResult]:
+def _run_in_lockstep(data: DataFrame, problems: list, max_iter: int,
+                     allow_unconverged: bool) -> list[FitResult]:
     """Run one Newton search per problem over the same rows.
 
     Every round gathers the points all unfinished searches ask for and
     evaluates them in a single aggregate over ``data``, so fitting several
     models costs as many jobs as the slowest search needs, not their sum.
+    A search that ends before it reaches a minimum raises, unless
+    ``allow_unconverged``; the result's ``converged`` then tells.
     """
     searches = [_newton_search(np.full(p.size, 0.1), max_iter) for p in problems]
     asked = [next(s) for s in searches]
@@ -125,6 +130,10 @@ def _run_in_lockstep(data: DataFrame, problems: list, max_iter: int) -> list[Fit
             except StopIteration as stop:
                 done[i] = problems[i].result(*stop.value)
                 asked[i] = None
+    for problem, fit in zip(problems, done):
+        if not (fit.converged or allow_unconverged):
+            raise RuntimeError(f"the {problem.name} model did not converge in {fit.iterations} iterations "
+                               f"(gradient {fit.gradient_norm:.2g})")
     return done
 
 
@@ -205,6 +214,7 @@ _BGNBD_AGGS = ["sum(h) AS h", "sum(wA * dA0 + wB * dB0) AS g0", "sum(wA * dA1 +
 class _PurchaseProblem:
     """BG/NBD terms over rows with ``_x`` and time columns scaled by ``S``."""
 
+    name = "purchase"
     size = 4
     params = ["_pr", "_pal", "_pa", "_pb"]
     aggs = _BGNBD_AGGS
@@ -289,14 +299,15 @@ class _PurchaseProblem:
 
 def fit_purchase_model(summary: DataFrame, x: str = "frequency", tx: str = "span_weeks",
                        T: str = "age_weeks", penalizer: float = 0.01,
-                       max_iter: int = 100) -> FitResult:
+                       max_iter: int = 100, allow_unconverged: bool = False) -> FitResult:
     """Fit BG/NBD (r, alpha, a, b) by penalised maximum likelihood.
 
     ``summary`` should be persisted; it is read once per iteration.  Fails on
-    ``tx > T``, negative ``tx`` or negative ``x``.
+    ``tx > T``, negative ``tx`` or negative ``x``, and when no minimum is
+    reached in ``max_iter`` iterations, unless ``allow_unconverged``.
     """
     problem = _PurchaseProblem(summary, x, tx, T, penalizer)
-    return _run_in_lockstep(summary.select(*problem.columns), [problem], max_iter)[0]
+    return _run_in_lockstep(summary.select(*problem.columns), [problem], max_iter, allow_unconverged)[0]
 
 
 def purchase_model(result: FitResult) -> PurchaseModel:
@@ -315,6 +326,7 @@ _GG_AGGS = ["sum(_x * ln(vm)) AS A", "sum(ln(vm)) AS B", "sum(_x / vm) AS A1",
 class _SpendProblem:
     """Gamma-Gamma terms over rows with ``_x`` and ``_m``."""
 
+    name = "spend"
     size = 3
     # Only v enters the per-customer terms.
     params = ["_pv"]
@@ -383,16 +395,18 @@ class _SpendProblem:
 
 
 def fit_spend_model(summary: DataFrame, x: str = "frequency", m: str = "monetary",
-                    penalizer: float = 0.01, max_iter: int = 100) -> FitResult:
+                    penalizer: float = 0.01, max_iter: int = 100,
+                    allow_unconverged: bool = False) -> FitResult:
     """Fit Gamma-Gamma (p, q, v) by penalised maximum likelihood (no
     rescaling).  Fails on ``m <= 0`` or ``x < 1``."""
     problem = _SpendProblem(summary, x, m, penalizer)
-    return _run_in_lockstep(summary.select(*problem.columns), [problem], max_iter)[0]
+    return _run_in_lockstep(summary.select(*problem.columns), [problem], max_iter, allow_unconverged)[0]
 
 
 def fit_both_models(summary: DataFrame, x: str = "frequency", tx: str = "span_weeks",
                     T: str = "age_weeks", m: str = "monetary", penalizer: float = 0.01,
-                    max_iter: int = 100) -> tuple[FitResult, FitResult]:
+                    max_iter: int = 100,
+                    allow_unconverged: bool = False) -> tuple[FitResult, FitResult]:
     """Fit BG/NBD and Gamma-Gamma to the same summary together: each Newton
     round of both fits is one aggregate over the summary.  The results equal
     those of ``fit_purchase_model`` and ``fit_spend_model`` run apart."""
@@ -401,7 +415,7 @@ def fit_both_models(summary: DataFrame, x: str = "frequency", tx: str = "span_we
     purchase = _PurchaseProblem(summary, x, tx, T, penalizer, counts)
     spend = _SpendProblem(summary, x, m, penalizer, counts)
     data = summary.select(*purchase.columns, F.col(m).cast("double").alias("_m"))
-    fits = _run_in_lockstep(data, [purchase, spend], max_iter)
+    fits = _run_in_lockstep(data, [purchase, spend], max_iter, allow_unconverged)
     return fits[0], fits[1]
 
 

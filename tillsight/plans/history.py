@@ -17,10 +17,10 @@ HISTORY_COLUMNS = ["invoice", "description", "quantity", "invoice_date", "price"
 
 
 def ingest_workbooks(spark: SparkSession, source_dir: str, table_path: str | None = None,
-                     quarantine_path: str | None = None) -> DataFrame:
+                     quarantine_path: str | None = None, sheet: str | None = None) -> DataFrame:
     """Typed invoice lines from spreadsheet rows; optionally writes the lines
-    table and the rejected rows."""
-    rows = read_sheet_rows(spark, source_dir)
+    table and the rejected rows, or reads only the sheet with one name."""
+    rows = workbooks.of_sheet(read_sheet_rows(spark, source_dir), sheet)
     lines = workbooks.ingest(rows)
     if quarantine_path:
         write_table(workbooks.quarantine(rows), quarantine_path)

@@ -129,27 +129,16 @@ def guest_sales_share(spark: SparkSession, source_dir: str) -> DataFrame:
             .withColumn("guest_share", F.try_divide(F.col("guest_revenue"), F.col("revenue"))))
 
 
-def approx_customer_counts(spark: SparkSession, source_dir: str, rsd: float = 0.005,
-                           exact_below: int = 1000) -> DataFrame:
+def approx_customer_counts(spark: SparkSession, source_dir: str, log_entries: int = 16) -> DataFrame:
     """Exact line counts and approximate distinct customers per country.
 
-    A HyperLogLog sketch (one pass) estimates the customers; countries whose
-    estimate is small are then counted exactly, reading only their rows, so
-    small counts are exact and the large ones stay within the sketch error.
-    """
-    lines = read_invoice_lines(spark, source_dir)
-    sketch = (lines.groupBy("country")
-              .agg(F.count(F.lit(1)).cast("long").alias("lines"),
-                   F.count_if(F.col("customer_id").isNull()).cast("long").alias("guest_lines"),
-                   F.approx_count_distinct("customer_id", rsd).alias("_approx")))
-    small = [r["country"] for r in sketch.where(F.col("_approx") <= exact_below).select("country").collect()]
-    exact = (lines.where(F.col("country").isin(small) & F.col("customer_id").isNotNull())
-             .groupBy("country", "customer_id").agg(F.count(F.lit(1)).alias("_n"))
-             .groupBy("country").agg(F.count(F.lit(1)).alias("_exact")))
-    return (sketch.join(exact, "country", "left")
-            .select("country", "lines", "guest_lines",
-                    F.when(F.col("country").isin(small), F.coalesce(F.col("_exact"), F.lit(0)))
-                    .otherwise(F.col("_approx")).cast("double").alias("customers")))
+    One pass: a sketch of ``2**log_entries`` customers per country counts up to
+    about that many exactly and estimates more within about 0.4%."""
+    return (read_invoice_lines(spark, source_dir).groupBy("country")
+            .agg(F.count(F.lit(1)).cast("long").alias("lines"),
+                 F.count_if(F.col("customer_id").isNull()).cast("long").alias("guest_lines"),
+                 F.theta_sketch_estimate(F.theta_sketch_agg("customer_id", log_entries))
+                 .cast("double").alias("customers")))
 
 
 def invoice_size_outliers(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -267,7 +267,8 @@ def _holdout_split(spark: SparkSession, source_dir: str, cutoff=None):
     import datetime as dt
 
     capped, _ = capped_model_lines(read_invoice_lines(spark, source_dir))
-    capped = capped.persist(StorageLevel.MEMORY_AND_DISK)
+    capped = (capped.select("customer_id", "invoice", "invoice_date", "quantity", "price")
+              .persist(StorageLevel.MEMORY_AND_DISK))
     latest = capped.agg(F.max("invoice_date")).first()[0]
     if latest is None:
         raise ValueError("no model lines")

@@ -98,12 +98,18 @@ def typed_lines(classified: DataFrame) -> DataFrame:
         _cell(7).alias("country"))
 
 
+def of_sheet(rows: DataFrame, sheet: str | None) -> DataFrame:
+    """The rows of the sheet with this name; all rows without a name."""
+    return rows if sheet is None else rows.where(F.col("sheet") == sheet)
+
+
 def ingest(rows: DataFrame, check_header: bool = True) -> DataFrame:
     """Typed invoice lines from sheet rows; fails if any header is wrong."""
     if check_header:
-        bad = [r["workbook"] for r in header_check(rows).where(~F.col("header_ok")).collect()]
-        if bad:
-            raise ValueError(f"unexpected header in workbooks: {sorted(bad)[:10]}")
+        bad = header_check(rows).where(~F.col("header_ok")).select("workbook").orderBy("workbook").limit(10)
+        names = [r["workbook"] for r in bad.collect()]
+        if names:
+            raise ValueError(f"unexpected header in workbooks: {names}")
     return typed_lines(classify(rows))
 
 
