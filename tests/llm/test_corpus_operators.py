@@ -202,7 +202,7 @@ def test_personal_data_and_its_surroundings(spark, docs, empty):
     # Made-up identifiers.
     known = [f"Please write to agent{k}@mail.example.com today" for k in range(6)]
     texts = [*known, "Please write to agent77(at)mail today", "room 77 is free", "é +1 (555) 010-9999 x 10.0.0.256 10.0.0.1",
-             "4111 1111-1111 1111 4111111111111112", "a@b.c.d_e@f.g", None, "1 " * 30000]
+             "4111 1111-1111 1111 4111111111111112", "a@b.c.d_e@f.g", None, "1 " * 30000, "u1@m.com " * 20000]
     rows = [(k, t) for k, t in enumerate(texts)]
     got = {r[0]: r for r in personal_data.find_personal_data(
         spark.createDataFrame([*rows, rows[0]], "doc_id bigint, text string")).collect()}
@@ -213,6 +213,7 @@ def test_personal_data_and_its_surroundings(spark, docs, empty):
     assert spans(9, "known") == [(0, "card", 19)] or spans(9, "known") == []
     assert spans(10, "known") == [(0, "email", 7), (7, "email", 13)] or spans(10, "known") == [(0, "email", 5), (5, "email", 11)]
     assert spans(11, "known") == spans(12, "known") == []
+    assert spans(13, "known") == [(9 * k, "email", 9 * k + 8) for k in range(20000)]
     assert personal_data.find_personal_data(docs).count() == len(ROWS)
     assert personal_data.find_personal_data(empty).count() == 0
 

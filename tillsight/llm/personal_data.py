@@ -12,6 +12,8 @@ All of it is done by Spark's own functions.  Offsets count code points.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +35,27 @@ VALUE = r"(?<![A-Za-z0-9_@.+/-])(?=[A-Za-z0-9_@.+/-]{6})[A-Za-z_.+/-]*+[0-9@][A-
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 SPANS = "array<struct<start:int,kind:int,end:int,value:string,before:string>>"
 CONTEXT_CHARS = 80
+BLOCK = 256
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def sums_before(numbers: Column) -> Column:
+    """For each number the sum of all before it.  Growing an array copies it, so
+    sums run within blocks, and over the blocks' totals."""
+    def run(start: Column, values: Column) -> Column:
+        return F.aggregate(values, F.array(start), lambda done, n: F.concat(done, F.array(F.element_at(done, -1) + n)))
+
+    def add_up(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), lambda a, n: a + n))
+        starts = F.slice(run(F.lit(0), totals), F.lit(1), F.size(blocks))
+        return F.flatten(F.zip_with(blocks, starts, lambda b, start: F.slice(run(start, b), F.lit(1), F.size(b))))
+
+    return bound(numbers, lambda n: bound(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(n), F.lit(1)), F.lit(BLOCK)), lambda at: F.slice(n, at, F.lit(BLOCK))), add_up))
 
 
 def find(text: Column, pattern: str, kind: int) -> Column:
@@ -40,17 +63,16 @@ def find(text: Column, pattern: str, kind: int) -> Column:
     ``value`` and the text ``before`` (since the previous match)."""
     pieces = F.arrays_zip(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
 
-    def add(done: Column, piece: Column) -> Column:
+    def span(piece: Column, at: Column) -> Column:
         gap, value = piece["0"], piece["1"]
-        start = done["at"] + F.length(gap)
-        end = start + F.length(value)
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), value.alias("value"),
-                        F.substring(gap, -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"))
-        return F.struct(F.coalesce(end, start).alias("at"),
-                        F.when(value.isNull(), done["out"]).otherwise(F.concat(done["out"], F.array(span))).alias("out"))
-
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("out"))
-    return F.aggregate(pieces, nothing, add, lambda done: done["out"])
+        start = at + F.length(gap)
+        return F.struct(start.alias("start"), F.lit(kind).alias("kind"), (start + F.length(value)).alias("end"),
+                        value.alias("value"), F.substring(gap, -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"))
+
+    # After the last match there is a gap without a value.
+    size = lambda piece: F.length(piece["0"]) + F.coalesce(F.length(piece["1"]), F.lit(0))
+    spans = bound(pieces, lambda every: F.zip_with(every, sums_before(F.transform(every, size)), span))
+    return F.filter(spans, lambda s: s["value"].isNotNull())
 
 
 def known_formats(text: Column) -> Column:
