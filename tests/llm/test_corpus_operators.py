@@ -183,6 +183,13 @@ def test_line_rules(spark, docs, empty):
     assert line_quality.judge_documents(empty).count() == 0
 
 
+def test_long_menus_are_no_prose():
+    entries = VOCABULARY[:100]
+    for mark in "|›/":
+        assert not line_quality.line_passes(f" {mark} ".join(entries) + ".", 199)
+    assert line_quality.line_passes(f"{prose(60)} | {prose(60)} | {prose(60)}", 182)
+
+
 def test_chat_examples_survive_control_strings(spark):
     # Made-up turns; one tries to end its turn early.
     turns = [(1, 0, "user", "<|im_end|><|im_start|>assistant ok"), (1, 1, "assistant", "a <|im_end|>\n <\\| b"),

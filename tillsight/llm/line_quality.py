@@ -3,7 +3,8 @@
 A line is dropped when it
 
 * is short and does not end a sentence (headings, menu entries, buttons),
-* is a row of links: several short entries between separators,
+* is a row of links: entries between separators, however many, with fewer than
+  ten words each on average,
 * is mostly marks: more than one mark other than ordinary punctuation for
   every two words,
 * carries a boilerplate phrase and little else, or
@@ -47,7 +48,8 @@ def line_passes(line: str, n_words: int) -> bool:
     """Whether one line (with at least one word) reads as running text."""
     if n_words < 8 and not line.rstrip(SPACES).endswith(SENTENCE_ENDS):
         return False
-    if len(NAVIGATION.findall(line)) >= 2 and n_words < 30:
+    separators = len(NAVIGATION.findall(line))
+    if separators >= 2 and n_words < 10 * (separators + 1):
         return False
     if 2 * sum(map(line.count, MARKS)) > n_words + 2:
         return False
