@@ -2,7 +2,7 @@
 
 Texts lose the lines that are no prose, and documents with little else go; of
 exact copies one stays, then of near copies; sources are mixed to their target
-weights; what is left is packed into sequences.  Every stage but the last
+weights; what is left is packed into sequences, texts included.  Every stage but the last
 returns the columns of its input, and its result is written before the next one
 reads it, so a lost executor costs one stage at most.
 """
@@ -32,7 +32,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    return sequence_packing.pack_documents(docs)
+    return sequence_packing.pack_texts(docs)
 
 
 STAGES = [
@@ -45,7 +45,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The packed sequences of the ``documents`` table in ``source_dir``."""
+    """The packed sequences, with their texts, of the ``documents`` table in ``source_dir``."""
     docs = read_documents(spark, source_dir)
     for k, (name, stage) in enumerate(STAGES, 1):
         docs = stage(spark, docs, source_dir)

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+import corpus_pipeline
 from tillsight.llm import (
     chat_examples,
     exact_dedup,
@@ -170,6 +171,25 @@ def test_packing_holds_every_word_and_no_conflict(docs, empty):
     assert sequence_packing.pack_documents(empty).count() == 0
 
 
+def test_packed_texts_make_up_the_documents(docs, empty):
+    got = sequence_packing.pack_texts(docs, length=256)
+    assert Counter(map(tuple, got.drop("text").collect())) == Counter(
+        map(tuple, sequence_packing.pack_documents(docs, length=256).collect()))
+    pieces = defaultdict(set)
+    for r in got.collect():
+        assert len(words(r.text)) == r.n_words
+        pieces[r.doc_id].add((r.start_word, r.text))
+    texts = {row[0]: row[1] for row in ROWS}
+    assert {doc: "".join(t or "" for _, t in sorted(p, key=lambda x: x[0])) for doc, p in pieces.items()} == {
+        doc: text or "" for doc, text in texts.items()}
+    assert sequence_packing.pack_texts(empty).count() == 0
+
+
+def test_pipeline_returns_the_words_of_each_sequence(spark, sf0001):
+    rows = corpus_pipeline.run(spark, sf0001).collect()
+    assert rows and all(len(words(r.text)) == r.n_words for r in rows)
+
+
 def test_line_rules(spark, docs, empty):
     # Made up: prose between a menu, a cookie notice and a repeated line.
     good = "\n".join(prose(12) for _ in range(8))
