@@ -121,6 +121,13 @@ def test_repeated_passages_match_brute_force(docs, empty):
     assert repeated_spans.remove_repeats(empty).count() == 0
 
 
+def test_windows_with_half_a_hash_in_common_are_not_repeats(spark):
+    # Made up: the upper 32 bits of the hashes of these two texts are equal.
+    phrase = " ".join(f"p{k}" for k in range(34))
+    rows = spark.createDataFrame([(1, f"{phrase} v66541"), (2, f"{phrase} v167313")], "doc_id bigint, text string")
+    assert [r.n_removed for r in repeated_spans.remove_repeats(rows).collect()] == [0, 0]
+
+
 def test_exact_duplicates(docs, empty):
     groups = defaultdict(list)
     for row in ROWS:

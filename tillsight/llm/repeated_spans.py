@@ -5,7 +5,7 @@ anchors are kept as edges: in every window of ``window`` words, the k-mer with
 the smallest hash, so equal windows have equal anchors in equal places.
 Windows that share an anchor form one path without branches.  Paths are counted
 whole, so a path that occurs again is settled at once; only where paths with one
-anchor differ, their windows are compared one by one.  The places of repeated
+anchor differ, their windows are compared one by one, by hashes of all 64 bits.  The places of repeated
 windows, held as document and word number, finally mark the words to take out.
 """
 
@@ -41,58 +41,67 @@ def paths(words: np.ndarray, window: int, kmer: int) -> tuple[np.ndarray, ...]:
     at = anchor[first]
     return (edges[at].view(np.int64), first, last - first, at - first,
             runs.between(first, last - 1 + window).view(np.int64),
-            (runs.windows(window) >> np.uint64(32)).astype(np.uint32).view(np.int32))
+            runs.windows(window).view(np.int64))
 
 
-def _count_anchors(docs: DataFrame, window: int, kmer: int) -> DataFrame:
+def _anchors(docs: DataFrame, window: int, kmer: int) -> DataFrame:
+    """Anchor and hash of every path."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            found = [paths(hashes.of((t.as_py() or "").encode().split()), window, kmer)[0]
+            found = [paths(hashes.of((t.as_py() or "").encode().split()), window, kmer)
                      for t in batch.column("text")]
-            anchors, n = np.unique(np.concatenate(found or [np.zeros(0, np.int64)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(anchors), pa.array(n)], ["anchor", "n"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([np.zeros(0, np.int64), *[p[k] for p in found]])) for k in (0, 4)],
+                ["anchor", "path"])
 
-    return docs.select("text").mapInArrow(run, "anchor bigint, n bigint")
+    return docs.select("text").mapInArrow(run, "anchor bigint, path bigint")
 
 
-def _repeated_paths(docs: DataFrame, shown: np.ndarray, window: int, kmer: int) -> DataFrame:
-    """Paths whose anchor the filter shows, with their place and window hashes."""
+def _repeated_paths(docs: DataFrame, shown: np.ndarray, forked: np.ndarray, window: int, kmer: int) -> DataFrame:
+    """Paths whose anchor the first filter shows, with their place and number of
+    windows; and the window hashes where the second filter shows it too."""
     field = docs.sparkSession.sparkContext.broadcast(shown)
+    forks = docs.sparkSession.sparkContext.broadcast(forked)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            columns: list[list] = [[] for _ in range(7)]
+            columns: list[list] = [[] for _ in range(8)]
             for row, text in enumerate(batch.column("text")):
                 anchor, first, n, place, path, every = paths(
                     hashes.of((text.as_py() or "").encode().split()), window, kmer)
-                keep = np.flatnonzero(passes(field.value, anchor))
+                shows = passes(field.value, anchor)
+                keep, compared = np.flatnonzero(shows), shows & passes(forks.value, anchor)
                 if len(keep):
                     for c, values in zip(columns, (np.full(len(keep), row), first[keep], anchor[keep],
-                                                   place[keep], path[keep], n[keep])):
+                                                   place[keep], path[keep], n[keep], (n * compared)[keep])):
                         c.append(values)
-                    columns[6].append(every[np.repeat(passes(field.value, anchor), n)])
+                    columns[7].append(every[np.repeat(compared, n)])
             if columns[0]:
-                row, first, anchor, place, path, n, every = map(np.concatenate, columns)
+                row, first, anchor, place, path, n, listed, every = map(np.concatenate, columns)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("row").take(pa.array(row)), pa.array(first, pa.int32()), pa.array(anchor), pa.array(place, pa.int32()), pa.array(path),
-                     pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(n)], pa.int32()), pa.array(every))],
-                    ["row", "first", "anchor", "place", "path", "windows"])
+                    [batch.column("row").take(pa.array(row)), pa.array(first, pa.int32()), pa.array(anchor),
+                     pa.array(place, pa.int32()), pa.array(path), pa.array(n, pa.int32()),
+                     pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(listed)], pa.int32()), pa.array(every))],
+                    ["row", "first", "anchor", "place", "path", "size", "windows"])
 
     return docs.mapInArrow(run, "row bigint, first int, anchor bigint, place int, "
-                                "path bigint, windows array<int>")
+                                "path bigint, size int, windows array<bigint>")
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW, kmer: int = KMER) -> DataFrame:
     """For texts with a key ``row``: the first word, and as a bit mask the
     repeated windows, of every path that has any."""
-    anchors = (_count_anchors(docs, window, kmer).groupBy("anchor").agg(F.sum("n").alias("n"))
-               .where("n > 1").select("anchor"))
-    found = written(_repeated_paths(docs, key_filter(anchors), window, kmer), "repeated_paths")
-    distinct = written(found.groupBy("anchor", "place", "path", "windows").agg(F.count("*").alias("n")),
+    anchors = written(_anchors(docs, window, kmer).groupBy("anchor")
+                      .agg(F.count("*").alias("n"), (F.min("path") != F.max("path")).alias("forked"))
+                      .where("n > 1").select("anchor", "forked"), "repeated_anchors")
+    found = written(_repeated_paths(docs, key_filter(anchors.select("anchor")),
+                                    key_filter(anchors.where("forked").select("anchor")), window, kmer),
+                    "repeated_paths")
+    distinct = written(found.groupBy("anchor", "place", "path", "size", "windows").agg(F.count("*").alias("n")),
                        "distinct_paths")
-    whole = distinct.where("n > 1").select("anchor", "path", F.expr("shiftleft(1L, size(windows)) - 1").alias("mask"))
+    whole = distinct.where("n > 1").select("anchor", "path", F.expr("shiftleft(1L, size) - 1").alias("mask"))
     forked = (distinct.groupBy("anchor").agg(F.min("n").alias("least"), F.count("*").alias("paths"))
               .where("least = 1 and paths > 1").select("anchor"))
     # A window is known by its anchor, the anchor's place in it, and its own hash.
