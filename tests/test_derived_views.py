@@ -8,6 +8,7 @@ import pytest
 
 from tests.conftest import data_dir
 from tests.helpers import assert_frames_match
+from tillsight.operators.fitting import NoMinimumError
 from tillsight.plans import predicted, rfm
 
 # The smallest scale, and the copy with nulls, repeated rows and repeated keys.
@@ -22,9 +23,13 @@ def _model_lines(source_dir: str) -> pd.DataFrame:
     return df[keep]
 
 
-@pytest.mark.parametrize("scale", SOURCES)
-def test_clv_by_country_matches_per_customer_table(spark, scale):
-    source = data_dir(scale)
+def test_forecast_is_refused_where_no_fit_is_best(spark):
+    with pytest.raises(NoMinimumError, match="span of 0"):
+        predicted.clv_by_country(spark, data_dir("odd"))
+
+
+def test_clv_by_country_matches_per_customer_table(spark):
+    source = data_dir("sf0.001")
     got = predicted.clv_by_country(spark, source).toPandas()
     table = predicted.predicted_clv_tiers(spark, source).toPandas()
     lines = _model_lines(source)

@@ -1,10 +1,13 @@
 """Jobs recomputed in pandas from the tables or from the tables they build on."""
 
+import math
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from tests.helpers import assert_frames_match
+from tillsight.functions.models import PurchaseModel, expected_purchases
 from tillsight.plans import historical, history, lines, omnichannel, predicted, rfm
 from tillsight.schemas import OMNI_MEASURES
 from tillsight.streaming import jobs as streaming
@@ -202,3 +205,65 @@ def test_omnichannel_summary_and_tiers(spark, sf0001):
     churn = 1 - (value.total_transaction > 1).mean()
     assert list(value.clv) == pytest.approx(
         list(value.total_price / len(value) / churn * 0.1 * value.total_price), nan_ok=True)
+
+
+def test_customers_with_one_code(spark, sf0001, segments):
+    got = rfm.customers_by_code(spark, sf0001, "55").toPandas()
+    assert len(got) > 0
+    assert_frames_match(got, segments[segments.rfm_code == "55"].reset_index(drop=True), ["customer_id"])
+
+
+def test_preview_takes_the_first_lines(spark, sf0001, raw):
+    got = lines.preview_lines(spark, sf0001, 20).toPandas()
+    order = ["invoice_date", "invoice", "stock_code", "description", "quantity", "price", "customer_id", "country",
+             "ingested_at"]
+    want = raw.sort_values(order, na_position="first").head(20).reset_index(drop=True)
+    assert list(got.position) == list(range(1, 21))
+    for c in ("invoice", "stock_code", "quantity", "price", "country"):
+        assert list(got[c]) == list(want[c])
+
+
+def test_value_table_as_csv(spark, sf0001, tiers, tmp_path):
+    path = str(tmp_path / "value")
+    historical.historical_clv_tiers(spark, sf0001, csv_path=path)
+    back = spark.read.option("header", True).schema(
+        historical.historical_clv_tiers(spark, sf0001).schema).csv(path).toPandas()
+    assert_frames_match(back, tiers, ["customer_id"])
+
+
+def test_calibration_counts_customers_by_purchases(spark, sf0001):
+    summary = predicted.lifetime_summary_job(spark, sf0001).toPandas()
+    got = predicted.frequency_calibration(spark, sf0001).toPandas().set_index("k")
+    r, alpha, a, b = 0.243, 4.414, 0.793, 2.426
+    T = summary.age_weeks.to_numpy()
+    beta = lambda u, v: math.exp(math.lgamma(u) + math.lgamma(v) - math.lgamma(u + v))
+    nb = [math.gamma(r + j) / math.gamma(r) / math.factorial(j) * (alpha / (alpha + T)) ** r * (T / (alpha + T)) ** j
+          for j in range(7)]
+    for k in range(7):
+        p = beta(a, b + k) / beta(a, b) * nb[k]
+        if k:
+            p = p + beta(a + 1, b + k - 1) / beta(a, b) * (1 - sum(nb[:k]))
+        assert got.expected[k] == pytest.approx(p.sum(), rel=1e-9)
+        assert got.actual[k] == (summary.frequency == k).sum()
+
+
+def test_settings_are_judged_by_their_holdout_error(spark, sf0001):
+    got = predicted.forecast_settings_check(spark, sf0001, penalties=(0.01, 0.1)).toPandas()
+    usual = predicted.holdout_spend_check(spark, sf0001).toPandas()
+    row = got[(got.counting == "invoices") & (got.penalty == 0.01)].iloc[0]
+    known = usual[usual.expected_order_value.notna()]
+    assert row.purchase_error == pytest.approx((usual.predicted_purchases - usual.actual_purchases).abs().mean())
+    assert row.purchase_ratio == pytest.approx(usual.predicted_purchases.sum() / usual.actual_purchases.sum())
+    assert row.spend_error == pytest.approx((known.predicted_spend - known.actual_spend).abs().mean())
+    assert row.spend_ratio == pytest.approx(known.predicted_spend.sum() / known.actual_spend.sum())
+    assert len(got) == 4 and got.spend_error[got.best].tolist() == [got.spend_error.min()]
+
+
+def test_forecast_from_repeat_purchases(spark, sf0001):
+    report = {}
+    table = predicted.predicted_clv_tiers(spark, sf0001, report=report, repeat_only=True)
+    fit = predicted.repeat_only_purchase_model(spark, sf0001).first()
+    assert (report["r"], report["b"]) == pytest.approx((fit["r"], fit["b"]), rel=1e-9)
+    model = PurchaseModel(fit["r"], fit["alpha"], fit["a"], fit["b"])
+    again = table.withColumn("x", table.frequency - 1).select("purchases_4w", expected_purchases(model, 4, "x"))
+    assert all(row[0] == pytest.approx(row[1], rel=1e-6) for row in again.collect())

@@ -13,8 +13,15 @@ from tillsight.functions.models import (
     count_probabilities,
     expected_order_value,
     expected_purchases,
+    still_active,
+)
+from tillsight.operators.fitting import (
+    NoMinimumError,
+    fit_both_models,
+    fit_purchase_model,
+    fit_settings,
+    fit_spend_model,
 )
-from tillsight.operators.fitting import fit_both_models, fit_purchase_model, fit_spend_model
 from tillsight.operators.lifetime import with_clv, with_expected_order_value
 
 PM = PurchaseModel(0.243, 4.414, 0.793, 2.426)
@@ -37,6 +44,15 @@ def test_expected_purchases_many_purchases(spark):
     assert df.select(expected_purchases(PM, 12)).first()[0] == pytest.approx(34.242220, abs=1e-6)
 
 
+def test_expected_purchases_where_a_is_one(one_customer):
+    at = lambda a: one_customer.select(expected_purchases(PurchaseModel(0.243, 4.414, a, 2.426), 12)).first()[0]
+    assert at(1.0) == pytest.approx((at(1.001) + at(0.999)) / 2, rel=1e-6)
+
+
+def test_still_active(one_customer):
+    assert one_customer.select(still_active(PM)).first()[0] == pytest.approx(0.726579, abs=1e-6)
+
+
 def test_order_value_and_clv(one_customer):
     assert one_customer.select(expected_order_value(SM)).first()[0] == pytest.approx(24.663714, abs=1e-6)
     scored = with_clv(with_expected_order_value(one_customer, SM), PM, "expected_order_value",
@@ -137,3 +153,23 @@ def test_unfinished_fit_is_refused(synthetic_summary):
     with pytest.raises(RuntimeError, match="did not converge"):
         fit_both_models(df, max_iter=1)
     assert not fit_purchase_model(df, max_iter=1, allow_unconverged=True).converged
+
+
+def test_fits_of_several_settings_equal_separate_fits(synthetic_summary):
+    df, _ = synthetic_summary
+    settings = [(0, 0.01), (1, 0.01), (1, 0.1)]
+    purchase, spend = fit_settings(df, settings)
+    for less, penalizer in settings:
+        alone = fit_purchase_model(df.selectExpr("frequency - %d AS frequency" % less, "span_weeks", "age_weeks"),
+                                   penalizer=penalizer)
+        assert purchase[less, penalizer].params == pytest.approx(alone.params, rel=1e-9)
+    for penalizer in (0.01, 0.1):
+        assert spend[penalizer].params == pytest.approx(fit_spend_model(df, penalizer=penalizer).params, rel=1e-9)
+
+
+def test_customers_without_a_span_are_named_as_the_cause(spark):
+    """Two purchases at one moment fit the better the smaller alpha is."""
+    rows = [(2, 0.0, 20.0)] * 50 + [(3, 10.0, 30.0)] * 50
+    df = spark.createDataFrame(rows, "frequency long, span_weeks double, age_weeks double")
+    with pytest.raises(NoMinimumError, match="50 of 100 customers have purchases but a span of 0"):
+        fit_purchase_model(df)

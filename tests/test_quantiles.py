@@ -107,3 +107,14 @@ def test_selection_with_one_hot_value(spark):
     values = np.array([5.0] * 2999 + [1.0] + list(range(6, 46)))
     got = order_statistics(_frame(spark, values.tolist()), "v", [0, 1, 2999, 3000, 3039], refine_limit=10, buckets=4)
     assert got == {p: np.sort(values)[p] for p in got} and len(got) == 5
+
+
+def test_columns_are_split_together_whatever_their_size(spark):
+    rng = np.random.default_rng(4)
+    table = pd.DataFrame({"a": rng.normal(0, 1, 4000), "b": rng.integers(0, 9, 4000).astype(float),
+                          "c": np.where(rng.random(4000) < 0.4, 7.5, rng.lognormal(0, 2, 4000))})
+    got, counts = column_quantiles(spark.createDataFrame(table), {c: ["0", "0.01", "0.5", "0.99", "1"] for c in "abc"},
+                                   refine_limit=100, buckets=8)
+    for c in "abc":
+        assert got[c] == pytest.approx(np.quantile(table[c], [0, 0.01, 0.5, 0.99, 1]).tolist(), rel=1e-12)
+        assert counts[c] == 4000

@@ -100,6 +100,8 @@ def expected_purchases(model: PurchaseModel, t, x="frequency", tx="span_weeks",
     (1-z)^(a-1) 2F1(a+b-1-r, a-1; a+b+x-1; z), whose terms stay small.
     """
     r, alpha, a, b = model.r, model.alpha, model.a, model.b
+    if abs(a - 1) < 1e-7:  # the formula has a limit at a = 1, but divides by a - 1
+        a = 1 + 1e-7
     x, tx, T, t = _c(x), _c(tx), _c(T), _c(t)
     z = t / (F.lit(alpha) + T + t)
     A, B = a + b - 1 - r, a - 1

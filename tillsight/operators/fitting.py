@@ -48,8 +48,14 @@ class FitResult:
     gradient_norm: float
 
 
-# Step sizes tried together in one job during the line search.
-LINE_SEARCH_STEPS = (1.0, 0.5, 0.25, 0.0625)
+class NoMinimumError(RuntimeError):
+    """The search for the parameters ended before it reached a minimum."""
+
+
+# Shares of the Newton step to try, one round each: the full step first, and
+# only when it is rejected the shorter ones, together in one job.
+STEP_ROUNDS = ((1.0,), (0.5, 0.25, 0.0625), *(tuple(s / 32**k for s in (1.0, 0.5, 0.25, 0.0625))
+                                              for k in range(1, 6)))
 
 
 def _newton_search(phi0: np.ndarray, max_iter: int = 100, tol: float = 1e-10):
@@ -57,8 +63,8 @@ def _newton_search(phi0: np.ndarray, max_iter: int = 100, tol: float = 1e-10):
 
     It yields lists of points and is sent back ``[(f, grad, hess), ...]`` for
     them; it returns ``(phi, f, grad, iterations, converged)``.  Each
-    iteration asks for the Newton point and a few shorter steps at once and
-    keeps the longest step that passes the Armijo test.
+    iteration asks for the Newton point and, where that fails the Armijo test,
+    for a few shorter steps at once, of which it keeps the longest that passes.
     """
     phi = np.array(phi0, dtype=float)
     f, g, H = (yield [phi])[0]
@@ -82,9 +88,7 @@ def _newton_search(phi0: np.ndarray, max_iter: int = 100, tol: float = 1e-10):
             step *= 3.0 / biggest
         slope = float(g @ step)
         accepted = None
-        scale = 1.0
-        for _ in range(6):
-            steps = [scale * s for s in LINE_SEARCH_STEPS]
+        for steps in STEP_ROUNDS:
             trials = [np.clip(phi + s * step, *LOG_BOUNDS) for s in steps]
             results = yield trials
             for s, trial, (ft, gt, Ht) in zip(steps, trials, results):
@@ -93,7 +97,6 @@ def _newton_search(phi0: np.ndarray, max_iter: int = 100, tol: float = 1e-10):
                     break
             if accepted:
                 break
-            scale *= LINE_SEARCH_STEPS[-1] / 2
         if accepted is None:
             # No step improves: at a stationary point only rounding is left.
             converged = bool(np.max(np.abs(g)) < 1e-6)
@@ -132,38 +135,46 @@ def _run_in_lockstep(data: DataFrame, problems: list, max_iter: int,
                 asked[i] = None
     for problem, fit in zip(problems, done):
         if not (fit.converged or allow_unconverged):
-            raise RuntimeError(f"the {problem.name} model did not converge in {fit.iterations} iterations "
-                               f"(gradient {fit.gradient_norm:.2g})")
+            raise NoMinimumError(f"the {problem.name} model did not converge in {fit.iterations} iterations "
+                                 f"(gradient {fit.gradient_norm:.2g}){problem.why_unbounded()}")
     return done
 
 
 def _evaluate_round(data: DataFrame, problems: list, asked: list) -> list:
     """Objective, gradient and Hessian for every asked point of every problem.
 
-    Candidate ``k`` of every problem rides in the same struct; a problem with
-    fewer candidates gets nulls there, and its sums for that ``k`` are not
-    read.  Each customer row is repeated once per ``k`` by exploding one
-    constant array, which Spark folds into a single literal object, so the
-    generated code is the same in every round and is compiled once.
+    Problems of one kind need the same terms, so their points are lined up, and
+    point ``k`` of each kind rides in the same struct; a kind with fewer points
+    gets nulls there, and its sums for that ``k`` are not read.  Each customer
+    row is repeated once per ``k`` by exploding one constant array, which Spark
+    folds into a single literal object, so the generated code is the same in
+    every round and is compiled once.
     """
-    thetas = [[np.exp(phi) for phi in points] if points is not None else [] for points in asked]
-    width = max(len(t) for t in thetas)
+    points: dict[str, list] = {}
+    for i, problem in enumerate(problems):
+        for phi in asked[i] or []:
+            points.setdefault(problem.name, []).append((i, np.exp(phi)))
+    kinds = {problem.name: problem for problem in problems}
     candidates = []
-    for k in range(width):
+    for k in range(max(map(len, points.values()))):
         fields = [F.lit(k).alias("_k")]
-        for problem, ts in zip(problems, thetas):
-            values = problem.row_params(ts[k]) if k < len(ts) else [None] * len(problem.params)
-            fields += [F.lit(None if v is None else float(v)).cast("double").alias(name)
-                       for name, v in zip(problem.params, values)]
+        for name, kind in kinds.items():
+            values = [None] * len(kind.params)
+            if k < len(points.get(name, ())):
+                i, theta = points[name][k]
+                values = [float(v) for v in problems[i].row_params(theta)]
+            fields += [F.lit(v).cast("double").alias(param) for param, v in zip(kind.params, values)]
         candidates.append(F.struct(*fields))
     d = data.select("*", F.inline(F.array(*candidates)))
-    active = [p for p, ts in zip(problems, thetas) if ts]
-    for problem in active:
-        d = problem.prepare(d)
-    aggs = [F.expr(e) for problem in active for e in problem.aggs]
+    for name in points:
+        d = kinds[name].prepare(d)
+    aggs = [F.expr(e) for name in points for e in kinds[name].aggs]
     rows = {r["_k"]: r.asDict() for r in d.groupBy("_k").agg(*aggs).collect()}
-    return [[problem.objective(t, rows[k]) for k, t in enumerate(ts)] if ts else None
-            for problem, ts in zip(problems, thetas)]
+    answers: list = [[] if a is not None else None for a in asked]
+    for listed in points.values():
+        for k, (i, theta) in enumerate(listed):
+            answers[i].append(problems[i].objective(theta, rows[k]))
+    return answers
 
 
 def _histogram(df: DataFrame, x: str) -> tuple[np.ndarray, np.ndarray]:
@@ -181,22 +192,23 @@ def _histogram(df: DataFrame, x: str) -> tuple[np.ndarray, np.ndarray]:
 # its first and second derivatives in (r, alpha, a, b), as SQL expressions
 # evaluated in stages so each expression stays small.
 _BGNBD_STAGES = [
+    ["*", "_x - _less AS px"],
     ["*",
-     "_pr + _x AS rx",
+     "_pr + px AS rx",
      "_pal + _T AS alpha_T",
-     "CASE WHEN _x > 0 THEN _pal + _tx ELSE 1.0 END AS alpha_tx",
-     "CASE WHEN _x > 0 THEN _pb - 1.0 + _x ELSE 1.0 END AS bx"],
+     "CASE WHEN px > 0 THEN _pal + _tx ELSE 1.0 END AS alpha_tx",
+     "CASE WHEN px > 0 THEN _pb - 1.0 + px ELSE 1.0 END AS bx"],
     ["*", "-rx * ln(alpha_T) AS lA",
-     "CASE WHEN _x > 0 THEN ln(_pa) - ln(bx) - rx * ln(alpha_tx) END AS lB"],
-    ["*", "CASE WHEN _x > 0 THEN greatest(lA, lB) ELSE lA END AS mx"],
-    ["*", "mx + ln(exp(lA - mx) + CASE WHEN _x > 0 THEN exp(lB - mx) ELSE 0.0 END) AS h"],
+     "CASE WHEN px > 0 THEN ln(_pa) - ln(bx) - rx * ln(alpha_tx) END AS lB"],
+    ["*", "CASE WHEN px > 0 THEN greatest(lA, lB) ELSE lA END AS mx"],
+    ["*", "mx + ln(exp(lA - mx) + CASE WHEN px > 0 THEN exp(lB - mx) ELSE 0.0 END) AS h"],
     ["*", "exp(lA - h) AS wA",
-     "CASE WHEN _x > 0 THEN exp(lB - h) ELSE 0.0 END AS wB",
+     "CASE WHEN px > 0 THEN exp(lB - h) ELSE 0.0 END AS wB",
      "-ln(alpha_T) AS dA0", "-rx / alpha_T AS dA1",
-     "CASE WHEN _x > 0 THEN -ln(alpha_tx) ELSE 0.0 END AS dB0",
-     "CASE WHEN _x > 0 THEN -rx / alpha_tx ELSE 0.0 END AS dB1",
+     "CASE WHEN px > 0 THEN -ln(alpha_tx) ELSE 0.0 END AS dB0",
+     "CASE WHEN px > 0 THEN -rx / alpha_tx ELSE 0.0 END AS dB1",
      "1.0 / _pa AS dB2",
-     "CASE WHEN _x > 0 THEN -1.0 / bx ELSE 0.0 END AS dB3"],
+     "CASE WHEN px > 0 THEN -1.0 / bx ELSE 0.0 END AS dB3"],
     ["*", "wA * wB AS ww", "dA0 - dB0 AS e0", "dA1 - dB1 AS e1", "-dB2 AS e2", "-dB3 AS e3"],
 ]
 _BGNBD_SECOND = {
@@ -212,25 +224,27 @@ _BGNBD_AGGS = ["sum(h) AS h", "sum(wA * dA0 + wB * dB0) AS g0", "sum(wA * dA1 +
 
 
 class _PurchaseProblem:
-    """BG/NBD terms over rows with ``_x`` and time columns scaled by ``S``."""
+    """BG/NBD terms over rows with ``_x`` and time columns scaled by ``S``.
+
+    ``less`` is taken off every purchase count: 1 counts repeat purchases only."""
 
     name = "purchase"
     size = 4
-    params = ["_pr", "_pal", "_pa", "_pb"]
+    params = ["_pr", "_pal", "_pa", "_pb", "_less"]
     aggs = _BGNBD_AGGS
 
-    @staticmethod
-    def row_params(theta):
-        return list(theta)
+    def row_params(self, theta):
+        return [*theta, self.less]
 
     def __init__(self, summary: DataFrame, x: str, tx: str, T: str, penalizer: float,
-                 histogram: tuple[np.ndarray, np.ndarray] | None = None):
-        base = summary.select(F.col(x).cast("double").alias("_x"), F.col(tx).cast("double").alias("_tx"),
+                 histogram: tuple[np.ndarray, np.ndarray] | None = None, less: int = 0):
+        base = summary.select((F.col(x).cast("double") - less).alias("_x"), F.col(tx).cast("double").alias("_tx"),
                               F.col(T).cast("double").alias("_T"))
         check = base.agg(F.count(F.lit(1)).alias("n"), F.max("_T").alias("S"),
                          F.count_if(F.col("_tx") > F.col("_T")).alias("bad_span"),
                          F.count_if(F.col("_tx") < 0).alias("neg_span"),
                          F.count_if(F.col("_x") < 0).alias("neg_x"),
+                         F.count_if((F.col("_tx") == 0) & (F.col("_x") > 0)).alias("no_span"),
                          F.count_if(F.col("_x").isNull() | F.col("_tx").isNull() | F.col("_T").isNull())
                          .alias("nulls")).first()
         n = int(check["n"])
@@ -246,12 +260,25 @@ class _PurchaseProblem:
             raise ValueError("the largest customer age must be positive")
         self.n = n
         self.N = float(n)
+        self.no_span = int(check["no_span"])
         self.penalizer = penalizer
-        self.xs, self.ns = histogram if histogram is not None else _histogram(base, "_x")
+        self.less = float(less)
+        xs, self.ns = histogram if histogram is not None else _histogram(summary.select(F.col(x).cast("double")), x)
+        self.xs = xs - less
         self.columns = [F.col(x).cast("double").alias("_x"),
                         (F.col(tx).cast("double") / self.S).alias("_tx"),
                         (F.col(T).cast("double") / self.S).alias("_T")]
 
+    def why_unbounded(self) -> str:
+        """What keeps these rows from having a best fit, for the error message.
+
+        Purchases within a span of 0 are the likelier the shorter the typical
+        time between purchases, without end, so alpha runs towards 0."""
+        if not self.no_span:
+            return ""
+        return (f": {self.no_span} of {self.n} customers have purchases but a span of 0, which makes the "
+                "likelihood grow without bound as alpha nears 0; leave them out, or give them a span")
+
     @staticmethod
     def prepare(d: DataFrame) -> DataFrame:
         for stage in _BGNBD_STAGES:
@@ -332,8 +359,7 @@ class _SpendProblem:
     params = ["_pv"]
     aggs = _GG_AGGS
 
-    @staticmethod
-    def row_params(theta):
+    def row_params(self, theta):
         return [theta[2]]
 
     def __init__(self, summary: DataFrame, x: str, m: str, penalizer: float,
@@ -359,6 +385,10 @@ class _SpendProblem:
         self.lnm = float(stats["lnm"])
         self.columns = [F.col(x).cast("double").alias("_x"), F.col(m).cast("double").alias("_m")]
 
+    @staticmethod
+    def why_unbounded() -> str:
+        return ""
+
     @staticmethod
     def prepare(d: DataFrame) -> DataFrame:
         return d.withColumn("vm", F.col("_pv") + F.col("_x") * F.col("_m"))
@@ -405,18 +435,31 @@ def fit_spend_model(summary: DataFrame, x: str = "frequency", m: str = "monetary
 
 def fit_both_models(summary: DataFrame, x: str = "frequency", tx: str = "span_weeks",
                     T: str = "age_weeks", m: str = "monetary", penalizer: float = 0.01,
-                    max_iter: int = 100,
-                    allow_unconverged: bool = False) -> tuple[FitResult, FitResult]:
+                    max_iter: int = 100, allow_unconverged: bool = False,
+                    repeat_only: bool = False) -> tuple[FitResult, FitResult]:
     """Fit BG/NBD and Gamma-Gamma to the same summary together: each Newton
     round of both fits is one aggregate over the summary.  The results equal
-    those of ``fit_purchase_model`` and ``fit_spend_model`` run apart."""
-    # Both likelihoods need the histogram of the same purchase counts.
+    those of ``fit_purchase_model`` and ``fit_spend_model`` run apart.  With
+    ``repeat_only`` the purchase model counts one purchase less."""
+    less = int(repeat_only)
+    purchase, spend = fit_settings(summary, [(less, penalizer)], x, tx, T, m, max_iter, allow_unconverged)
+    return purchase[less, penalizer], spend[penalizer]
+
+
+def fit_settings(summary: DataFrame, settings: list[tuple[int, float]], x: str = "frequency",
+                 tx: str = "span_weeks", T: str = "age_weeks", m: str = "monetary", max_iter: int = 100,
+                 allow_unconverged: bool = False) -> tuple[dict[tuple[int, float], FitResult], dict[float, FitResult]]:
+    """Purchase models for every setting ``(less, penalizer)`` and a spend model
+    for every penalizer, all fitted in shared passes over the summary.
+
+    ``less`` is taken off every customer's purchase count in the purchase model."""
     counts = _histogram(summary.select(F.col(x).cast("double").alias("_x")), "_x")
-    purchase = _PurchaseProblem(summary, x, tx, T, penalizer, counts)
-    spend = _SpendProblem(summary, x, m, penalizer, counts)
-    data = summary.select(*purchase.columns, F.col(m).cast("double").alias("_m"))
-    fits = _run_in_lockstep(data, [purchase, spend], max_iter, allow_unconverged)
-    return fits[0], fits[1]
+    penalizers = list(dict.fromkeys(p for _, p in settings))
+    purchase = [_PurchaseProblem(summary, x, tx, T, p, counts, less) for less, p in settings]
+    spend = [_SpendProblem(summary, x, m, p, counts) for p in penalizers]
+    data = summary.select(*purchase[0].columns, F.col(m).cast("double").alias("_m"))
+    fits = _run_in_lockstep(data, purchase + spend, max_iter, allow_unconverged)
+    return dict(zip(settings, fits)), dict(zip(penalizers, fits[len(settings):]))
 
 
 def spend_model(result: FitResult) -> SpendModel:

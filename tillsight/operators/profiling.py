@@ -56,8 +56,7 @@ def describe_columns(df: DataFrame, columns: Sequence[str], exact: bool = True,
         qs = {}
         if nonempty:
             qs, _ = column_quantiles(df.select(*[F.col(c).cast("double").alias(c) for c in nonempty]),
-                                     {c: ["0.25", "0.5", "0.75"] for c in nonempty},
-                                     {c: counts[c] for c in nonempty})
+                                     {c: ["0.25", "0.5", "0.75"] for c in nonempty})
         spark = df.sparkSession
         rows = []
         for i, c in enumerate(columns):

@@ -11,7 +11,8 @@ uses two distributed patterns instead:
   projection, no shuffle), the exact size of every bucket is counted with a
   hash aggregate, and only the few buckets that contain a wanted position are
   sorted.  A bucket that is still too large is refined recursively.  Results
-  are exact; only counts and a handful of values reach the driver.
+  are exact; only counts and a handful of values reach the driver.  One scan
+  serves any number of columns.
 
 * **Global row numbers by range buckets** (``global_row_number``).  Split
   points are taken from a bounded sample, frozen as literals, and each row's
@@ -79,83 +80,81 @@ def range_bucket(keys: Sequence[Column], splits: Sequence[Sequence]) -> Column:
 # Exact order statistics
 # ---------------------------------------------------------------------------
 
-def _pick_in_buckets(vals: DataFrame, wanted: dict[int, list[int]],
-                     weight: Column | None = None) -> dict[tuple[int, int], object]:
+def _pick_in_buckets(counted: DataFrame, wanted: dict[int, list[int]]) -> dict[tuple[int, int], object]:
     """Value at each local position inside the given buckets.
 
-    ``vals`` has columns ``_b`` (bucket) and ``_v``.  Distinct values are
-    counted per bucket first, so ties cost one row each; ``weight`` says how
-    often a row counts.
+    ``counted`` has a row for each bucket ``_b`` and distinct value ``_v`` with
+    the number ``_n`` of its copies, so ties cost one row each.
     """
-    counted = (vals.where(F.col("_b").isin(list(wanted)))
-               .groupBy("_b", "_v").agg(F.sum(F.lit(1) if weight is None else weight).alias("_n")))
+    if not wanted:
+        return {}
     w = Window.partitionBy("_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    cum = counted.withColumn("_hi", F.sum("_n").over(w)).withColumn("_lo", F.col("_hi") - F.col("_n"))
+    cum = (counted.where(F.col("_b").isin(list(wanted)))
+           .withColumn("_hi", F.sum("_n").over(w)).withColumn("_lo", F.col("_hi") - F.col("_n")))
     cond = F.lit(False)
     for b, positions in wanted.items():
         for p in positions:
             cond = cond | ((F.col("_b") == b) & (F.col("_lo") <= p) & (F.col("_hi") > p))
     rows = cum.where(cond).select("_b", "_v", "_lo", "_hi").collect()
-    out: dict[tuple[int, int], object] = {}
-    for b, positions in wanted.items():
-        for p in positions:
-            for r in rows:
-                if r["_b"] == b and r["_lo"] <= p < r["_hi"]:
-                    out[(b, p)] = r["_v"]
-    return out
+    return {(b, p): r["_v"] for b, positions in wanted.items() for p in positions
+            for r in rows if r["_b"] == b and r["_lo"] <= p < r["_hi"]}
+
+
+def _bucket_sizes(counted: DataFrame) -> dict[int, tuple[int, int]]:
+    """Rows and distinct values of every bucket."""
+    return {r["_b"]: (r["rows"], r["values"]) for r in counted.groupBy("_b").agg(
+        F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("values")).collect()}
 
 
-def _select(counted: DataFrame, positions: list[int], buckets: int, refine_limit: int) -> dict[int, object]:
-    """Values at the positions, from a table of distinct values and their counts.
+def _select(counted: DataFrame, wanted: dict[int, list[int]], sizes: dict[int, tuple[int, int]],
+            buckets: int, refine_limit: int) -> dict[tuple[int, int], object]:
+    """Values at the wanted positions of every bucket of ``counted``.
 
-    Values are dealt into buckets of about equally many distinct ones, so every
-    level has fewer of them, however often a single value occurs."""
-    if counted.count() <= refine_limit:
-        got = _pick_in_buckets(counted.withColumn("_b", F.lit(0)), {0: positions}, F.col("_n"))
-        return {p: got[(0, p)] for p in positions}
+    A bucket with more distinct values than one task should sort is split at
+    approximate quantiles of its distinct values, so every level has fewer of
+    them, however often a single value occurs.  All buckets are split together."""
+    large = [b for b in wanted if sizes[b][1] > refine_limit]
+    out = _pick_in_buckets(counted, {b: ps for b, ps in wanted.items() if b not in large})
+    if not large:
+        return out
+    inside = counted.where(F.col("_b").isin(large))
     probs = [i / buckets for i in range(1, buckets)]
-    splits = sorted(set(counted.agg(F.percentile_approx("_v", probs, 10 * buckets)).first()[0]))
-    tagged = counted.withColumn("_b", range_bucket([F.col("_v")], [(s,) for s in splits]))
-    sizes = {r["_b"]: (r["rows"], r["values"]) for r in tagged.groupBy("_b").agg(
-        F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("values")).collect()}
-    wanted: dict[int, list[int]] = {}
-    starts, start = {}, 0
-    for b in sorted(sizes):
-        starts[b] = start
-        inside = [p - start for p in positions if start <= p < start + sizes[b][0]]
-        if inside:
-            wanted[b] = inside
-        start += sizes[b][0]
-    small = {b: ps for b, ps in wanted.items() if sizes[b][1] <= refine_limit}
-    picked = _pick_in_buckets(tagged, small, F.col("_n")) if small else {}
-    out = {p + starts[b]: value for (b, p), value in picked.items()}
-    for b in wanted.keys() - small.keys():
-        deeper = _select(tagged.where(F.col("_b") == b).drop("_b"), wanted[b], buckets, refine_limit)
-        out |= {p + starts[b]: value for p, value in deeper.items()}
-    return out
-
-
-def order_statistics(df: DataFrame, column: str, positions: Sequence[int],
-                     n: int | None = None, *, buckets: int = DEFAULT_BUCKETS,
-                     refine_limit: int = REFINE_LIMIT) -> dict[int, object]:
-    """Exact values at 0-based ``positions`` of the ascending non-null values.
-
-    ``n`` (the non-null count) may be passed when already known.
-    """
-    vals = df.select(F.col(column).alias("_v")).where(F.col("_v").isNotNull())
-    if n is None:
-        n = vals.count()
-    wanted = sorted(set(int(p) for p in positions))
-    if n == 0:
-        raise ValueError(f"no non-null values in column {column!r}")
-    if wanted and (wanted[0] < 0 or wanted[-1] >= n):
-        raise ValueError("position outside the column")
-    if n <= refine_limit:
-        got = _pick_in_buckets(vals.withColumn("_b", F.lit(0)), {0: wanted})
-        return {p: got[(0, p)] for p in wanted}
-    counted = vals.groupBy("_v").agg(F.count(F.lit(1)).alias("_n")).persist()
+    splits = {r["_b"]: sorted(set(r["_s"])) for r in inside.groupBy("_b").agg(
+        F.percentile_approx("_v", probs, 10 * buckets).alias("_s")).collect()}
+    bucket = F.lit(None).cast("int")
+    for k, b in enumerate(large):
+        part = F.lit(k * buckets) + range_bucket([F.col("_v")], [(s,) for s in splits[b]])
+        bucket = F.when(F.col("_b") == b, part).otherwise(bucket)
+    parts = inside.withColumn("_b", bucket)
+    part_sizes = _bucket_sizes(parts)
+    inner: dict[int, list[int]] = {}
+    origin: dict[tuple[int, int], tuple[int, int]] = {}
+    for k, b in enumerate(large):
+        start = 0
+        for part in range(k * buckets, (k + 1) * buckets):
+            rows = part_sizes.get(part, (0, 0))[0]
+            for p in wanted[b]:
+                if start <= p < start + rows:
+                    inner.setdefault(part, []).append(p - start)
+                    origin[part, p - start] = b, p
+            start += rows
+    found = _select(parts, inner, part_sizes, buckets, refine_limit)
+    return out | {origin[at]: value for at, value in found.items()}
+
+
+def order_statistics(df: DataFrame, column: str, positions: Sequence[int], *,
+                     buckets: int = DEFAULT_BUCKETS, refine_limit: int = REFINE_LIMIT) -> dict[int, object]:
+    """Exact values at 0-based ``positions`` of the ascending non-null values."""
+    counted = (df.select(F.lit(0).alias("_b"), F.col(column).alias("_v")).where(F.col("_v").isNotNull())
+               .groupBy("_b", "_v").agg(F.count(F.lit(1)).alias("_n")).persist())
     try:
-        return _select(counted, wanted, buckets, refine_limit)
+        sizes = _bucket_sizes(counted)
+        if not sizes:
+            raise ValueError(f"no non-null values in column {column!r}")
+        wanted = sorted({int(p) for p in positions})
+        if wanted and (wanted[0] < 0 or wanted[-1] >= sizes[0][0]):
+            raise ValueError("position outside the column")
+        return {p: v for (_, p), v in _select(counted, {0: wanted}, sizes, buckets, refine_limit).items()}
     finally:
         counted.unpersist()
 
@@ -176,88 +175,45 @@ def lerp(lo: float, hi: float, t: float) -> float:
     return lo + diff * t
 
 
-def interpolated_quantiles(df: DataFrame, column: str, probs: Sequence,
-                           n: int | None = None, **kw) -> tuple[list[float], int]:
-    """Quantiles at ``probs`` with linear interpolation at position q(n-1).
-
-    Returns the quantiles and the non-null count.  Probabilities are taken as
-    exact decimals (or ``Fraction``s), so the position is exact.
-    """
-    vals = df.select(F.col(column).alias("_q")).where(F.col("_q").isNotNull())
-    if n is None:
-        n = vals.count()
-    if n == 0:
-        raise ValueError(f"no non-null values in column {column!r}")
-    plan = []
-    for q in probs:
-        pos = _as_fraction(q) * (n - 1)
-        lo = math.floor(pos)
-        hi = math.ceil(pos)
-        plan.append((lo, hi, float(pos - lo)))
-    stats = order_statistics(vals, "_q", [p for lo, hi, _ in plan for p in (lo, hi)], n, **kw)
-    out = []
-    for lo, hi, t in plan:
-        a, b = float(stats[lo]), float(stats[hi])
-        out.append(a if lo == hi else lerp(a, b, t))
-    return out, n
-
-
-def column_quantiles(df: DataFrame, spec: dict, counts: dict | None = None,
-                     *, refine_limit: int = REFINE_LIMIT, **kw) -> tuple[dict, dict]:
+def column_quantiles(df: DataFrame, spec: dict, *, buckets: int = DEFAULT_BUCKETS,
+                     refine_limit: int = REFINE_LIMIT) -> tuple[dict, dict]:
     """Interpolated quantiles of several columns: ``{column: [probs]}``.
 
-    Non-null counts come from one aggregate (unless given).  When every column
-    is small enough to sort per task, all order statistics are picked in one
-    job over an unpivoted ``(column, value)`` view; otherwise each column
-    goes through bucketed selection.  Returns ``({column: quantiles},
-    {column: count})``.
+    Probabilities are taken as exact decimals (or ``Fraction``s), so the position
+    q(n-1) is exact.  One scan counts the distinct values of all columns; the rest
+    works on these counts, for all columns together.  Returns ``({column:
+    quantiles}, {column: non-null count})``.
     """
     names = list(spec)
-    if counts is None:
-        row = df.agg(*[F.count(F.col(c)).alias(f"_n{i}") for i, c in enumerate(names)]).first()
-        counts = {c: int(row[f"_n{i}"]) for i, c in enumerate(names)}
-    plans = {}
-    for c in names:
-        n = counts[c]
-        if n == 0:
-            raise ValueError(f"no non-null values in column {c!r}")
-        plan = []
-        for q in spec[c]:
-            pos = _as_fraction(q) * (n - 1)
-            plan.append((math.floor(pos), math.ceil(pos), float(pos - math.floor(pos))))
-        plans[c] = plan
-    if all(counts[c] <= refine_limit for c in names):
-        pairs = F.array(*[F.struct(F.lit(i).alias("_b"), F.col(c).cast("double").alias("_v"))
-                          for i, c in enumerate(names)])
-        long = (df.select(F.explode(pairs).alias("_p"))
-                .select("_p._b", "_p._v").where(F.col("_v").isNotNull()))
-        wanted = {i: sorted({p for lo, hi, _ in plans[c] for p in (lo, hi)})
-                  for i, c in enumerate(names)}
-        got = _pick_in_buckets(long, wanted)
-        stats = {c: {p: got[(i, p)] for p in wanted[i]} for i, c in enumerate(names)}
-    else:
-        stats = {c: order_statistics(df, c, [p for lo, hi, _ in plans[c] for p in (lo, hi)],
-                                     counts[c], refine_limit=refine_limit, **kw)
-                 for c in names}
-    out = {}
-    for c in names:
-        vals = []
-        for lo, hi, t in plans[c]:
-            a, b = float(stats[c][lo]), float(stats[c][hi])
-            vals.append(a if lo == hi else lerp(a, b, t))
-        out[c] = vals
-    return out, counts
-
-
-def bin_edges(df: DataFrame, bins: dict, counts: dict | None = None,
-              **kw) -> tuple[dict, dict]:
+    pairs = F.array(*[F.struct(F.lit(i).alias("_b"), F.col(c).cast("double").alias("_v"))
+                      for i, c in enumerate(names)])
+    counted = (df.select(F.inline(pairs)).where(F.col("_v").isNotNull())
+               .groupBy("_b", "_v").agg(F.count(F.lit(1)).alias("_n")).persist())
+    try:
+        sizes = _bucket_sizes(counted)
+        plans = {}
+        for i, c in enumerate(names):
+            if i not in sizes:
+                raise ValueError(f"no non-null values in column {c!r}")
+            at = [_as_fraction(q) * (sizes[i][0] - 1) for q in spec[c]]
+            plans[i] = [(math.floor(p), math.ceil(p), float(p - math.floor(p))) for p in at]
+        wanted = {i: sorted({p for lo, hi, _ in plan for p in (lo, hi)}) for i, plan in plans.items()}
+        stats = _select(counted, wanted, sizes, buckets, refine_limit)
+    finally:
+        counted.unpersist()
+    out = {c: [lerp(float(stats[i, lo]), float(stats[i, hi]), t) for lo, hi, t in plans[i]]
+           for i, c in enumerate(names)}
+    return out, {c: sizes[i][0] for i, c in enumerate(names)}
+
+
+def bin_edges(df: DataFrame, bins: dict, **kw) -> tuple[dict, dict]:
     """Edges of equal-count bins for several columns: ``{column: bins}``.
 
     Raises ``DuplicateEdgesError`` when two consecutive edges of a column are
     equal.
     """
     spec = {c: [Fraction(j, k) for j in range(k + 1)] for c, k in bins.items()}
-    edges, counts = column_quantiles(df, spec, counts, **kw)
+    edges, counts = column_quantiles(df, spec, **kw)
     for c, e in edges.items():
         for a, b in zip(e, e[1:]):
             if not a < b:
@@ -265,21 +221,6 @@ def bin_edges(df: DataFrame, bins: dict, counts: dict | None = None,
     return edges, counts
 
 
-def quantile_bin_edges(df: DataFrame, column: str, bins: int, n: int | None = None,
-                       **kw) -> tuple[list[float], int]:
-    """The ``bins + 1`` edges of equal-count bins (min, inner edges, max).
-
-    Raises ``DuplicateEdgesError`` when two consecutive edges are equal.
-    """
-    probs = [Fraction(j, bins) for j in range(bins + 1)]
-    edges, n = interpolated_quantiles(df, column, probs, n, **kw)
-    for a, b in zip(edges, edges[1:]):
-        if not a < b:
-            raise DuplicateEdgesError(
-                f"bin edges of {column!r} are not unique: {edges}")
-    return edges, n
-
-
 def bin_by_edges(value: str | Column, inner_edges: Sequence[float]) -> Column:
     """1-based right-closed bin: 1 + number of inner edges strictly below."""
     v = F.col(value) if isinstance(value, str) else value

@@ -12,17 +12,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import naive_literal
-from tillsight.functions.models import PurchaseModel, SpendModel, still_active
+from tillsight.functions.models import PurchaseModel, SpendModel, expected_order_value, expected_purchases, still_active
 from tillsight.operators.cleaning import model_lines
 from tillsight.operators.customers import lifetime_summary
 from tillsight.operators.fitting import (
     FitResult,
     fit_both_models,
     fit_purchase_model,
+    fit_settings,
     fit_spend_model,
     purchase_model,
     spend_model,
@@ -73,18 +74,24 @@ def persisted_summary(capped_lines: DataFrame, analysis_date=None) -> DataFrame:
     return lifetime_summary(capped_lines, analysis_date).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def fit_models(summary: DataFrame, penalizer: float = 0.01) -> FittedModels:
-    return FittedModels(*fit_both_models(summary, penalizer=penalizer))
+def fit_models(summary: DataFrame, penalizer: float = 0.01, repeat_only: bool = False) -> FittedModels:
+    return FittedModels(*fit_both_models(summary, penalizer=penalizer, repeat_only=repeat_only))
+
+
+def purchase_count(repeat_only: bool):
+    """The purchases the purchase model sees: all invoices, or repeat ones only."""
+    return F.col("frequency") - int(repeat_only)
 
 
 def score_summary(summary: DataFrame, models: FittedModels, months: int = 3,
                   horizons: dict[str, float] | None = None, tier_by: str = "clv",
-                  discount_rate: float = 0.01) -> DataFrame:
+                  discount_rate: float = 0.01, repeat_only: bool = False) -> DataFrame:
     """Forecast columns, discounted CLV and quartile tiers for a summary."""
-    scored = with_expected_purchases(summary, models.purchase_model, horizons or PURCHASE_HORIZONS)
+    x = purchase_count(repeat_only)
+    scored = with_expected_purchases(summary, models.purchase_model, horizons or PURCHASE_HORIZONS, x)
     scored = with_expected_order_value(scored, models.spend_model)
     scored = with_clv(scored, models.purchase_model, "expected_order_value", months, "clv",
-                      discount_rate)
+                      discount_rate, x)
     scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
     return value_tiers(scored, tier_by)
 
@@ -95,21 +102,24 @@ PREDICTED_COLUMNS = ["customer_id", "span_weeks", "age_weeks", "frequency", "mon
 
 
 def predict_from_lines(lines: DataFrame, analysis_date=None, months: int = 3,
-                       penalizer: float = 0.01, tier_by: str = "clv"):
+                       penalizer: float = 0.01, tier_by: str = "clv", repeat_only: bool = False):
     """Whole predicted-CLV flow over raw lines; returns (table, models)."""
     capped, _ = capped_model_lines(lines)
     summary = persisted_summary(capped, analysis_date)
-    models = fit_models(summary, penalizer)
-    return score_summary(summary, models, months, tier_by=tier_by).select(*PREDICTED_COLUMNS), models
+    models = fit_models(summary, penalizer, repeat_only)
+    scored = score_summary(summary, models, months, tier_by=tier_by, repeat_only=repeat_only)
+    return scored.select(*PREDICTED_COLUMNS), models
 
 
 def predicted_clv_tiers(spark: SparkSession, source_dir: str, analysis_date=None,
                         months: int = 3, table_path: str | None = None,
-                        report: dict | None = None) -> DataFrame:
+                        report: dict | None = None, repeat_only: bool = False) -> DataFrame:
     """Forecast purchases, order value and discounted CLV per repeat customer,
     with quartile tiers by CLV.  Fitted parameters go into ``report`` (a dict
-    the caller passes) and, with ``table_path``, the scored table is written."""
-    table, models = predict_from_lines(read_invoice_lines(spark, source_dir), analysis_date, months)
+    the caller passes) and, with ``table_path``, the scored table is written.
+    With ``repeat_only`` the purchase model counts invoices after the first."""
+    table, models = predict_from_lines(read_invoice_lines(spark, source_dir), analysis_date, months,
+                                       repeat_only=repeat_only)
     if report is not None:
         report.update(models.report())
     if table_path:
@@ -289,8 +299,6 @@ def _holdout_split(spark: SparkSession, source_dir: str, cutoff=None):
 def holdout_purchase_check(spark: SparkSession, source_dir: str, cutoff=None,
                            report: dict | None = None) -> DataFrame:
     """Purchase-model forecast over the holdout period against actual invoices."""
-    from tillsight.functions.models import expected_purchases
-
     summary, actual, weeks = _holdout_split(spark, source_dir, cutoff)
     fit = fit_purchase_model(summary)
     if report is not None:
@@ -306,8 +314,6 @@ def holdout_spend_check(spark: SparkSession, source_dir: str, cutoff=None,
                         report: dict | None = None) -> DataFrame:
     """Forecast spend (purchases x expected order value) over the holdout
     period against actual spend and purchases."""
-    from tillsight.functions.models import expected_order_value, expected_purchases
-
     summary, actual, weeks = _holdout_split(spark, source_dir, cutoff)
     models = fit_models(summary)
     out = (summary.select("customer_id",
@@ -325,6 +331,39 @@ def holdout_spend_check(spark: SparkSession, source_dir: str, cutoff=None,
     return out
 
 
+PENALTIES = (0.001, 0.01, 0.1)
+COUNTINGS = {"invoices": False, "repeats": True}
+
+
+def forecast_settings_check(spark: SparkSession, source_dir: str, cutoff=None,
+                            penalties: tuple[float, ...] = PENALTIES) -> DataFrame:
+    """Forecast error on the holdout period for every way of counting purchases
+    and every penalty, with the best setting by spend marked.
+
+    All models are fitted in shared passes over the calibration summary, and all
+    forecasts are judged in one more."""
+    summary, actual, weeks = _holdout_split(spark, source_dir, cutoff)
+    settings = [(int(repeat_only), p) for repeat_only in COUNTINGS.values() for p in penalties]
+    purchase, spend = fit_settings(summary, settings)
+    names = {int(repeat_only): name for name, repeat_only in COUNTINGS.items()}
+    forecasts = F.array(*[F.struct(
+        F.lit(names[less]).alias("counting"), F.lit(p).alias("penalty"),
+        expected_purchases(purchase_model(purchase[less, p]), weeks, F.col("frequency") - less).alias("purchases"),
+        expected_order_value(spend_model(spend[p])).alias("value")) for less, p in settings])
+    judged = (summary.join(actual, "customer_id", "left").na.fill(0, ["actual_purchases", "actual_spend"])
+              .select("actual_purchases", "actual_spend", F.inline(forecasts))
+              .withColumn("spend", F.col("purchases") * F.col("value"))
+              .withColumn("spent", F.when(F.col("value").isNotNull(), F.col("actual_spend"))))
+    errors = judged.groupBy("counting", "penalty").agg(
+        F.avg(F.abs(F.col("purchases") - F.col("actual_purchases"))).alias("purchase_error"),
+        F.try_divide(F.sum("purchases"), F.sum("actual_purchases")).alias("purchase_ratio"),
+        F.avg(F.abs(F.col("spend") - F.col("spent"))).alias("spend_error"),
+        F.try_divide(F.sum("spend"), F.sum("spent")).alias("spend_ratio"))
+    # Six rows at most by default: one window over them all is small.
+    place = F.row_number().over(Window.orderBy(F.col("spend_error").asc_nulls_last(), "penalty", "counting"))
+    return errors.withColumn("best", (place == 1) & F.col("spend_error").isNotNull())
+
+
 # ---------------------------------------------------------------------------
 # Cross views with the RFM and historical tables
 # ---------------------------------------------------------------------------
