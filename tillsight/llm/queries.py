@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm import (
     chat_examples as chat,
     exact_dedup,
+    hard_negatives as negatives,
+    hash_ring,
     license_scan,
     line_quality,
     personal_data,
@@ -15,6 +19,7 @@ from tillsight.llm import (
     sequence_packing,
     similar_documents,
     source_mixing,
+    token_alignment,
     url_filter,
 )
 from tillsight.llm.text import read_documents
@@ -77,3 +82,22 @@ def repeated_passage_removal(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of every document without passages that occur elsewhere."""
     clean = repeated_spans.remove_repeats(read_documents(spark, source_dir))
     return clean.select("doc_id", "n_words", "n_removed", F.sha2("clean_text", 256).alias("kept_sha256"))
+
+
+def hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth vector."""
+    return negatives.mine_hard_negatives(embeddings)
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary cover the same texts."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokens(read_documents(spark, source_dir), os.path.join(folder, "byte_bpe_50k.json"),
+                                        os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents in eight shards of equally many rows."""
+    return hash_ring.assign_shards(read_documents(spark, source_dir)).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
