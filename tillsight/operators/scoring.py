@@ -74,7 +74,7 @@ def value_tiers(df: DataFrame, column: str, labels: Sequence[str] = VALUE_TIERS,
 # Scores within groups (countries, snapshot dates)
 # ---------------------------------------------------------------------------
 
-def _rank_within_groups(df: DataFrame, group: str, order_cols: Sequence[str],
+def rank_within_groups(df: DataFrame, group: str, order_cols: Sequence[str],
                         name: str) -> DataFrame:
     """1-based rank within each group plus the group size ``_gn``.
 
@@ -109,7 +109,7 @@ def _group_edges(df: DataFrame, group: str, value: str, key: str, bins: int) ->
     the two values around it are picked by an aggregate by group, so nothing
     per group passes through the driver.
     """
-    ranked = _rank_within_groups(df, group, [value, key], "_r")
+    ranked = rank_within_groups(df, group, [value, key], "_r")
     p = F.col("_r") - 1
     picks = []
     for j in range(bins + 1):
@@ -144,7 +144,7 @@ def score_rfm_grouped(customers: DataFrame, group: str, key: str = "customer_id"
                         *[F.col(f"_e{j}").alias(f"_{tag}{j}") for j in range(1, bins)])
 
     r_edges, m_edges = edges("recency", "r"), edges("monetary", "m")
-    ranked = _rank_within_groups(customers, group, ["frequency", key], "_fr")
+    ranked = rank_within_groups(customers, group, ["frequency", key], "_fr")
     # One row per group on the right: adaptive execution broadcasts these
     # when small (the usual case) and shuffles otherwise.
     scored = (ranked.join(r_edges, group).join(m_edges, group)

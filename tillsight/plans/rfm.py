@@ -15,7 +15,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import naive_literal
-from tillsight.operators.cleaning import sale_lines
+from tillsight.operators.cleaning import purchase_lines, sale_lines
 from tillsight.operators.customers import customer_country, rfm_metrics
 from tillsight.operators.quantiles import bin_by_edges
 from tillsight.operators.scoring import score_rfm
@@ -212,44 +212,44 @@ def segment_migration(spark: SparkSession, source_dir: str, gap_days: int = 91)
             .agg(F.count(F.lit(1)).cast("long").alias("customers")))
 
 
-def monthly_rfm_snapshots(spark: SparkSession, source_dir: str,
-                          table_path: str | None = None) -> DataFrame:
-    """RFM segment of every customer at the start of each month.
+def totals_by_month(lines: DataFrame, last) -> DataFrame:
+    """Spend, invoices and last purchase of every customer before the start of each
+    month up to the date ``last``.
 
     Activity is rolled up per (customer, month) -- spend, last purchase and
-    invoices first seen that month -- and each month's rollup contributes to
-    every later snapshot, so one pass over the lines serves all snapshots.
-    Snapshots are scored in one grouped job; a snapshot whose bin edges
-    coincide is left out.
-    """
-    import datetime as dt
-
-    from tillsight.operators.scoring import score_rfm_grouped
-
-    clean = sale_lines(read_invoice_lines(spark, source_dir))
-    lo, D = _latest_date(clean)
-    # Snapshots fall on every month start after the first purchase month, up
-    # to the analysis date.
-    last = dt.date(D.year, D.month, 1)
+    invoices first seen that month -- and each month's rollup is repeated once
+    per later month start, so one pass over the lines serves all months."""
     month = F.trunc(F.to_date("invoice_date"), "month")
-    spend = (clean.groupBy("customer_id", month.alias("month"))
+    spend = (lines.groupBy("customer_id", month.alias("month"))
              .agg(F.sum(F.col("quantity") * F.col("price")).alias("revenue"),
                   F.max("invoice_date").alias("last_date"), F.lit(0).alias("new_invoices")))
-    first_seen = (clean.groupBy("customer_id", "invoice").agg(F.min("invoice_date").alias("_first"))
+    first_seen = (lines.groupBy("customer_id", "invoice").agg(F.min("invoice_date").alias("_first"))
                   .groupBy("customer_id", F.trunc(F.to_date("_first"), "month").alias("month"))
                   .agg(F.count(F.lit(1)).alias("new_invoices"))
                   .select("customer_id", "month", F.lit(None).cast("double").alias("revenue"),
                           F.lit(None).cast("timestamp_ntz").alias("last_date"), "new_invoices"))
-    # Each (customer, month) rollup counts towards every later snapshot: it
-    # is repeated once per later month start.
     later = F.sequence(F.add_months("month", 1), F.lit(last), F.expr("INTERVAL 1 MONTH"))
-    activity = (spend.unionByName(first_seen).where(F.col("month") < F.lit(last))
-                .select("*", F.explode(later).alias("_snapshot"))
-                .withColumn("snapshot_date", F.col("_snapshot").cast("timestamp_ntz")))
-    metrics = (activity
-               .groupBy("snapshot_date", "customer_id")
-               .agg(F.sum("revenue").alias("monetary"), F.sum("new_invoices").cast("long").alias("frequency"),
-                    F.max("last_date").alias("last_date"))
+    return (spend.unionByName(first_seen).where(F.col("month") < F.lit(last))
+            .select("*", F.explode(later).alias("_snapshot"))
+            .withColumn("snapshot_date", F.col("_snapshot").cast("timestamp_ntz"))
+            .groupBy("snapshot_date", "customer_id")
+            .agg(F.sum("revenue").alias("monetary"), F.sum("new_invoices").cast("long").alias("frequency"),
+                 F.max("last_date").alias("last_date")))
+
+
+def monthly_rfm_snapshots(spark: SparkSession, source_dir: str,
+                          table_path: str | None = None) -> DataFrame:
+    """RFM segment of every customer at the start of each month after the first
+    purchase, up to the analysis date.
+
+    Snapshots are scored in one grouped job; a snapshot whose bin edges
+    coincide is left out.
+    """
+    from tillsight.operators.scoring import score_rfm_grouped
+
+    clean = sale_lines(read_invoice_lines(spark, source_dir))
+    _, D = _latest_date(clean)
+    metrics = (totals_by_month(clean, D.date().replace(day=1))
                .where(F.col("monetary") > 0)
                .select("snapshot_date", "customer_id",
                        F.floor(F.timestamp_diff("MICROSECOND", F.col("last_date"), F.col("snapshot_date"))
@@ -292,3 +292,24 @@ def segment_transitions(snapshots: DataFrame) -> DataFrame:
 def segment_transition_matrix_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Segment moves between every pair of consecutive monthly snapshots."""
     return segment_transitions(monthly_rfm_snapshots(spark, source_dir))
+
+
+def segment_value_by_month(spark: SparkSession, source_dir: str, margin: float = 0.10) -> DataFrame:
+    """Customers, historical value and spend per segment at every monthly snapshot.
+
+    The value formula takes its customer count and churn from all buyers up to the
+    snapshot, with or without a segment."""
+    lines = read_invoice_lines(spark, source_dir)
+    segments = monthly_rfm_snapshots(spark, source_dir).select("snapshot_date", "customer_id", "segment", "monetary")
+    _, D = _latest_date(sale_lines(lines))
+    totals = totals_by_month(purchase_lines(lines), D.date().replace(day=1)).select(
+        "snapshot_date", "customer_id", F.col("monetary").alias("price"), F.col("frequency").alias("invoices"))
+    # One row per month: adaptive execution broadcasts it.
+    rates = totals.groupBy("snapshot_date").agg(
+        F.count(F.lit(1)).alias("buyers"), (1 - F.avg((F.col("invoices") > 1).cast("int"))).alias("churn"))
+    value = F.col("price") / F.col("invoices") * (F.col("invoices") / F.col("buyers"))
+    clv = F.try_divide(value, F.col("churn")) * (F.col("price") * margin)
+    valued = totals.join(rates, "snapshot_date").select("snapshot_date", "customer_id", clv.alias("clv"))
+    return (segments.join(valued, ["snapshot_date", "customer_id"], "left").groupBy("snapshot_date", "segment")
+            .agg(F.count(F.lit(1)).alias("customers"), F.sum("clv").alias("clv_sum"), F.avg("clv").alias("clv_mean"),
+                 F.sum("monetary").alias("monetary_sum")))
