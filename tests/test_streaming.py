@@ -1,13 +1,14 @@
 """Streaming jobs give the batch answer, and a rerun resumes without
 counting anything twice."""
 
+import os
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tillsight.plans import omnichannel, rfm
 from tillsight.session import work_path
-from tillsight.sources import versioned
 from tillsight.sources.tables import read_table
 from tillsight.streaming import jobs
 from tillsight.streaming.runner import run_incremental, stream_table
@@ -30,10 +31,9 @@ def test_streaming_omnichannel_equals_batch(spark, sf0001):
 
 
 def test_rerun_with_same_checkpoint_counts_once(spark, sf0001):
-    base = work_path(spark, "test-resume")
-    table, ckpt = f"{base}/table", f"{base}/checkpoint"
-    first = _sorted(jobs.ingest_invoice_lines(spark, sf0001, table, ckpt), jobs.LINE_KEY)
-    second = _sorted(jobs.ingest_invoice_lines(spark, sf0001, table, ckpt), jobs.LINE_KEY)
+    table = work_path(spark, "test-resume")
+    first = _sorted(jobs.ingest_invoice_lines(spark, sf0001, table), jobs.LINE_KEY)
+    second = _sorted(jobs.ingest_invoice_lines(spark, sf0001, table), jobs.LINE_KEY)
     pd.testing.assert_frame_equal(first, second)
     assert first["copies"].sum() == spark.read.parquet(f"{sf0001}/invoice_lines.parquet").count()
 
@@ -55,27 +55,24 @@ def test_files_that_arrive_later_are_added(spark, sf0001):
     lines.where("quantity <= 2").write.parquet(f"{base}/in/invoice_lines_2.parquet")
     both = jobs.streaming_daily_revenue(spark, f"{base}/in", f"{base}/table")
     assert both.agg({"lines": "sum"}).first()[0] == lines.count()
-    with pytest.raises(ValueError, match="not the checkpoint"):
-        jobs.streaming_daily_revenue(spark, f"{base}/in", f"{base}/table", f"{base}/other")
 
 
-def test_small_batches_write_only_their_changes(spark, sf0001):
-    base = work_path(spark, "test-changes")
+def test_a_batch_that_runs_again_replaces_its_rows(spark, sf0001):
+    base = work_path(spark, "test-replay")
     lines = spark.read.parquet(f"{sf0001}/invoice_lines.parquet")
-    lines.repartition(7).write.parquet(f"{base}/in/invoice_lines.parquet")
-    stream = stream_table(spark, f"{base}/in", "invoice_lines", max_files_per_trigger=1)
-
-    def per_country(rows, amount):
-        return rows.groupBy("country").agg(F.sum(amount).alias("lines"))
-
-    def merge(old, new):
-        return per_country(new if old is None else old.unionByName(new), "lines")
-
-    got = run_incremental(stream, f"{base}/table", f"{base}/checkpoint",
-                          lambda batch: per_country(batch, F.lit(1)), merge, compact_after=3)
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, per_country(lines, F.lit(1)).collect()))
-    assert sorted(versioned.committed_versions(spark, f"{base}/table", "change")) == [1, 2, 3, 4, 5, 6, 7]
-    assert sorted(versioned.committed_versions(spark, f"{base}/table")) == [3, 6]
+    lines.repartition(4).write.parquet(f"{base}/in/invoice_lines.parquet")
+    per_country = lambda batch: batch.groupBy("country").agg(F.count(F.lit(1)).alias("lines"))
+    run = lambda: run_incremental(stream_table(spark, f"{base}/in", "invoice_lines", 1), f"{base}/table", per_country)
+    first = run().collect()
+    # As if the job had stopped between writing the last batch and noting it.
+    commits = f"{base}/table/_checkpoint/commits".removeprefix("file:")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    os.remove(f"{commits}/{last}")
+    again = run()
+    assert last == 3 and os.path.exists(f"{commits}/{last}")
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first))
+    total = again.groupBy("country").agg(F.sum("lines"))
+    assert sorted(map(tuple, total.collect())) == sorted(map(tuple, lines.groupBy("country").count().collect()))
 
 
 def test_a_tie_settled_by_a_later_extract_stops_nothing(spark, sf0001):

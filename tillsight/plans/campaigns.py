@@ -26,7 +26,7 @@ def campaign_control_groups(spark: SparkSession, source_dir: str, one_in: int =
                          F.when(at % one_in == drawn, "control").otherwise("campaign").alias("arm"))
 
 
-def customer_groups(spark: SparkSession, source_dir: str, k: int = 10, tries: int = 5) -> DataFrame:
+def customer_groups(spark: SparkSession, source_dir: str, k: int = 10, tries: int = 3) -> DataFrame:
     """Customers grouped by k-means over the logarithms of their measures, each
     scaled to 0..1; group 1 has the highest mean spend.
 
@@ -43,7 +43,7 @@ def customer_groups(spark: SparkSession, source_dir: str, k: int = 10, tries: in
     scaled = {f"_{m}": (c - ends[f"low_{m}"]) / ((ends[f"high_{m}"] - ends[f"low_{m}"]) or 1.0) for m, c in logs.items()}
     points = VectorAssembler(inputCols=list(scaled), outputCol="_point").transform(
         customers.withColumns(scaled)).drop(*scaled).persist()
-    fits = [KMeans(k=k, featuresCol="_point", predictionCol="_group", seed=s, maxIter=200, tol=1e-6).fit(points)
+    fits = [KMeans(k=k, featuresCol="_point", predictionCol="_group", seed=s, maxIter=200, tol=1e-5).fit(points)
             for s in range(tries)]
     grouped = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("_point")
     # As many rows as there are groups: one window over them all is small.

@@ -5,9 +5,6 @@ once Spark's ``_SUCCESS`` marker is in it (written after every task has
 committed).  Readers take the committed folder with the highest ``n``.  A
 crashed write leaves an uncommitted folder that is simply ignored, and a
 retried write of the same version goes to a fresh folder.
-
-Small changes need not write the whole table again: ``change=<n>_<token>``
-holds what version ``n`` adds to the one before it.
 """
 
 from __future__ import annotations
@@ -23,12 +20,7 @@ def _fs(spark: SparkSession, path: str):
     return jvm, root, root.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    _, root, fs = _fs(spark, path)
-    return fs.exists(root)
-
-
-def committed_versions(spark: SparkSession, path: str, kind: str = "v") -> dict[int, str]:
+def committed_versions(spark: SparkSession, path: str) -> dict[int, str]:
     """{version: folder} of committed versions (the last folder per version)."""
     jvm, root, fs = _fs(spark, path)
     if not fs.exists(root):
@@ -36,7 +28,7 @@ def committed_versions(spark: SparkSession, path: str, kind: str = "v") -> dict[
     found: dict[int, str] = {}
     for status in fs.listStatus(root):
         prefix, _, name = status.getPath().getName().partition("=")
-        if not (status.isDirectory() and prefix == kind):
+        if not (status.isDirectory() and prefix == "v"):
             continue
         number = name.split("_", 1)[0]
         if number.isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
@@ -52,12 +44,7 @@ def latest(spark: SparkSession, path: str) -> tuple[int, str] | None:
     return v, versions[v]
 
 
-def changes_since(spark: SparkSession, path: str, version: int) -> dict[int, str]:
-    """{version: folder} of the changes that came after a version."""
-    return {n: folder for n, folder in committed_versions(spark, path, "change").items() if n > version}
-
-
-def write_version(df: DataFrame, path: str, version: int, kind: str = "v") -> str:
-    folder = f"{path.rstrip('/')}/{kind}={version}_{uuid.uuid4().hex[:12]}"
+def write_version(df: DataFrame, path: str, version: int) -> str:
+    folder = f"{path.rstrip('/')}/v={version}_{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(folder)
     return folder

@@ -3,8 +3,9 @@
 Every job states its result as the final table after all input has
 arrived; lines may arrive in any order and in any batches, late ones
 included (nothing is dropped for lateness, so no watermark bounds the
-state).  Per-batch work is a hash aggregation of the batch; its result is merged
-by key when the table is read.
+state).  Per-batch work is a hash aggregation of the batch; its rows are combined
+with those of other batches by key when the table is read.  To go on with a table
+when more input has arrived, pass its path again.
 """
 
 from __future__ import annotations
@@ -19,37 +20,27 @@ from tillsight.operators.customers import default_analysis_date
 from tillsight.schemas import OMNI_MEASURES
 from tillsight.sources import omnichannel as omni
 from tillsight.sources.tables import read_omni_customers
-from tillsight.streaming.runner import default_paths, run_incremental, stream_table
+from tillsight.streaming.runner import new_table_path, run_incremental, stream_table
 
 LINE_KEY = ["invoice", "stock_code", "description", "quantity", "invoice_date", "price",
             "customer_id", "country"]
 
 
-def _union(base: DataFrame | None, part: DataFrame) -> DataFrame:
-    return part if base is None else base.unionByName(part)
-
-
 # ---------------------------------------------------------------------------
 # Clean lines table with repeated deliveries folded
 # ---------------------------------------------------------------------------
 
-def ingest_invoice_lines(spark: SparkSession, source_dir: str, table_path: str | None = None,
-                         checkpoint_path: str | None = None) -> DataFrame:
+def ingest_invoice_lines(spark: SparkSession, source_dir: str, table_path: str | None = None) -> DataFrame:
     """One row per distinct line (nulls equal), with the earliest ingest time
     and the number of copies delivered."""
-    table_path, checkpoint_path = default_paths(spark, "lines", table_path, checkpoint_path)
-
     def partial(batch):
         return batch.groupBy(*LINE_KEY).agg(F.min("ingested_at").alias("first_ingested_at"),
                                             F.count(F.lit(1)).cast("long").alias("copies"))
 
-    def merge(base, part):
-        return (_union(base, part).groupBy(*LINE_KEY)
-                .agg(F.min("first_ingested_at").alias("first_ingested_at"),
-                     F.sum("copies").cast("long").alias("copies")))
-
-    return run_incremental(stream_table(spark, source_dir, "invoice_lines"), table_path,
-                           checkpoint_path, partial, merge)
+    rows = run_incremental(stream_table(spark, source_dir, "invoice_lines"),
+                           table_path or new_table_path(spark, "lines"), partial)
+    return rows.groupBy(*LINE_KEY).agg(F.min("first_ingested_at").alias("first_ingested_at"),
+                                       F.sum("copies").cast("long").alias("copies"))
 
 
 # ---------------------------------------------------------------------------
@@ -57,25 +48,20 @@ def ingest_invoice_lines(spark: SparkSession, source_dir: str, table_path: str |
 # ---------------------------------------------------------------------------
 
 def streaming_rfm_metrics(spark: SparkSession, source_dir: str, analysis_date=None,
-                          table_path: str | None = None,
-                          checkpoint_path: str | None = None) -> DataFrame:
+                          table_path: str | None = None) -> DataFrame:
     """Per-customer recency, frequency and spend kept current as lines arrive.
 
     The table holds one row per (customer, invoice) with its spend and last
     date; metrics per customer are read from it with the analysis date D.
     """
-    table_path, checkpoint_path = default_paths(spark, "rfm", table_path, checkpoint_path)
-
     def partial(batch):
         return (sale_lines(batch).groupBy("customer_id", "invoice")
                 .agg(F.sum(line_revenue()).alias("revenue"), F.max("invoice_date").alias("last_date")))
 
-    def merge(base, part):
-        return (_union(base, part).groupBy("customer_id", "invoice")
-                .agg(F.sum("revenue").alias("revenue"), F.max("last_date").alias("last_date")))
-
-    table = run_incremental(stream_table(spark, source_dir, "invoice_lines"), table_path,
-                            checkpoint_path, partial, merge)
+    rows = run_incremental(stream_table(spark, source_dir, "invoice_lines"),
+                           table_path or new_table_path(spark, "rfm"), partial)
+    table = rows.groupBy("customer_id", "invoice").agg(F.sum("revenue").alias("revenue"),
+                                                       F.max("last_date").alias("last_date"))
     per_customer = table.groupBy("customer_id").agg(
         F.count(F.lit(1)).cast("long").alias("frequency"), F.sum("revenue").alias("monetary"),
         F.max("last_date").alias("last_date"))
@@ -91,11 +77,9 @@ def streaming_rfm_metrics(spark: SparkSession, source_dir: str, analysis_date=No
 # Daily revenue
 # ---------------------------------------------------------------------------
 
-def streaming_daily_revenue(spark: SparkSession, source_dir: str, table_path: str | None = None,
-                            checkpoint_path: str | None = None) -> DataFrame:
+def streaming_daily_revenue(spark: SparkSession, source_dir: str, table_path: str | None = None) -> DataFrame:
     """Lines, sale and cancellation invoices, revenue and customers per day;
     a day's row changes whenever late lines for it arrive."""
-    table_path, checkpoint_path = default_paths(spark, "daily", table_path, checkpoint_path)
     keys = ["day", "invoice", "customer_id"]
 
     def partial(batch):
@@ -103,14 +87,10 @@ def streaming_daily_revenue(spark: SparkSession, source_dir: str, table_path: st
                 .agg(F.count(F.lit(1)).cast("long").alias("lines"),
                      F.sum(line_revenue()).alias("revenue")))
 
-    def merge(base, part):
-        return (_union(base, part).groupBy(*keys)
-                .agg(F.sum("lines").cast("long").alias("lines"), F.sum("revenue").alias("revenue")))
-
-    table = run_incremental(stream_table(spark, source_dir, "invoice_lines"), table_path,
-                            checkpoint_path, partial, merge)
+    rows = run_incremental(stream_table(spark, source_dir, "invoice_lines"),
+                           table_path or new_table_path(spark, "daily"), partial)
     cancel = is_cancellation("invoice")
-    return (table.groupBy("day")
+    return (rows.groupBy("day")
             .agg(F.sum("lines").cast("long").alias("lines"),
                  F.count_distinct(F.when(~cancel, F.col("invoice"))).cast("long").alias("invoices"),
                  F.count_distinct(F.when(cancel, F.col("invoice"))).cast("long").alias("cancellations"),
@@ -122,12 +102,10 @@ def streaming_daily_revenue(spark: SparkSession, source_dir: str, table_path: st
 # First purchases
 # ---------------------------------------------------------------------------
 
-def streaming_first_purchases(spark: SparkSession, source_dir: str, table_path: str | None = None,
-                              checkpoint_path: str | None = None) -> DataFrame:
+def streaming_first_purchases(spark: SparkSession, source_dir: str, table_path: str | None = None) -> DataFrame:
     """Each customer's first purchase time, invoice, country and when it was
     first seen; a customer's row is replaced when an earlier purchase
     arrives late."""
-    table_path, checkpoint_path = default_paths(spark, "first", table_path, checkpoint_path)
     cols = ["first_purchase", "first_invoice", "first_country", "detected_at"]
 
     def earliest(df):
@@ -145,11 +123,8 @@ def streaming_first_purchases(spark: SparkSession, source_dir: str, table_path:
                                     F.col("country").alias("first_country"),
                                     F.col("ingested_at").alias("detected_at")))
 
-    def merge(base, part):
-        return earliest(_union(base, part))
-
-    return run_incremental(stream_table(spark, source_dir, "invoice_lines"), table_path,
-                           checkpoint_path, partial, merge)
+    return earliest(run_incremental(stream_table(spark, source_dir, "invoice_lines"),
+                                    table_path or new_table_path(spark, "first"), partial))
 
 
 # ---------------------------------------------------------------------------
@@ -160,25 +135,14 @@ MERGE_COLUMNS = ["master_id", "first_order_date", "last_order_date", *OMNI_MEASU
 
 
 def streaming_omnichannel_merge(spark: SparkSession, source_dir: str,
-                                table_path: str | None = None,
-                                checkpoint_path: str | None = None) -> DataFrame:
+                                table_path: str | None = None) -> DataFrame:
     """Customer table kept current from streaming change extracts.
 
-    The table keeps, per master_id, the time of the latest applied change and
-    a delete marker, so an extract arriving after a newer one for the same
-    customer never overrides it, and a re-delivered extract changes nothing.
+    The table holds the extracts.  They are applied to the customers by the time of
+    each change, so an extract arriving after a newer one for the same customer never
+    overrides it, and one delivered again changes nothing.
     """
-    table_path, checkpoint_path = default_paths(spark, "omni", table_path, checkpoint_path)
-
-    def initial():
-        return omni.initial_state(omni.ingest_customers(read_omni_customers(spark, source_dir)))
-
-    def partial(batch):
-        return batch
-
-    def merge(base, updates):
-        return omni.apply_changes(base, updates)
-
-    table = run_incremental(stream_table(spark, source_dir, "omni_updates"), table_path,
-                            checkpoint_path, partial, merge, initial)
-    return omni.current_customers(table).select(*MERGE_COLUMNS)
+    updates = run_incremental(stream_table(spark, source_dir, "omni_updates"),
+                              table_path or new_table_path(spark, "omni"), lambda batch: batch.distinct())
+    customers = omni.ingest_customers(read_omni_customers(spark, source_dir))
+    return omni.merge_updates(customers, updates).select(*MERGE_COLUMNS)

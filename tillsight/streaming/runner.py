@@ -1,14 +1,10 @@
-"""Incremental table maintenance with ``foreachBatch``.
+"""Tables kept current from a stream with ``foreachBatch``.
 
-Each micro-batch is reduced to partial aggregates, and these alone are written,
-as change ``batch_id + 1`` of the target table (version 0 is the optional initial
-table).  Readers merge the changes into the last whole version; after every
-``compact_after`` changes the merged table is written as a whole, so a small
-batch costs what it holds and reading never merges more than that many.  A batch
-whose change is already committed is skipped, so replaying a batch after a stop
-(Spark re-runs the last uncommitted batch from its checkpoint) never counts
-anything twice, and nothing is lost because the checkpoint only advances
-after the batch function returns.
+Each micro-batch is reduced to partial aggregates, which overwrite the partition
+``batch_id`` of one Parquet table.  Replaying a batch after a stop (Spark runs the
+last uncommitted one again) writes the same partition again, so nothing is counted
+twice, and nothing is lost, because the checkpoint only advances after the batch is
+written.  Readers combine the partitions' rows by key.
 """
 
 from __future__ import annotations
@@ -16,14 +12,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.schemas import SCHEMAS
 from tillsight.session import work_path
-from tillsight.sources import versioned
 from tillsight.sources.tables import nan_to_null
 
-COMPACT_AFTER = 16
-
 
 def stream_table(spark: SparkSession, source_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -35,47 +29,21 @@ def stream_table(spark: SparkSession, source_dir: str, name: str,
     return nan_to_null(reader.parquet(f"{source_dir.rstrip('/')}/{name}*.parquet"))
 
 
-def run_incremental(stream: DataFrame, table_path: str, checkpoint_path: str,
-                    partial: Callable[[DataFrame], DataFrame],
-                    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-                    initial: Callable[[], DataFrame] | None = None,
-                    timeout_seconds: float | None = None,
-                    compact_after: int = COMPACT_AFTER) -> DataFrame:
-    """Process everything available, then return the table with all changes.
+def run_incremental(stream: DataFrame, table_path: str, partial: Callable[[DataFrame], DataFrame],
+                    timeout_seconds: float | None = None) -> DataFrame:
+    """Add everything available to the table, then return the rows of all batches.
 
-    The checkpoint says which input the table holds, so one without the other
-    is refused.  A run that takes longer than ``timeout_seconds`` is stopped and
-    raises; call it again with the same paths to go on."""
+    The stream's checkpoint lies in the table's folder, so the two always agree; call
+    again with the same path to go on.  A run that takes longer than
+    ``timeout_seconds`` is stopped and raises."""
     spark = stream.sparkSession
 
-    def stored(session: SparkSession) -> tuple[int, str | None, dict[int, str]]:
-        """Version reached (-1: none), last whole version, changes after it."""
-        number, whole = versioned.latest(session, table_path) or (-1, None)
-        changes = versioned.changes_since(session, table_path, number)
-        return max([number, *changes]), whole, changes
-
-    def merged(session: SparkSession) -> DataFrame | None:
-        _, whole, changes = stored(session)
-        base = None if whole is None else session.read.parquet(whole)
-        return merge(base, session.read.parquet(*changes.values())) if changes else base
-
-    reached = stored(spark)[0]
-    has = lambda part: versioned.exists(spark, f"{checkpoint_path}/{part}")
-    if has("commits") if reached < 0 else reached > 0 and not has("offsets"):
-        raise ValueError(f"{checkpoint_path} is not the checkpoint of the table {table_path}")
-    if initial is not None and reached < 0:
-        versioned.write_version(initial(), table_path, 0)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        session, version = batch.sparkSession, batch_id + 1
-        if stored(session)[0] >= version:
-            return
-        versioned.write_version(partial(batch), table_path, version, "change")
-        if len(stored(session)[2]) >= compact_after:
-            versioned.write_version(merged(session), table_path, version)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (partial(batch).withColumn("batch_id", F.lit(batch_id)).write.partitionBy("batch_id").mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").parquet(table_path))
 
-    query = (stream.writeStream.foreachBatch(apply)
-             .option("checkpointLocation", checkpoint_path)
+    query = (stream.writeStream.foreachBatch(write)
+             .option("checkpointLocation", f"{table_path}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination(timeout_seconds)
     if query.isActive:
@@ -83,16 +51,10 @@ def run_incremental(stream: DataFrame, table_path: str, checkpoint_path: str,
         raise TimeoutError(f"the stream did not finish within {timeout_seconds} seconds")
     if query.exception() is not None:
         raise RuntimeError(f"streaming job failed: {query.exception()}")
-    result = merged(spark)
-    if result is None:
-        raise RuntimeError("the stream produced no table version")
-    return result
+    schema = partial(spark.createDataFrame([], stream.schema)).schema
+    return spark.read.schema(schema).parquet(table_path)
 
 
-def default_paths(spark: SparkSession, name: str, table_path: str | None,
-                  checkpoint_path: str | None) -> tuple[str, str]:
-    """Where the table and its checkpoint are: each beside the other where one
-    is given, else both under the shared checkpoint folder.  Pass the same path
-    again to resume a stopped job."""
-    table_path = table_path or f"{checkpoint_path or work_path(spark, 'streams', name)}/table"
-    return table_path, checkpoint_path or f"{table_path}/_checkpoint"
+def new_table_path(spark: SparkSession, name: str) -> str:
+    """A fresh place for a stream's table under the shared checkpoint folder."""
+    return work_path(spark, "streams", name)
