@@ -67,7 +67,8 @@ def test_a_batch_that_runs_again_replaces_its_rows(spark, sf0001):
     # As if the job had stopped between writing the last batch and noting it.
     commits = f"{base}/table/_checkpoint/commits".removeprefix("file:")
     last = max(int(name) for name in os.listdir(commits) if name.isdigit())
-    os.remove(f"{commits}/{last}")
+    for name in (f"{last}", f".{last}.crc"):
+        os.remove(f"{commits}/{name}")
     again = run()
     assert last == 3 and os.path.exists(f"{commits}/{last}")
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first))
