@@ -4,7 +4,7 @@ Notices and texts are cut to runs of three words, of which winnowing picks a few
 by their hash, the same ones wherever the same words stand.  An inverted index
 from these to the notices names the candidates and where they would lie.  There,
 notice and text are aligned word by word within a band, which tolerates changed,
-missing and added words.
+missing and added words, but for those that tell a notice from a similar one.
 """
 
 from __future__ import annotations
@@ -43,12 +43,37 @@ NOTICES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
         "option) any later version."),
+    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
+    "GPL-2.0 header": (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+        "option) any later version."),
+    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
+    "LGPL-2.1": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+    "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "EPL-2.0": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+        "2.0."),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "BSD-2-Clause": "Licensed under the BSD 2-Clause License.",
+    "BSD-3-Clause": "Licensed under the BSD 3-Clause License.",
     "BSD conditions": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met: Redistributions of source code must retain the above copyright "
         "notice, this list of conditions and the following disclaimer."),
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "CC-BY-SA-4.0": (
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    "CC-BY-NC-4.0 in full": (
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    "CC-BY short": "Licensed under CC BY 4.0.",
+    "CC-BY-SA short": "Licensed under CC BY-SA 4.0.",
+    "CC0-1.0": "This work is dedicated to the public domain under the CC0 1.0 Universal license.",
 }
 RUN, WINNOW, BAND = 3, 3, 8
 MIN_COVERAGE = 0.8
@@ -103,8 +128,19 @@ def align(notice: list[int], words: list[int], offset: int) -> tuple[int, int, i
     return n, -first, -last
 
 
+def telling_words(notices: dict[str, list[int]], alike: float = 0.5) -> dict[str, set[int]]:
+    """For each notice the words that a similar notice does not have, such as
+    version numbers."""
+    telling: dict[str, set[int]] = defaultdict(set)
+    for name, words in notices.items():
+        for other in notices.values():
+            if other is not words and len(set(words) & set(other)) >= alike * max(len(set(words)), len(set(other))):
+                telling[name] |= set(words) - set(other)
+    return telling
+
+
 def scan(text: str, hashes: PlainHashes, notices: dict[str, list[int]], index: dict[int, list[tuple[str, int]]],
-         keys: np.ndarray, min_coverage: float) -> list[tuple[str, float, int, int]]:
+         keys: np.ndarray, telling: dict[str, set[int]], min_coverage: float) -> list[tuple[str, float, int, int]]:
     """Notices in a text: name, coverage, first and last word, one for each
     place, where several cover it the one with the most common words."""
     words = word_hashes(text, hashes)
@@ -123,7 +159,7 @@ def scan(text: str, hashes: PlainHashes, notices: dict[str, list[int]], index: d
             done, low = offset, max(0, offset - BAND)
             near = words[low:max(0, offset + len(notice) + BAND)].tolist()
             n, first, last = align(notice, near, offset - low)
-            if n >= min_coverage * len(notice):
+            if n >= min_coverage * len(notice) and telling[name] <= set(near[first:last + 1]):
                 found.append((n, name, n / len(notice), low + first, low + last))
     kept: list[tuple] = []
     taken = np.zeros(len(words) + 1, bool)
@@ -151,6 +187,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             index[run].append((name, at))
     keys = np.array(sorted(index), np.uint64)
     listed = {name: words.tolist() for name, words in known.items()}
+    telling = telling_words(listed)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = PlainHashes()
@@ -158,7 +195,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             rows = []
             for doc, value in zip(batch.column("doc"), batch.column("text")):
                 text = value.as_py() or ""
-                found = scan(text, own, listed, index, keys, min_coverage)
+                found = scan(text, own, listed, index, keys, telling, min_coverage)
                 spans = [m.span() for m in WORD.finditer(text)] if found else []
                 rows += [(doc.as_py(), name, coverage, spans[a][0], spans[b][1], text[spans[a][0]:spans[b][1]])
                          for name, coverage, a, b in found]
