@@ -75,10 +75,12 @@ def test_similar_groups_match_all_pairs(docs, empty):
     for row in ROWS:
         w = words(lower(row[1]))
         sets.append({tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set())
-    group = list(range(len(ROWS)))
+    group, links = list(range(len(ROWS))), [0] * len(ROWS)
     for i, a in enumerate(sets):
         for j in range(i):
-            if a and 100 * len(a & sets[j]) >= 80 * len(a | sets[j]) and group[i] != group[j]:
+            if a and 100 * len(a & sets[j]) >= 80 * len(a | sets[j]):
+                links[i] += 1
+                links[j] += 1
                 group = [group[j] if g == group[i] else g for g in group]
     least = defaultdict(lambda: 10**9)
     for row, g in zip(ROWS, group):
@@ -86,10 +88,31 @@ def test_similar_groups_match_all_pairs(docs, empty):
     want = Counter((row[0], len(s), least[g]) for row, s, g in zip(ROWS, sets, group))
     for block_rows in (2000, 7):
         assert Counter(map(tuple, similar_documents.similar_groups(docs, block_rows=block_rows).collect())) == want
+        counted = similar_documents.similar_groups(docs, block_rows=block_rows, count_links=True)
+        assert Counter(map(tuple, counted.collect())) == Counter(
+            (row[0], len(s), least[g], n) for row, s, g, n in zip(ROWS, sets, group, links))
     kept = similar_documents.keep_one_of_each(docs)
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == set(least.values())
     assert similar_documents.similar_groups(empty).count() == 0
+    assert similar_documents.similar_groups(empty, count_links=True).count() == 0
+
+
+def test_links_of_many_edits_match_all_pairs(spark):
+    """Near copies of near copies, so that sets meet in regions of several pivots."""
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices(VOCABULARY, k=60)) for _ in range(4)]
+    while len(texts) < 260:
+        w = rng.choice(texts).split(" ")
+        for _ in range(rng.randrange(3)):
+            w[rng.randrange(len(w))] = rng.choice(VOCABULARY)
+        texts.append(" ".join(w))
+    sets = [{tuple(t.split(" ")[k:k + 5]) for k in range(56)} for t in texts]
+    want = {i: sum(i != j and 5 * len(a & b) >= 4 * len(a | b) for j, b in enumerate(sets)) for i, a in enumerate(sets)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    for block_rows in (2000, 40):
+        got = similar_documents.similar_groups(docs, block_rows=block_rows, count_links=True)
+        assert {r.doc_id: r.n_links for r in got.collect()} == want
 
 
 def test_regions_divide_exactly():

@@ -59,8 +59,8 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def similar_document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The group of near duplicates that each document belongs to."""
-    return similar_documents.similar_groups(read_documents(spark, source_dir))
+    """The group of near duplicates that each document belongs to, and its links."""
+    return similar_documents.similar_groups(read_documents(spark, source_dir), count_links=True)
 
 
 def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,6 +16,9 @@ The Jaccard distance (1 - similarity) is a metric, and the join uses it so:
    than the allowed distance, so only sets that close to the border go to both.
 4. The links are merged into components.
 
+Where links are to be counted, all sets of a region are compared, near ones too.
+Two sets may meet in several regions; the one with the smallest pivot counts.
+
 Sets and shingles are told apart by 64-bit hashes.
 """
 
@@ -94,31 +97,33 @@ def candidate_sets(profiles: DataFrame, percent: int) -> tuple[DataFrame, DataFr
     """Distinct sets that may have a link, with the shingles they share with
     other sets, and the shingles by which each must meet any partner."""
     sets = (profiles.where("shared is not null").groupBy("set_id")
-            .agg(F.first("n").alias("n"), F.first("shared").alias("shared")))
-    tokens = sets.select("set_id", "n", F.explode("shared").alias("shingle"))
+            .agg(F.first("n").alias("n"), F.first("shared").alias("shared"), F.count(F.lit(1)).alias("copies")))
+    tokens = sets.select("set_id", "n", "copies", F.explode("shared").alias("shingle"))
     counts = tokens.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
     # Shingles of one set only come first in the order and meet nothing.
     single = F.col("n") - F.size("rare_first")
-    sets = (tokens.join(counts, "shingle").groupBy("set_id", "n")
+    sets = (tokens.join(counts, "shingle").groupBy("set_id", "n", "copies")
             .agg(F.array_sort(F.collect_list(F.struct("df", "shingle"))).alias("rare_first"))
             .withColumn("meet", F.col("n") - least_common(F.col("n"), percent) + 1 - single)
             .where("meet > 0")
-            .select("set_id", "n", F.col("rare_first.shingle").alias("shared"), "meet"))
+            .select("set_id", "n", "copies", F.col("rare_first.shingle").alias("shared"), "meet"))
     sets = written(sets, "similar_sets")
     meeting = sets.select("set_id", F.explode(F.slice("shared", F.lit(1), F.col("meet").cast("int"))).alias("shingle"))
-    return sets.select("set_id", "n", "shared"), meeting
+    return sets.drop("meet"), meeting
 
 
 def pivot_distances(sets: DataFrame, meeting: DataFrame) -> DataFrame:
-    """Every set with each pivot whose region it lies in, and the similarity."""
+    """Every set with each pivot whose region it lies in, all its pivots, and the similarity."""
     pivots = (meeting.groupBy("shingle").agg(F.min("set_id").alias("pivot"), F.count("*").alias("k"))
               .where("k > 1").drop("k"))
-    members = meeting.join(pivots, "shingle").select("pivot", "set_id").distinct()
+    # Shingles that a set shares with a pivot are many, but few pivots.
+    members = (meeting.join(pivots, "shingle").groupBy("set_id").agg(F.array_sort(F.collect_set("pivot")).alias("pivots"))
+               .join(sets, "set_id").withColumn("pivot", F.explode("pivots")))
     center = sets.select(F.col("set_id").alias("pivot"), F.col("n").alias("pivot_n"), F.col("shared").alias("pivot_shared"))
     common = F.size(F.array_intersect("shared", "pivot_shared"))
-    return (members.join(sets, "set_id").join(center, "pivot")
+    return (members.join(center, "pivot")
             .withColumn("common", common)
-            .select("pivot", "set_id", "n", "shared", "common", (F.col("n") + F.col("pivot_n") - F.col("common")).alias("all")))
+            .select("pivot", "set_id", "n", "copies", "pivots", "shared", "common", (F.col("n") + F.col("pivot_n") - F.col("common")).alias("all")))
 
 
 class Region:
@@ -160,32 +165,64 @@ class Region:
                 yield int(row), rest[100 * common >= self.percent * union]
 
 
-def join_regions(members: DataFrame, percent: int, block_rows: int) -> DataFrame:
+def counted_links(region: Region, sets: pd.DataFrame) -> pd.Series:
+    """For every set that asks, the copies of the sets it links with in this block,
+    but for those it also meets in the region of a smaller pivot."""
+    pivot, ids = sets["pivot"].iloc[0], sets["set_id"].to_numpy()
+    asks, copies = sets["asks"].to_numpy(), sets["copies"].to_numpy()
+    home = np.array([p[0] for p in sets["pivots"]])
+    flat = np.concatenate(sets["pivots"].to_list())
+    starts = np.r_[0, np.cumsum([len(p) for p in sets["pivots"]])[:-1]]
+    # Sets with the same smaller pivot have been compared in its region.
+    tasks = [(asks & (home == pivot), ~asks)]
+    tasks += [(asks & (home == h), ~asks & (home != h)) for h in np.unique(home[asks & (home != pivot)])]
+    links = np.zeros(len(sets), np.int64)
+    for outer, rest in tasks:
+        # A border set is in both parts of a divided region and may be found twice.
+        found: dict[int, list[np.ndarray]] = {}
+        if outer.any():
+            for row, others in region.links(np.flatnonzero(outer), np.flatnonzero(rest)):
+                found.setdefault(row, []).append(others)
+        for row, parts in found.items():
+            others = np.unique(np.concatenate(parts))
+            others = others[ids[others] != ids[row]]
+            if home[row] != pivot and len(others):
+                smaller = sets["pivots"].iloc[row]
+                smaller = smaller[smaller < pivot]
+                others = others[~np.logical_or.reduceat(np.isin(flat, smaller), starts)[others]]
+            links[row] += copies[others].sum()
+    return pd.Series(links, ids)[asks]
+
+
+def join_regions(members: DataFrame, percent: int, block_rows: int, count: bool = False) -> DataFrame:
     """Links (a, b) of the sets that are too far from their pivot, with at least
     one for each component of the region that a set touches.
 
-    A large region is dealt out in blocks: every block of outer sets meets
-    every block of the region, so no task holds more than two blocks."""
+    With ``count`` all sets are compared, and further rows say how many documents
+    ``a`` links with (``links``; ``b`` is null).  A large region is dealt out in
+    blocks: every block of asking sets meets every block of the region, so no task
+    holds more than two blocks."""
     outer = 100 * F.col("common") < percent * F.col("all")
-    blocks = (members.groupBy("pivot").agg(F.count("*").alias("k"), F.count_if(outer).alias("k_outer"))
-              .where("k_outer > 0")
+    asking = F.lit(True) if count else outer
+    blocks = (members.groupBy("pivot").agg(F.count("*").alias("k"), F.count_if(asking).alias("k_asking"))
+              .where("k > 1 and k_asking > 0")
               .select("pivot", F.ceil(F.col("k") / block_rows).cast("int").alias("across"),
-                      F.ceil(F.col("k_outer") / block_rows).cast("int").alias("down")))
+                      F.ceil(F.col("k_asking") / block_rows).cast("int").alias("down")))
     slot = lambda n: F.pmod(F.xxhash64("set_id"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    columns = ["pivot", "set_id", "n", "shared", outer.alias("outer")]
+    columns = ["pivot", "set_id", "n", "shared", outer.alias("outer"), *(["copies", "pivots"] if count else [])]
     rows = members.join(blocks, "pivot")
     dealt = (rows.select(*columns, F.lit(False).alias("asks"), slot("across").alias("j"), every("down").alias("i"))
-             .unionByName(rows.where(outer).select(*columns, F.lit(True).alias("asks"), slot("down").alias("i"),
-                                                   every("across").alias("j"))))
+             .unionByName(rows.where(asking).select(*columns, F.lit(True).alias("asks"), slot("down").alias("i"),
+                                                    every("across").alias("j"))))
 
     def join_block(group: pd.DataFrame) -> pd.DataFrame:
         region = Region(list(group["shared"]), group["n"].to_numpy(), percent)
         ids = group["set_id"].to_numpy()
-        inside = ~group["outer"].to_numpy()
+        far = group["outer"].to_numpy()
         asks = group["asks"].to_numpy()
         root = {int(i): int(i) for i in ids}
-        root |= {int(i): -1 for i in ids[inside]}  # these hang together already
+        root |= {int(i): -1 for i in ids[~far]}  # these hang together already
 
         def find(x: int) -> int:
             while x in root and root[x] != x:
@@ -194,22 +231,25 @@ def join_regions(members: DataFrame, percent: int, block_rows: int) -> DataFrame
 
         root[-1] = -1
         found = []
-        for row, others in region.links(np.flatnonzero(asks), np.flatnonzero(~asks)):
+        for row, others in region.links(np.flatnonzero(asks & far), np.flatnonzero(~asks)):
             for other in others.tolist():
                 a, b = find(int(ids[row])), find(int(ids[other]))
                 if a != b:
                     root[max(a, b)] = min(a, b)
-                    found.append((ids[row], ids[other]))
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+                    found.append((ids[row], ids[other], None))
+        if count and asks.any():
+            found += [(a, None, n) for a, n in counted_links(region, group).items() if n]
+        return pd.DataFrame({c: pd.array(v, "Int64") for c, v in zip(("a", "b", "links"), zip(*found) if found else [[]] * 3)})
 
-    return dealt.groupBy("pivot", "i", "j").applyInPandas(join_block, "a bigint, b bigint")
+    return dealt.groupBy("pivot", "i", "j").applyInPandas(join_block, "a bigint, b bigint, links bigint")
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT,
-                   block_rows: int = BLOCK_ROWS) -> DataFrame:
+                   block_rows: int = BLOCK_ROWS, count_links: bool = False) -> DataFrame:
     """One row per document: id, ``n_shingles`` and ``component_id``, the
-    smallest id that links lead to, its own included.
+    smallest id that links lead to, its own included.  With ``count_links`` also
+    ``n_links``, the number of documents it links with, which takes longer.
 
     Words are runs of anything but ASCII white space, A-Z lower-cased.  Two
     documents link when the shingles they share are at least ``percent`` of
@@ -220,17 +260,27 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     repeated = key_filter(repeated_shingles(texts, shingle_words))
     profiles = written(profile(texts, repeated, shingle_words, percent), "shingle_profiles")
     sets, meeting = candidate_sets(profiles, percent)
-    members = written(pivot_distances(sets, meeting), "pivot_distances")
+    members = pivot_distances(sets, meeting)
+    members = written(members if count_links else members.drop("copies", "pivots"), "pivot_distances")
     direct = (members.where((F.col("pivot") != F.col("set_id")) & (100 * F.col("common") >= percent * F.col("all")))
               .select(F.col("pivot").alias("a"), F.col("set_id").alias("b")))
-    roots = connected_components(direct.unionByName(join_regions(members, percent, block_rows)))
+    joined = join_regions(members, percent, block_rows, count_links)
+    joined = written(joined, "set_links") if count_links else joined
+    roots = connected_components(direct.unionByName(joined.where("b is not null").select("a", "b")))
     linked = (profiles.where("shared is not null").select("doc", "n", "set_id")
               .join(roots, F.col("set_id") == F.col("node"), "left")
               .withColumn("root", F.coalesce("root", "set_id")))
     smallest = linked.groupBy("root").agg(F.min("doc").alias("component"))
-    return (linked.join(smallest, "root").select("doc", "n", "component")
-            .unionByName(profiles.where("shared is null").select("doc", "n", F.col("doc").alias("component")))
-            .select(F.col("doc").alias(id_col), F.col("n").alias("n_shingles"), F.col("component").alias("component_id")))
+    alone = profiles.where("shared is null").select("doc", "n", F.col("doc").alias("component"))
+    columns = [F.col("doc").alias(id_col), F.col("n").alias("n_shingles"), F.col("component").alias("component_id")]
+    if not count_links:
+        return linked.join(smallest, "root").select("doc", "n", "component").unionByName(alone).select(*columns)
+    # Equal sets link with each other, and alike with others.
+    links = (joined.select(F.col("a").alias("set_id"), "links")
+             .unionByName(profiles.where("shared is not null").groupBy("set_id").agg((F.count("*") - 1).alias("links")))
+             .groupBy("set_id").agg(F.sum("links").alias("n_links")))
+    return (linked.join(smallest, "root").join(links, "set_id").select("doc", "n", "component", "n_links")
+            .unionByName(alone.withColumn("n_links", F.lit(0).cast("long"))).select(*columns, "n_links"))
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
