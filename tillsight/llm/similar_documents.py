@@ -165,33 +165,30 @@ class Region:
                 yield int(row), rest[100 * common >= self.percent * union]
 
 
-def counted_links(region: Region, sets: pd.DataFrame) -> pd.Series:
-    """For every set that asks, the copies of the sets it links with in this block,
-    but for those it also meets in the region of a smaller pivot."""
-    pivot, ids = sets["pivot"].iloc[0], sets["set_id"].to_numpy()
-    asks, copies = sets["asks"].to_numpy(), sets["copies"].to_numpy()
-    home = np.array([p[0] for p in sets["pivots"]])
+def all_links(region: Region, sets: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
+    """For the sets that ask, all others of the block they link with, but for those
+    they also meet in the region of a smaller pivot."""
+    pivot, ids, asks = sets["pivot"].iloc[0], sets["set_id"].to_numpy(), sets["asks"].to_numpy()
+    starts = np.r_[0, np.cumsum(sets["pivots"].map(len).to_numpy())]
     flat = np.concatenate(sets["pivots"].to_list())
-    starts = np.r_[0, np.cumsum([len(p) for p in sets["pivots"]])[:-1]]
+    home = flat[starts[:-1]]
     # Sets with the same smaller pivot have been compared in its region.
     tasks = [(asks & (home == pivot), ~asks)]
     tasks += [(asks & (home == h), ~asks & (home != h)) for h in np.unique(home[asks & (home != pivot)])]
-    links = np.zeros(len(sets), np.int64)
     for outer, rest in tasks:
         # A border set is in both parts of a divided region and may be found twice.
         found: dict[int, list[np.ndarray]] = {}
-        if outer.any():
+        if outer.any() and rest.any():
             for row, others in region.links(np.flatnonzero(outer), np.flatnonzero(rest)):
                 found.setdefault(row, []).append(others)
         for row, parts in found.items():
-            others = np.unique(np.concatenate(parts))
+            others = parts[0] if len(parts) == 1 else np.unique(np.concatenate(parts))
             others = others[ids[others] != ids[row]]
             if home[row] != pivot and len(others):
-                smaller = sets["pivots"].iloc[row]
-                smaller = smaller[smaller < pivot]
-                others = others[~np.logical_or.reduceat(np.isin(flat, smaller), starts)[others]]
-            links[row] += copies[others].sum()
-    return pd.Series(links, ids)[asks]
+                smaller = flat[starts[row]:starts[row + 1]]
+                met = np.isin(flat, smaller[smaller < pivot])
+                others = others[~np.logical_or.reduceat(met, starts[:-1])[others]]
+            yield row, others
 
 
 def join_regions(members: DataFrame, percent: int, block_rows: int, count: bool = False) -> DataFrame:
@@ -221,6 +218,7 @@ def join_regions(members: DataFrame, percent: int, block_rows: int, count: bool
         ids = group["set_id"].to_numpy()
         far = group["outer"].to_numpy()
         asks = group["asks"].to_numpy()
+        copies = group["copies"].to_numpy() if count else None
         root = {int(i): int(i) for i in ids}
         root |= {int(i): -1 for i in ids[~far]}  # these hang together already
 
@@ -231,14 +229,15 @@ def join_regions(members: DataFrame, percent: int, block_rows: int, count: bool
 
         root[-1] = -1
         found = []
-        for row, others in region.links(np.flatnonzero(asks & far), np.flatnonzero(~asks)):
-            for other in others.tolist():
+        for row, others in (all_links(region, group) if count else
+                            region.links(np.flatnonzero(asks), np.flatnonzero(~asks))):
+            if count and len(others):
+                found.append((ids[row], None, copies[others].sum()))
+            for other in others.tolist() if far[row] else ():
                 a, b = find(int(ids[row])), find(int(ids[other]))
                 if a != b:
                     root[max(a, b)] = min(a, b)
                     found.append((ids[row], ids[other], None))
-        if count and asks.any():
-            found += [(a, None, n) for a, n in counted_links(region, group).items() if n]
         return pd.DataFrame({c: pd.array(v, "Int64") for c, v in zip(("a", "b", "links"), zip(*found) if found else [[]] * 3)})
 
     return dealt.groupBy("pivot", "i", "j").applyInPandas(join_block, "a bigint, b bigint, links bigint")
