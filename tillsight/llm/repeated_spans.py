@@ -1,9 +1,8 @@
 """Removal of long passages that occur more than once in a corpus.
 
-The texts are read as paths through a De Bruijn graph of word k-mers.  Only
-anchors are kept as edges: in every window of ``window`` words, the k-mer with
-the smallest hash, so equal windows have equal anchors in equal places.
-Windows that share an anchor form one path without branches.  Paths are counted
+Every window of ``window`` words is known by its anchor, the run of ``kmer`` words
+with the smallest hash in it, so equal windows have equal anchors in equal places.
+Neighbouring windows that share an anchor form one path.  Paths are counted
 whole, so a path that occurs again is settled at once; only where paths with one
 anchor differ, their windows are compared one by one, by hashes of all 64 bits.  The places of repeated
 windows, held as document and word number, finally mark the words to take out.
