@@ -31,6 +31,7 @@ from tillsight.operators.fitting import (
 from tillsight.operators.lifetime import with_clv, with_expected_order_value, with_expected_purchases
 from tillsight.operators.outliers import Limits, cap_to_limits, outlier_limits
 from tillsight.operators.scoring import value_tiers
+from tillsight.operators.spend_ranges import LEVELS, with_spend_ranges
 from tillsight.sources.sinks import write_table
 from tillsight.sources.tables import read_invoice_lines
 
@@ -394,6 +395,18 @@ def active_probability(spark: SparkSession, source_dir: str) -> DataFrame:
                     (F.col("age_weeks") - F.col("span_weeks")).alias("weeks_silent"), "p_active", "segment"))
 
 
+def spend_forecast_ranges(spark: SparkSession, source_dir: str, weeks: float = 12.0) -> DataFrame:
+    """How little and how much each repeat customer may spend in the next
+    ``weeks``, and the chance that they buy at all."""
+    capped, _ = capped_model_lines(read_invoice_lines(spark, source_dir))
+    summary = persisted_summary(capped)
+    models = fit_models(summary)
+    # Few bytes a customer, but much work: spread them over all cores.
+    spread = summary.repartition(max(spark.sparkContext.defaultParallelism, summary.rdd.getNumPartitions()), "customer_id")
+    return (with_spend_ranges(spread, models.purchase_model, models.spend_model, weeks)
+            .select("customer_id", "buy_chance", *LEVELS))
+
+
 def clv_segment_crosstab(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers and predicted CLV per (RFM segment, predicted tier)."""
     from tillsight.plans.rfm import scored_customers
