@@ -139,7 +139,10 @@ def product_sequences(spark: SparkSession, source_dir: str, min_share: float = 0
                 .where(F.col("customers") >= least).checkpoint())
 
     single = common(bought.select(F.array("stock_code").alias("products")))
-    dates = bought.join(single.select(F.col("products")[0].alias("stock_code")), "stock_code").persist(StorageLevel.MEMORY_AND_DISK)
+    # Small, but much is tried on it: a fixed number of parts keeps all cores at work.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dates = (bought.join(single.select(F.col("products")[0].alias("stock_code")), "stock_code")
+             .repartition(parts, "customer_id", "stock_code").persist(StorageLevel.MEMORY_AND_DISK))
     followed = dates.select("customer_id", F.array("stock_code").alias("products"), F.col("dates")[0].alias("end"))
     shorter, found = single, None
     while True:
