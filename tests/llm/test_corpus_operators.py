@@ -267,8 +267,8 @@ def test_personal_data_and_its_surroundings(spark, docs, empty):
     assert spans(6, "discovered") == [(16, "context", 23)] and spans(7, "discovered") == []
     assert spans(0, "known") == [(16, "email", 39)]
     assert spans(8, "known") == [(2, "phone", 19), (33, "ip", 41)]
-    assert spans(9, "known") == [(0, "card", 19)] or spans(9, "known") == []
-    assert spans(10, "known") == [(0, "email", 7), (7, "email", 13)] or spans(10, "known") == [(0, "email", 5), (5, "email", 11)]
+    assert spans(9, "known") == []
+    assert spans(10, "known") == [(0, "email", 7), (7, "email", 13)]
     assert spans(11, "known") == spans(12, "known") == []
     assert spans(13, "known") == [(9 * k, "email", 9 * k + 8) for k in range(20000)]
     assert personal_data.find_personal_data(docs).count() == len(ROWS)
