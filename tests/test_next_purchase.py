@@ -73,6 +73,20 @@ def test_sequences_of_products(spark, tmp_path):
         assert r.next_share == pytest.approx(r.customers / count(tuple(r.products[:-1])))
 
 
+def test_sequences_nobody_follows_are_not_stored(spark, tmp_path):
+    """Made-up customers who bought 120 products at once and two of them again."""
+    spark.range(300).selectExpr("id AS customer_id", "explode(sequence(0, 121)) AS n").selectExpr(
+        "concat('i', customer_id, '-', n div 120) AS invoice", "concat('P', n % 120) AS stock_code", "'thing' AS description",
+        "2L AS quantity", "make_timestamp_ntz(2024, 1, 1 + n div 120, 10, 0, 0) AS invoice_date", "1.5D AS price", "customer_id",
+        "'France' AS country", "TIMESTAMP_NTZ'2024-02-01 00:00:00' AS ingested_at",
+    ).write.parquet(str(tmp_path / "invoice_lines.parquet"))
+    stored = lambda: sum(i.memSize() + i.diskSize() for i in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+    before = stored()
+    got = next_purchase.product_sequences(spark, str(tmp_path), min_share=0.1)
+    assert stored() - before < 100_000
+    assert {(*r.products, r.customers) for r in got.collect()} == {(f"P{n}", p, 300) for n in range(120) for p in ("P0", "P1")}
+
+
 def test_spend_ranges(spark):
     """Against a known case, and against exact chances of an order."""
     summary = spark.createDataFrame([(1, 2, 30.43, 38.86, 22.35), (2, 40, 50.0, 50.2, 10.0), (3, 2, 1.0, 90.0, 5.0)],

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.operators.cleaning import purchase_lines
@@ -115,54 +115,69 @@ def product_recommendations(spark: SparkSession, source_dir: str, k: int = 10) -
             .select("customer_id", "place", "stock_code", "description", "score"))
 
 
-def _first_after(dates: Column, end: Column) -> Column:
-    return F.array_min(F.filter(dates, lambda d: d > end))
+def next_purchases(asked: DataFrame, purchases: DataFrame) -> DataFrame:
+    """``asked`` with ``end`` moved on to the first purchase of ``stock_code`` after it.
+
+    Both are read together from the latest time to the earliest, so a customer with
+    many purchases costs one sorted pass, however many sequences ask for them."""
+    rows = (asked.withColumn("date", F.lit(None).cast("timestamp_ntz"))
+            .unionByName(purchases.select("customer_id", "stock_code", F.lit(None).cast("array<string>").alias("products"),
+                                          F.col("invoice_date").alias("end"), F.col("invoice_date").alias("date"))))
+    # At equal times the question comes first: only later purchases count.
+    falling = Window.partitionBy("customer_id", "stock_code").orderBy(F.desc("end"), F.col("date").isNotNull())
+    return (rows.withColumn("end", F.last("date", ignorenulls=True).over(falling.rowsBetween(Window.unboundedPreceding, 0)))
+            .where(F.col("products").isNotNull()).drop("date"))
 
 
 def product_sequences(spark: SparkSession, source_dir: str, min_share: float = 0.03) -> DataFrame:
     """Sequences of products that at least ``min_share`` of all customers follow,
     each product bought strictly later than the one before.
 
-    Sequences grow by one product a round.  For each customer and sequence only
-    the earliest time of its last product is kept, from which all longer ones
-    follow.  A sequence is tried only if what remains without its first product
-    is common too, so the work depends on common sequences, not on lines."""
+    Sequences grow by one product a round.  For each customer and common sequence only
+    the earliest time of its last product is kept, from which all longer ones follow: a
+    customer goes on with every product last bought after that time.  These steps are
+    counted where they are found; only those of common sequences are kept."""
     checkpoint_root(spark)
-    bought = (purchase_lines(read_invoice_lines(spark, source_dir)).where(F.col("invoice_date").isNotNull())
-              .groupBy("customer_id", "stock_code").agg(F.array_sort(F.collect_set("invoice_date")).alias("dates"))
+    purchases = (purchase_lines(read_invoice_lines(spark, source_dir)).where(F.col("invoice_date").isNotNull())
+                 .select("customer_id", "stock_code", "invoice_date"))
+    bought = (purchases.groupBy("customer_id", "stock_code")
+              .agg(F.min("invoice_date").alias("first"), F.max("invoice_date").alias("last"))
               .persist(StorageLevel.MEMORY_AND_DISK))
     customers = bought.select("customer_id").distinct().count()
     least = least_count(min_share, customers)
-
-    def common(followed: DataFrame) -> DataFrame:
-        return (followed.groupBy("products").agg(F.count(F.lit(1)).alias("customers"))
-                .where(F.col("customers") >= least).checkpoint())
-
-    single = common(bought.select(F.array("stock_code").alias("products")))
-    # Small, but much is tried on it: a fixed number of parts keeps all cores at work.
+    single = (bought.groupBy("stock_code").agg(F.count(F.lit(1)).alias("customers")).where(F.col("customers") >= least)
+              .select(F.array("stock_code").alias("products"), "customers").checkpoint())
+    # A fixed number of parts by customer keeps all cores at work in every round.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dates = (bought.join(single.select(F.col("products")[0].alias("stock_code")), "stock_code")
-             .repartition(parts, "customer_id", "stock_code").persist(StorageLevel.MEMORY_AND_DISK))
-    followed = dates.select("customer_id", F.array("stock_code").alias("products"), F.col("dates")[0].alias("end"))
+    common = (bought.join(F.broadcast(single.select(F.col("products")[0].alias("stock_code"))), "stock_code")
+              .repartition(parts, "customer_id").persist(StorageLevel.MEMORY_AND_DISK))
+    last = common.select("customer_id", "stock_code", "last")
+    followed = common.select("customer_id", F.array("stock_code").alias("products"), F.col("first").alias("end"))
     shorter, found = single, None
     while True:
         start = F.slice("products", F.lit(1), F.size("products") - 1)
-        rest = F.slice("products", F.lit(2), F.size("products") - 1)
-        tried = (shorter.select("products", rest.alias("middle"))
-                 .join(shorter.select(start.alias("middle"), F.element_at("products", -1).alias("stock_code")), "middle")
-                 .select("products", "stock_code"))
-        longer = (followed.join(tried, "products").join(dates, ["customer_id", "stock_code"])
-                  .select("customer_id", F.concat("products", F.array("stock_code")).alias("products"),
-                          _first_after(F.col("dates"), F.col("end")).alias("end"))
-                  .where(F.col("end").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK))
-        grown = common(longer)
+        steps = followed.join(last, "customer_id").where(F.col("last") > F.col("end")).drop("last")
+        if found is not None:
+            # What remains without the first product must be common too.
+            rest = F.slice("products", F.lit(2), F.size("products") - 1)
+            tried = (shorter.select("products", rest.alias("middle"))
+                     .join(shorter.select(start.alias("middle"), F.element_at("products", -1).alias("stock_code")), "middle")
+                     .select("products", "stock_code"))
+            steps = steps.join(F.broadcast(tried), ["products", "stock_code"])
+        grown = (steps.groupBy("products", "stock_code").agg(F.count(F.lit(1)).alias("customers"))
+                 .where(F.col("customers") >= least)
+                 .select(F.concat("products", F.array("stock_code")).alias("products"), "customers").checkpoint())
         before = shorter.select(F.col("products").alias("start"), F.col("customers").alias("customers_before"))
         rows = grown.join(before, start == F.col("start")).select(
             "products", "customers", (F.col("customers") / F.lit(customers)).alias("share"),
             (F.col("customers") / F.col("customers_before")).alias("next_share"))
         found = rows if found is None else found.unionByName(rows)
         if grown.isEmpty():
+            common.unpersist()
+            bought.unpersist()
             return found
-        followed = longer.join(grown.select("products"), "products", "left_semi").checkpoint()
-        longer.unpersist()
+        taken = grown.select(start.alias("products"), F.element_at("products", -1).alias("stock_code"))
+        later = purchases.join(F.broadcast(taken.select("stock_code").distinct()), "stock_code")
+        followed = (next_purchases(steps.join(F.broadcast(taken), ["products", "stock_code"]), later)
+                    .select("customer_id", F.concat("products", F.array("stock_code")).alias("products"), "end").checkpoint())
         shorter = grown
