@@ -52,6 +52,16 @@ def test_products_on_the_same_invoice(spark):
         assert r.lift == pytest.approx(r.share / np.prod([single[p] / len(baskets) for p in r.products]))
 
 
+def test_common_sets_are_found_once(spark, monkeypatch):
+    """Reading the result searches the invoices no more, and small blocks change nothing."""
+    rows = lambda df: sorted((tuple(r.products), r.invoices) for r in df.collect())
+    whole = products.products_bought_together(spark, data_dir("sf0.001"), 0.02)
+    assert "InMemoryTableScan" not in whole._jdf.queryExecution().toString()
+    monkeypatch.setattr(products, "BLOCK_SETS", 50)
+    monkeypatch.setattr(products, "CHUNK", 7)
+    assert rows(products.products_bought_together(spark, data_dir("sf0.001"), 0.02)) == rows(whole)
+
+
 def test_least_count_is_exact():
     assert products.least_count(0.01, 700) == 7 and products.least_count(0.01, 701) == 8
 
