@@ -156,3 +156,14 @@ def test_segment_value_by_month(spark):
         for segment, g in table.groupby("segment"):
             want.append((date, segment, len(g), g.clv.sum(min_count=1), g.clv.mean(), g.monetary.sum()))
     assert_frames_match(got, pd.DataFrame(want, columns=list(got.columns)), ["snapshot_date", "segment"])
+
+
+def test_lines_pass_the_segments_unsorted(spark):
+    """A very large account's lines are not gathered for sorting when segments are attached."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = rfm.lines_with_segment(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan.split("InMemoryRelation")[0]

@@ -115,14 +115,14 @@ def frequency_rank_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def lines_with_segment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every line with a customer id, with that customer's segment attached.
 
-    The segment table has one row per customer; the join is a shuffle join
-    whose skewed side (a very large account) is split by adaptive execution,
-    or a broadcast when the segment table is small.
+    The segment table has one row per customer.  Each task holds its part of that
+    table and lets the lines pass by unsorted, so memory follows the number of
+    customers, not the lines of a very large account.
     """
     lines = read_invoice_lines(spark, source_dir)
     segments = scored_customers(lines).select("customer_id", "segment")
     return (lines.where(F.col("customer_id").isNotNull())
-            .join(segments, "customer_id", "left")
+            .join(segments.hint("shuffle_hash"), "customer_id", "left")
             .select("invoice", "stock_code", "quantity", "invoice_date", "price", "customer_id",
                     "country", "segment"))
 
