@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeans
 
 from tests.conftest import data_dir
 from tests.helpers import assert_frames_match
@@ -158,6 +159,14 @@ def test_segment_value_by_month(spark):
     assert_frames_match(got, pd.DataFrame(want, columns=list(got.columns)), ["snapshot_date", "segment"])
 
 
+def test_k_means_stores_its_own_vectors(spark, monkeypatch):
+    """It does so only when the table it is given is not stored."""
+    stored, fit = [], KMeans.fit
+    monkeypatch.setattr(KMeans, "fit", lambda self, points: stored.append(points.storageLevel.useMemory) or fit(self, points))
+    campaigns.customer_groups(spark, data_dir("sf0.01"))
+    assert stored == [False] * 3
+
+
 def test_lines_pass_the_segments_unsorted(spark):
     """A very large account's lines are not gathered for sorting when segments are attached."""
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")

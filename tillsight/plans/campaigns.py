@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,8 +46,13 @@ def customer_groups(spark: SparkSession, source_dir: str, k: int = 10, tries: in
     scaled = {f"_{m}": (c - ends[f"low_{m}"]) / ((ends[f"high_{m}"] - ends[f"low_{m}"]) or 1.0) for m, c in logs.items()}
     points = VectorAssembler(inputCols=list(scaled), outputCol="_point").transform(
         customers.withColumns(scaled)).drop(*scaled).persist()
-    fits = [KMeans(k=k, featuresCol="_point", predictionCol="_group", seed=s, maxIter=200, tol=1e-5).fit(points)
-            for s in range(tries)]
+    # K-means stores vectors of its own unless it is given a stored table, whose rows it
+    # would convert again in every step; so it gets a selection.
+    vectors = points.select("_point")
+    fit = lambda seed: KMeans(k=k, featuresCol="_point", predictionCol="_group", seed=seed, maxIter=200, tol=1e-5).fit(vectors)
+    points.count()
+    with ThreadPool(tries) as pool:  # small steps of one start leave room for the others
+        fits = pool.map(inheritable_thread_target(spark)(fit), range(tries))
     grouped = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("_point")
     # As many rows as there are groups: one window over them all is small.
     order = (grouped.groupBy("_group").agg(F.avg("monetary").alias("_mean"))
