@@ -38,6 +38,16 @@ def test_rerun_with_same_checkpoint_counts_once(spark, sf0001):
     assert first["copies"].sum() == spark.read.parquet(f"{sf0001}/invoice_lines.parquet").count()
 
 
+def test_lines_move_once_to_be_folded(spark, sf0001):
+    lines = spark.read.parquet(f"{sf0001}/invoice_lines.parquet")
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan(jobs.delivered_lines(lines))
+    got = jobs.ingest_invoice_lines(spark, sf0001)
+    assert plan(got).count("Exchange") == 1
+    want = lines.groupBy(*jobs.LINE_KEY).agg(F.min("ingested_at").alias("first_ingested_at"), F.count(F.lit(1)).alias("copies"))
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
 def test_daily_revenue_matches_lines(spark, sf0001):
     daily = jobs.streaming_daily_revenue(spark, sf0001).toPandas()
     lines = pd.read_parquet(f"{sf0001}/invoice_lines.parquet")

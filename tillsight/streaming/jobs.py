@@ -3,8 +3,8 @@
 Every job states its result as the final table after all input has
 arrived; lines may arrive in any order and in any batches, late ones
 included (nothing is dropped for lateness, so no watermark bounds the
-state).  Per-batch work is a hash aggregation of the batch; its rows are combined
-with those of other batches by key when the table is read.  To go on with a table
+state).  A batch is aggregated by key where that makes it smaller; its rows are
+combined with those of other batches by key when the table is read.  To go on with a table
 when more input has arrived, pass its path again.
 """
 
@@ -30,16 +30,21 @@ LINE_KEY = ["invoice", "stock_code", "description", "quantity", "invoice_date",
 # Clean lines table with repeated deliveries folded
 # ---------------------------------------------------------------------------
 
+def delivered_lines(batch: DataFrame) -> DataFrame:
+    """The lines of a batch as they are stored: one copy each, in the order they came.
+
+    Few lines are delivered twice, so folding them here would move all of them for little."""
+    return batch.select(*LINE_KEY, F.col("ingested_at").alias("first_ingested_at"), F.lit(1).cast("long").alias("copies"))
+
+
 def ingest_invoice_lines(spark: SparkSession, source_dir: str, table_path: str | None = None) -> DataFrame:
     """One row per distinct line (nulls equal), with the earliest ingest time
-    and the number of copies delivered."""
-    def partial(batch):
-        return batch.groupBy(*LINE_KEY).agg(F.min("ingested_at").alias("first_ingested_at"),
-                                            F.count(F.lit(1)).cast("long").alias("copies"))
+    and the number of copies delivered.
 
+    Copies meet by invoice, so its lines move together, where they compress well."""
     rows = run_incremental(stream_table(spark, source_dir, "invoice_lines"),
-                           table_path or new_table_path(spark, "lines"), partial)
-    return rows.groupBy(*LINE_KEY).agg(F.min("first_ingested_at").alias("first_ingested_at"),
+                           table_path or new_table_path(spark, "lines"), delivered_lines)
+    return rows.repartition("invoice", "invoice_date", "customer_id", "country").groupBy(*LINE_KEY).agg(F.min("first_ingested_at").alias("first_ingested_at"),
                                        F.sum("copies").cast("long").alias("copies"))
 
 
