@@ -40,6 +40,14 @@ def test_recommendations(spark, scale, monkeypatch):
     assert not offers
 
 
+def test_pairs_are_returned_once_for_a_group_of_customers(spark, monkeypatch):
+    """However many parts a shuffle has: every part returns sums for all pairs."""
+    parts, count = [], next_purchase.bought_together
+    monkeypatch.setattr(next_purchase, "bought_together", lambda *args: parts.append(args[2]) or count(*args))
+    next_purchase.product_recommendations(spark, data_dir("sf0.001"))
+    assert parts == [1]
+
+
 def follows(purchases: list, sequence: tuple) -> bool:
     end = None
     for product in sequence:

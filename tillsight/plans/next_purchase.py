@@ -16,9 +16,10 @@ from tillsight.plans.products import least_count
 from tillsight.session import checkpoint_root
 from tillsight.sources.tables import read_invoice_lines
 
-# Products whose scores one task works out together, and customers in a group.
+# Products whose scores one task works out together, and customers in a group.  Every group
+# gets the rates of all pairs of products, so small groups would move them often.
 BLOCK_PRODUCTS = 1024
-GROUP_CUSTOMERS = 20_000
+GROUP_CUSTOMERS = 100_000
 CHUNK = 1_000
 
 
@@ -27,7 +28,8 @@ def bought_together(baskets: DataFrame, n_products: int, parts: int) -> DataFram
 
     ``baskets`` has the product numbers of each customer as ``items``.  A task
     adds up products of blocks of a 0/1 matrix (customers by products) and
-    returns only sums, so no list of pairs is made for any customer."""
+    returns only sums, so no list of pairs is made for any customer.  Customers are
+    dealt into ``parts``, each of which returns sums for all pairs."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         block, sums = None, None
 
@@ -53,7 +55,7 @@ def bought_together(baskets: DataFrame, n_products: int, parts: int) -> DataFram
 
     blocks = F.array_distinct(F.transform("items", lambda i: F.floor(i / BLOCK_PRODUCTS).cast("int")))
     return (baskets.select("items", F.explode(blocks).alias("block"), F.pmod(F.xxhash64("customer_id"), F.lit(parts)).alias("part"))
-            .repartition(parts, "block", "part").sortWithinPartitions("block").select("block", "items")
+            .repartition("block", "part").sortWithinPartitions("block").select("block", "items")
             .mapInPandas(count, "i int, j int, both long")
             .groupBy("i", "j").agg(F.sum("both").alias("both")))
 
@@ -62,19 +64,23 @@ def best_of_block(n_products: int, k: int):
     """For one group of customers and one block of products: the ``k`` best
     products of the block for each customer, by mean ``follow``."""
     def score(customers: pd.DataFrame, follow: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        offers, scored = [np.zeros(0, dtype=np.int64)], [np.zeros(0)]
         if len(customers) and len(follow):
             start = int(follow["block"].iloc[0]) * BLOCK_PRODUCTS
             width = min(BLOCK_PRODUCTS, n_products - start)
             rates = np.zeros((n_products, width))
             for i, js, values in zip(follow["i"], follow["js"], follow["rates"]):
                 rates[i, js - start] = values
-            for customer, items in zip(customers["customer_id"], customers["items"]):
+            for items in customers["items"]:
                 scores = np.round(rates[np.sort(items)].sum(axis=0) / len(items), 9)
                 scores[items[(items >= start) & (items < start + width)] - start] = 0
                 best = np.argsort(-scores, kind="stable")[:k]
-                found += [(customer, start + j, scores[j]) for j in best if scores[j] > 0]
-        return pd.DataFrame(found, columns=["customer_id", "product", "score"])
+                best = best[scores[best] > 0]
+                offers.append(start + best)
+                scored.append(scores[best])
+        ids = customers["customer_id"].to_numpy()[:len(offers) - 1]
+        return pd.DataFrame({"customer_id": np.repeat(ids, [len(o) for o in offers[1:]]),
+                             "product": np.concatenate(offers), "score": np.concatenate(scored)})
 
     return score
 
@@ -86,22 +92,22 @@ def product_recommendations(spark: SparkSession, source_dir: str, k: int = 10) -
     products that the customer has; equal scores go by stock code.  Products
     the customer has are never offered, and service codes do not count."""
     lines = purchase_lines(read_invoice_lines(spark, source_dir)).where(F.col("stock_code").rlike("^[0-9]{5}"))
-    bought = (lines.groupBy("customer_id", "stock_code").agg(F.min("description").alias("description"))
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    # One row per product of the catalogue, numbered in the order of the codes.
-    products = (bought.groupBy("stock_code").agg(F.min("description").alias("description"), F.count(F.lit(1)).alias("buyers"))
+    # One row per product of the catalogue, numbered in the order of the codes.  Texts are made
+    # distinct first, which lets most lines go where they are read.
+    products = (lines.select("stock_code", "description").distinct()
+                .groupBy("stock_code").agg(F.min("description").alias("description"))
                 .withColumn("product", F.row_number().over(Window.orderBy("stock_code")) - 1)
                 .persist(StorageLevel.MEMORY_AND_DISK))
     n_products = products.count()
-    baskets = (bought.join(products.select("stock_code", "product"), "stock_code")
-               .groupBy("customer_id").agg(F.collect_list("product").alias("items")).persist(StorageLevel.MEMORY_AND_DISK))
+    baskets = (lines.join(F.broadcast(products.select("stock_code", "product")), "stock_code")
+               .groupBy("customer_id").agg(F.collect_set("product").alias("items")).persist(StorageLevel.MEMORY_AND_DISK))
     groups = -(-baskets.count() // GROUP_CUSTOMERS) or 1
     n_blocks = -(-n_products // BLOCK_PRODUCTS) or 1
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    together = bought_together(baskets, n_products, parts)
+    together = bought_together(baskets, n_products, groups).persist(StorageLevel.MEMORY_AND_DISK)
+    buyers = together.where(F.col("i") == F.col("j")).select("i", F.col("both").alias("buyers"))
     block = F.floor(F.col("j") / BLOCK_PRODUCTS).cast("int")
-    follow = (together.join(products.select(F.col("product").alias("i"), "buyers"), "i")
+    follow = (together.join(buyers, "i")
               .groupBy("i", block.alias("block")).agg(F.collect_list(F.struct("j", (F.col("both") / F.col("buyers")).alias("rate"))).alias("all"))
               .select("i", "block", F.col("all.j").alias("js"), F.col("all.rate").alias("rates"),
                       F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("part")))
